@@ -22,3 +22,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so pandas
+# functions run on executors that do not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

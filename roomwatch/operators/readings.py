@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +19,7 @@ READING_COLUMNS = ["topic", "partition", "offset", "key", "broker_time", "sensor
 
 
 def decode_readings(envelopes: DataFrame, schema: T.StructType = READING_PAYLOAD_SCHEMA,
-                    id_field: str = "id") -> DataFrame:
+                    id_field: str = "id", extra: Sequence[Column] = ()) -> DataFrame:
     """Decode broker records into typed readings.
 
     Output columns: topic, partition, offset, key (UTF-8 text, quotes kept),
@@ -28,7 +30,8 @@ def decode_readings(envelopes: DataFrame, schema: T.StructType = READING_PAYLOAD
     ``schema`` fixes the payload fields; pass a schema with ``sensor_id`` and
     ``id_field="sensor_id"`` for firmware that names the id that way, or
     double measures to accept fractional readings.  Bad payloads give nulls
-    and never fail the job.
+    and never fail the job.  ``extra`` columns are computed in the same
+    projection, e.g. a payload classification that needs the raw value.
     """
     payload = parse_reading(F.col("value"), schema)
     seconds = number_text_to_seconds(payload["timestamp"])
@@ -41,6 +44,7 @@ def decode_readings(envelopes: DataFrame, schema: T.StructType = READING_PAYLOAD
         payload["temperature"].alias("temperature"),
         payload["humidity"].alias("humidity"),
         seconds.alias("incident_seconds"),
+        *extra,
     )
 
 
