@@ -33,19 +33,27 @@ def decode_readings(envelopes: DataFrame, schema: T.StructType = READING_PAYLOAD
     and never fail the job.  ``extra`` columns are computed in the same
     projection, e.g. a payload classification that needs the raw value.
     """
-    payload = parse_reading(F.col("value"), schema)
-    seconds = number_text_to_seconds(payload["timestamp"])
-    return envelopes.select(
+    # Parse once into a struct, then read fields from it.  Catalyst keeps the
+    # two projections apart because the parse is referenced several times.
+    parsed = envelopes.select(
         "topic", "partition", "offset",
         utf8_text(F.col("key")).alias("key"),
         F.col("timestamp").alias("broker_time"),
-        payload[id_field].alias("sensor_id"),
-        event_time_from_seconds(seconds).alias("event_time"),
-        payload["temperature"].alias("temperature"),
-        payload["humidity"].alias("humidity"),
-        seconds.alias("incident_seconds"),
+        parse_reading(F.col("value"), schema).alias("_p"),
         *extra,
     )
+    seconds = parsed.select("*", number_text_to_seconds(F.col("_p.timestamp")).alias("incident_seconds"))
+    extra_names = [c for c in parsed.columns if c not in
+                   ("topic", "partition", "offset", "key", "broker_time", "_p")]
+    return seconds.select(
+        "topic", "partition", "offset", "key", "broker_time",
+        F.col("_p")[id_field].alias("sensor_id"),
+        event_time_from_seconds(F.col("incident_seconds")).alias("event_time"),
+        F.col("_p.temperature").alias("temperature"),
+        F.col("_p.humidity").alias("humidity"),
+        "incident_seconds",
+        *extra_names,
+    )
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
