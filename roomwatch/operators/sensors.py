@@ -102,60 +102,104 @@ def sessions(readings: DataFrame, gap_seconds: int = 300, bucket_seconds: int =
             .drop("run_id"))
 
 
-EWMA_SCHEMA = T.StructType([
+EWMA_LOCAL_SCHEMA = T.StructType([
     T.StructField("sensor_id", T.IntegerType()), T.StructField("_bucket", T.LongType()),
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("_et", T.LongType()),
     T.StructField("temperature", T.IntegerType()), T.StructField("_i", T.LongType()),
     T.StructField("_local", T.DoubleType()),
 ])
+EWMA_CARRY_SCHEMA = "sensor_id int, _bucket long, carry_in double"
+
+
+def _smooth_sorted(alpha: float):
+    """mapInPandas body: smooth rows sorted by (sensor, slice, order).
+
+    Each (sensor, slice) is smoothed as if it started the sensor's series.
+    A slice continuing from the previous Arrow batch is corrected with the
+    carry ``(1-a)^i * (s_prev - x_first)``.
+    """
+    import numpy as np
+
+    decay = 1.0 - alpha
+
+    def run(batches):
+        last_key, last_s, last_i = None, 0.0, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = ["sensor_id", "_bucket"]
+            x = pdf["temperature"].astype("float64")
+            smoothed = (x.groupby([pdf["sensor_id"], pdf["_bucket"]], sort=False)
+                        .ewm(alpha=alpha, adjust=False).mean())
+            local = smoothed.reset_index(level=[0, 1], drop=True).reindex(pdf.index)
+            pos = pdf.groupby(keys, sort=False).cumcount().to_numpy() + 1
+            out = pdf[["sensor_id", "_bucket", "topic", "partition", "offset", "_et", "temperature"]].copy()
+            first = (pdf["sensor_id"].iloc[0], pdf["_bucket"].iloc[0])
+            values = local.to_numpy().copy()
+            if last_key == first:
+                cont = ((pdf["sensor_id"] == first[0]) & (pdf["_bucket"] == first[1])).to_numpy()
+                x_first = float(x.iloc[0])
+                values[cont] = values[cont] + np.power(decay, pos[cont]) * (last_s - x_first)
+                pos = pos.copy()
+                pos[cont] = pos[cont] + last_i
+            out["_i"] = pos
+            out["_local"] = values
+            last_key = (pdf["sensor_id"].iloc[-1], pdf["_bucket"].iloc[-1])
+            last_s, last_i = float(values[-1]), int(pos[-1])
+            yield out
+
+    return run
+
+
+def _chain_sorted(decay: float):
+    """mapInPandas body over slice summaries sorted by (sensor, slice):
+    the true last value of each slice is the local one plus the decayed
+    carry of the slice before."""
+
+    def run(batches):
+        import pandas as pd
+        prev_sensor, prev_s = None, None
+        for pdf in batches:
+            carries = []
+            for sensor, last_local, first_x, n in zip(pdf["sensor_id"], pdf["last_local"], pdf["first_x"], pdf["n"]):
+                if sensor != prev_sensor:
+                    prev_s = None
+                carries.append(prev_s)
+                prev_s = last_local if prev_s is None else last_local + decay ** n * (prev_s - first_x)
+                prev_sensor = sensor
+            yield pd.DataFrame({"sensor_id": pdf["sensor_id"], "_bucket": pdf["_bucket"],
+                                "carry_in": pd.array(carries, dtype="Float64")})
+
+    return run
 
 
 def ewma(readings: DataFrame, alpha: float = 0.3, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Exponentially smoothed temperature: ``s = a*x + (1-a)*s_prev``, ``s = x`` first.
 
-    Each (sensor, slice) is smoothed on its own with pandas, as if it were a
-    sensor's first slice.  The true value differs from that local one by
+    Readings are hash-partitioned by (sensor, slice) and sorted, and each
+    partition is smoothed in Arrow batches with pandas, every slice as if it
+    started the series.  The true value differs from that local one by
     ``(1-a)^i * (S_prev - x_first)``, where ``S_prev`` is the true last value
     of the previous slice; those carries are chained over the per-slice
     summary (one row per slice) and applied in a final projection.
     """
-    import pandas as pd
-
     decay = 1.0 - alpha
+    order = ["sensor_id", "_bucket", "_et", "_bt", "topic", "partition", "offset"]
     # Times travel to pandas as epoch microseconds: pandas timestamps stop
     # at year 2262 and a reading sent in milliseconds lands far beyond it.
     r = (ordered_readings(readings, "temperature", bucket_seconds=bucket_seconds)
-         .withColumn("_et", F.unix_micros("event_time")).withColumn("_bt", F.unix_micros("broker_time")))
-    cols = ["sensor_id", "_bucket", "topic", "partition", "offset", "_et", "temperature"]
-
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_et", "_bt", "topic", "partition", "offset"], kind="stable")
-        out = pdf[cols].copy()
-        out["_i"] = range(1, len(out) + 1)
-        out["_local"] = pdf["temperature"].astype("float64").ewm(alpha=alpha, adjust=False).mean().to_numpy()
-        return out
-
-    local = r.select(*cols, "_bt").groupBy("sensor_id", "_bucket").applyInPandas(smooth, EWMA_SCHEMA)
-
+         .select("sensor_id", "_bucket", "topic", "partition", "offset", "temperature",
+                 F.unix_micros("event_time").alias("_et"), F.unix_micros("broker_time").alias("_bt")))
+    local = (r.repartition("sensor_id", "_bucket").sortWithinPartitions(*order)
+             .mapInPandas(_smooth_sorted(alpha), EWMA_LOCAL_SCHEMA))
     summary = local.groupBy("sensor_id", "_bucket").agg(
         F.max_by("_local", "_i").alias("last_local"), F.min_by("temperature", "_i").alias("first_x"),
         F.max("_i").alias("n"))
-
-    carry_schema = "sensor_id int, _bucket long, carry_in double"
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_bucket")
-        carries, prev = [], None
-        for last_local, first_x, n in zip(pdf["last_local"], pdf["first_x"], pdf["n"]):
-            carries.append(prev)
-            prev = last_local if prev is None else last_local + decay ** n * (prev - first_x)
-        return pd.DataFrame({"sensor_id": pdf["sensor_id"].to_numpy(), "_bucket": pdf["_bucket"].to_numpy(),
-                             "carry_in": carries})
-
-    carry = summary.groupBy("sensor_id").applyInPandas(chain, carry_schema)
-    first_x = summary.select("sensor_id", "_bucket", "first_x")
-    fixed = local.join(carry.join(first_x, ["sensor_id", "_bucket"]), ["sensor_id", "_bucket"])
+    carry = (summary.repartition("sensor_id").sortWithinPartitions("sensor_id", "_bucket")
+             .mapInPandas(_chain_sorted(decay), EWMA_CARRY_SCHEMA))
+    fix = carry.join(summary.select("sensor_id", "_bucket", "first_x"), ["sensor_id", "_bucket"])
+    fixed = local.join(fix, ["sensor_id", "_bucket"])
     correction = F.when(F.col("carry_in").isNotNull(),
                         F.pow(F.lit(decay), F.col("_i")) * (F.col("carry_in") - F.col("first_x"))).otherwise(0.0)
     return fixed.select("topic", "partition", "offset", "sensor_id", F.timestamp_micros("_et").alias("event_time"),
