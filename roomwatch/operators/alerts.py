@@ -120,3 +120,29 @@ def rule_coverage(windows: DataFrame, rules: DataFrame,
                     F.coalesce("n_temperature", F.lit(0)).alias("n_temperature"),
                     F.coalesce("n_humidity", F.lit(0)).alias("n_humidity"),
                     "first_window"))
+
+
+def backfill_days(readings: DataFrame, rules: DataFrame, table_path: str, days=None,
+                  now: datetime | None = None) -> None:
+    """Recompute window alerts into a table partitioned by ``alert_date``.
+
+    ``days`` (dates) limits the work to those UTC days of window start;
+    readings are cut to the time span those windows can see before any
+    shuffle.  Each processed day's partition is replaced whole through
+    dynamic partition overwrite and other days are left alone, so reruns and
+    backfills are idempotent.
+    """
+    from roomwatch.functions.timeutil import utc_date
+    from roomwatch.operators.windows import window_averages
+
+    r = readings
+    if days:
+        first, last = min(days), max(days)
+        lo = F.lit(str(first)).cast("date").cast("timestamp")
+        hi = F.date_add(F.lit(str(last)).cast("date"), 1).cast("timestamp") + F.make_interval(secs=F.lit(60))
+        r = r.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
+    out = match_rules(window_averages(r), rules, now=now).withColumn("alert_date", utc_date(F.col("window_start")))
+    if days:
+        out = out.where(F.col("alert_date").isin([F.lit(str(d)).cast("date") for d in days]))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("alert_date").parquet(table_path))

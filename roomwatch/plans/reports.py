@@ -264,3 +264,12 @@ def threshold_alert_source_match(spark: SparkSession, data_dir: str) -> DataFram
 
 def alert_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.rule_drift(final_window_alerts(spark, data_dir), typed_rules(spark, data_dir))
+
+
+def window_alerts_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window alerts recomputed into a day-partitioned table; every day with
+    a window is processed, and rerunning any day replaces only that day."""
+    from roomwatch.session import run_dir
+    path = f"{run_dir(spark, 'window-alerts-daily')}/alerts"
+    alerts.backfill_days(decoded(spark, data_dir), typed_rules(spark, data_dir), path)
+    return spark.read.parquet(path)
