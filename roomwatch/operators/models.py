@@ -20,10 +20,14 @@ H_RANGE = (0, 100)
 
 
 def plausible(readings: DataFrame) -> DataFrame:
-    """Readings with a sensor, a time and measures inside the physical ranges."""
+    """Readings with a sensor, measures inside the physical ranges and an
+    event time no later than a day after broker time (clock errors such as
+    milliseconds sent as seconds are left out)."""
     t_ok = F.col("temperature").between(*T_RANGE)
     h_ok = F.col("humidity").between(*H_RANGE)
-    return readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & t_ok & h_ok)
+    in_time = F.col("event_time") <= F.col("broker_time") + F.make_interval(days=F.lit(1))
+    return readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & t_ok & h_ok
+                          & in_time)
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:

@@ -252,11 +252,15 @@ def daily_profile(readings: DataFrame) -> DataFrame:
 
 def daily_correlation(readings: DataFrame) -> DataFrame:
     """Sample Pearson correlation of temperature and humidity per sensor and
-    UTC day; null with fewer than two readings or a constant measure."""
+    UTC day; null with fewer than two readings or a constant measure.  It is
+    covariance over the product of deviations, divided with ``try_divide``
+    so a constant measure gives null instead of an ANSI division error."""
     r = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()
                        & F.col("temperature").isNotNull() & F.col("humidity").isNotNull())
     return (r.groupBy("sensor_id", utc_date(F.col("event_time")).alias("day"))
-            .agg(F.count(F.lit(1)).alias("n"), F.corr("temperature", "humidity").alias("_c"),
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.try_divide(F.covar_samp("temperature", "humidity"),
+                              F.stddev_samp("temperature") * F.stddev_samp("humidity")).alias("_c"),
                  F.min("temperature").alias("_t0"), F.max("temperature").alias("_t1"),
                  F.min("humidity").alias("_h0"), F.max("humidity").alias("_h1"))
             .select("sensor_id", "day", "n",
