@@ -273,3 +273,9 @@ def window_alerts_daily_backfill(spark: SparkSession, data_dir: str) -> DataFram
     path = f"{run_dir(spark, 'window-alerts-daily')}/alerts"
     alerts.backfill_days(decoded(spark, data_dir), typed_rules(spark, data_dir), path)
     return spark.read.parquet(path)
+
+
+def cusum_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow upward temperature drift per sensor (one-sided CUSUM with reset)."""
+    from roomwatch.operators.cusum import cusum_alarms
+    return cusum_alarms(decoded(spark, data_dir))

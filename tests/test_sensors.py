@@ -160,3 +160,22 @@ def test_top_sensors(case):
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     exp = [{"rank": i + 1, "sensor_id": s, "n_records": n, "share": n / len(rows)} for i, (s, n) in enumerate(top)]
     assert_same(sensors.top_sensors(df), exp, ["rank", "sensor_id", "n_records", "share"])
+
+
+@pytest.mark.parametrize("bucket", SLICES)
+def test_cusum(case, bucket):
+    from roomwatch.operators.cusum import cusum_alarms
+    df, rows = case
+    exp = []
+    for seq in brute.ordered(rows, "temperature").values():
+        if len(seq) < 20:
+            continue
+        mu = sum(r["temperature"] for r in seq[:20]) / 20
+        s = 0.0
+        for r in seq[20:]:
+            s = max(0.0, s + r["temperature"] - mu - 1)
+            if s > 10:
+                exp.append({**r, "event_time": r["et"], "mu": mu, "s": s})
+                s = 0.0
+    cols = ["sensor_id", "topic", "partition", "offset", "event_time", "mu", "s"]
+    assert_same(cusum_alarms(df, bucket_seconds=bucket), exp, cols)
