@@ -21,10 +21,14 @@ def late_pairs(readings: DataFrame, delay_seconds: int = 10, size_seconds: int =
                slide_seconds: int = 30, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """(reading, window) pairs the watermark drops, with ``lateness_s``.
 
-    Keeps the reading columns plus ``window_start`` and ``lateness_s``.
+    Keeps the reading columns plus ``window_start`` and ``lateness_s``.  The
+    timed readings feed two branches (the in-slice scan and the slice
+    summary), so they are checkpointed once to the session's checkpoint
+    folder rather than decoded twice.
     """
     r = (readings.where(F.col("event_time").isNotNull())
-         .withColumn("_slice", F.floor(F.unix_micros("broker_time") / F.lit(slice_seconds * 1_000_000))))
+         .withColumn("_slice", F.floor(F.unix_micros("broker_time") / F.lit(slice_seconds * 1_000_000)))
+         .checkpoint())
     before = Window.partitionBy("_slice").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     local = r.withColumn("_m_local", F.max("event_time").over(before))
     slices = r.groupBy("_slice").agg(F.max("event_time").alias("_m_slice"))

@@ -25,13 +25,26 @@ def time_bucket(seconds: int = BUCKET_SECONDS):
     return F.floor(F.unix_micros("event_time") / F.lit(seconds * 1_000_000))
 
 
-def ordered_readings(readings: DataFrame, *required: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+SEQUENCE_COLUMNS = ["sensor_id", "event_time", "broker_time", "topic", "partition", "offset",
+                    "temperature", "humidity"]
+
+
+def ordered_readings(readings: DataFrame, *required: str, bucket_seconds: int = BUCKET_SECONDS,
+                     materialize: bool = True) -> DataFrame:
     """Readings with a sensor id, event time and the ``required`` columns,
-    tagged with their event-time slice."""
+    tagged with their event-time slice.
+
+    The ordered measures read this input in several branches (numbering,
+    slice summaries, edge carries).  With ``materialize`` the narrow rows
+    are checkpointed once to the session's checkpoint folder, so the source
+    is scanned and decoded once per job instead of once per branch.
+    """
     cond = F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()
     for c in required:
         cond = cond & F.col(c).isNotNull()
-    return seq.with_bucket(readings.where(cond), time_bucket(bucket_seconds))
+    keep = [c for c in SEQUENCE_COLUMNS if c in readings.columns]
+    narrow = seq.with_bucket(readings.where(cond).select(*keep), time_bucket(bucket_seconds))
+    return narrow.checkpoint() if materialize else narrow
 
 
 def rolling_average(readings: DataFrame, rows: int = 5, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
