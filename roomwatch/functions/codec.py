@@ -73,3 +73,15 @@ def json_string(text: Column) -> Column:
 def to_json_object(*cols: Column) -> Column:
     """JSON object of the given named columns, in order; null fields omitted."""
     return F.to_json(F.struct(*cols))
+
+
+def encode_messages(df, key: Column | str | None, fields) -> "DataFrame":
+    """Keyed JSON messages: ``key`` as a JSON string (null stays null) and
+    ``value`` as a JSON object of ``fields`` in order, null fields omitted.
+
+    ``fields`` are column names or named columns.  Returns ``key, value``.
+    """
+    key_col = F.col(key) if isinstance(key, str) else key
+    encoded_key = json_string(key_col) if key_col is not None else F.lit(None).cast("string")
+    cols = [F.col(f) if isinstance(f, str) else f for f in fields]
+    return df.select(encoded_key.alias("key"), F.to_json(F.struct(*cols)).alias("value"))

@@ -13,7 +13,8 @@ WATERMARK_DELAY = "10 seconds"
 
 
 def window_averages(readings: DataFrame, size: str = WINDOW_SIZE, slide: str | None = WINDOW_SLIDE,
-                    by: Sequence[str] = ("topic",), time_col: str = "event_time") -> DataFrame:
+                    by: Sequence[str] = ("topic",), time_col: str = "event_time",
+                    window_col: str | None = None) -> DataFrame:
     """Mean temperature and humidity per window and grouping key.
 
     Windows start at multiples of ``slide`` since the epoch and hold times in

@@ -19,14 +19,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core when a scan yields fewer splits than the cluster has.
+
+    Parquet splits at row groups, so a small landed file can arrive as one
+    or two partitions and leave the JSON decoding to one or two cores.  A
+    scan that small is cheap to redistribute; a large scan already has at
+    least as many splits as cores and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def sensor_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker records of the reading topics, in the broker's column layout."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, SENSOR_ENVELOPES))
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, SENSOR_ENVELOPES)))
 
 
 def alert_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker records of the alert topics, in the broker's column layout."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, ALERT_ENVELOPES))
+    return spread(spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, ALERT_ENVELOPES)))
 
 
 def raw_rules(spark: SparkSession, data_dir: str) -> DataFrame:

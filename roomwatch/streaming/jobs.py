@@ -49,6 +49,20 @@ def timed_readings(envelopes: DataFrame, delay: str = WATERMARK) -> DataFrame:
     return r.dropDuplicates([*RECORD_ID, "event_time"])
 
 
+def windowed_readings(envelopes: DataFrame, size: str, slide: str | None, delay: str = WATERMARK) -> DataFrame:
+    """Readings tagged with each event-time window they fall in, one row per
+    (record, window), behind an event-time watermark.
+
+    Deduplicating on (record, window) rather than (record, event time) makes
+    the dedup state expire, and late copies drop, by the window's end: the
+    same rule the window aggregate applies.  A reading that is late for its
+    first window still counts in a later one that is open.
+    """
+    r = readings_stream(envelopes).where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    tagged = r.select("*", F.window("event_time", size, slide or size).alias("window"))
+    return tagged.dropDuplicates([*RECORD_ID, "window"])
+
+
 def window_alert_stream(envelopes: DataFrame, rules: DataFrame, delay: str = WATERMARK,
                         size: str = windows.WINDOW_SIZE, slide: str = windows.WINDOW_SLIDE,
                         now: datetime | None = None) -> DataFrame:
@@ -57,9 +71,10 @@ def window_alert_stream(envelopes: DataFrame, rules: DataFrame, delay: str = WAT
     Averages per topic over sliding windows behind a ``delay`` watermark,
     matched against the static rule bands (broadcast).  In append mode a
     window is emitted once, when the watermark passes its end; in update
-    mode every batch re-emits the windows it changed.
+    mode every batch re-emits the windows it changed.  A late reading is
+    dropped per window, so it can count in one of its two windows only.
     """
-    w = windows.window_averages(timed_readings(envelopes, delay), size=size, slide=slide)
+    w = windows.window_averages(windowed_readings(envelopes, size, slide, delay), window_col="window")
     return alerts.match_rules(w, rules, now=now)
 
 
@@ -155,9 +170,8 @@ def start_record_dedup(envelopes: DataFrame, path: str, checkpoint: str, availab
 def start_hourly_summary(envelopes: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes",
                          available_now: bool = True) -> StreamingQuery:
     """Hourly per-sensor statistics, appended once the watermark closes the hour."""
-    r = timed_readings(envelopes, delay).where(F.col("sensor_id").isNotNull())
-    hour = F.window("event_time", "1 hour")
-    s = (r.groupBy("sensor_id", hour.alias("w"))
+    r = windowed_readings(envelopes, "1 hour", None, delay).where(F.col("sensor_id").isNotNull())
+    s = (r.groupBy("sensor_id", F.col("window").alias("w"))
          .agg(F.count(F.lit(1)).alias("n_readings"),
               F.min("temperature").alias("t_min"), F.max("temperature").alias("t_max"),
               F.avg("temperature").alias("t_avg"),
