@@ -23,8 +23,10 @@ def window_averages(readings: DataFrame, size: str = WINDOW_SIZE, slide: str | N
     window.  Windows without readings give no row.  Spark plans this as a
     partial aggregate before the shuffle, so a hot window costs one partial
     row per input partition.  On a stream, apply the watermark first.
+    ``window_col`` names a window column the readings already carry (one row
+    per reading and window); then ``size`` and ``slide`` are not used.
     """
-    window = F.window(time_col, size, slide or size)
+    window = F.col(window_col) if window_col else F.window(time_col, size, slide or size)
     return (readings
             .groupBy(*by, window.alias("window"))
             .agg(F.avg("temperature").alias("t_avg"),

@@ -60,7 +60,9 @@ def windowed_readings(envelopes: DataFrame, size: str, slide: str | None, delay:
     """
     r = readings_stream(envelopes).where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
     tagged = r.select("*", F.window("event_time", size, slide or size).alias("window"))
-    return tagged.dropDuplicates([*RECORD_ID, "window"])
+    # The window now carries the watermark; a stream may have only one
+    # event-time column downstream, so the raw event time is dropped.
+    return tagged.drop("event_time").dropDuplicates([*RECORD_ID, "window"])
 
 
 def window_alert_stream(envelopes: DataFrame, rules: DataFrame, delay: str = WATERMARK,
