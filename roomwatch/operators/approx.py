@@ -44,8 +44,8 @@ def heavy_hitters(records: DataFrame, share: float = 0.01) -> DataFrame:
     over- or under-stated; the topic totals are one row per topic.
     """
     r = records.where(F.col("key").isNotNull())
-    counts = r.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("est_count"))
-    totals = r.groupBy("topic").agg(F.count(F.lit(1)).alias("_n"))
+    counts = r.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("est_count")).checkpoint()
+    totals = counts.groupBy("topic").agg(F.sum("est_count").alias("_n"))
     return (counts.join(totals, "topic")
             .where(F.col("est_count") >= F.lit(share) * F.col("_n"))
             .select("topic", "key", "est_count"))

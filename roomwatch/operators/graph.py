@@ -18,14 +18,16 @@ def star_edges(memberships: DataFrame, group_cols: list[str], node: str = "node"
             .select(F.col(node).alias("src"), F.col("_hub").alias("dst")).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label every node of an undirected edge list with the least node of its
     component.  Returns ``node, component``.
 
     Each round moves labels one hop along the edges and then jumps each label
     to its own label; the loop stops when no label changes.  The labels are
     checkpointed every round to the session's checkpoint folder so the plan
-    does not grow with the number of rounds.
+    does not grow with the number of rounds.  Raises if the labels have not
+    settled after ``max_rounds`` rounds rather than return partial
+    components.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
@@ -43,4 +45,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))

@@ -27,7 +27,8 @@ def plausible(readings: DataFrame) -> DataFrame:
     h_ok = F.col("humidity").between(*H_RANGE)
     in_time = F.col("event_time") <= F.col("broker_time") + F.make_interval(days=F.lit(1))
     return readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull() & t_ok & h_ok
-                          & in_time)
+                          & in_time).select("topic", "partition", "offset", "sensor_id", "event_time",
+                                            "broker_time", "temperature", "humidity")
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:
@@ -52,6 +53,7 @@ def forecast_next_day(readings: DataFrame, half_life_days: float = 3.0, until=No
     hm = hourly_means(readings)
     if until is not None:
         hm = hm.where(F.col("day") < F.lit(until).cast("date"))
+    hm = hm.checkpoint()
     last = hm.groupBy("sensor_id").agg(F.max("day").alias("last_day"))
     hm = hm.join(last, "sensor_id")
     age = F.datediff(F.col("last_day"), F.col("day")).cast("double")
@@ -78,11 +80,11 @@ def forecast_next_day(readings: DataFrame, half_life_days: float = 3.0, until=No
 def normal_profile(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per sensor and hour of day: median and median absolute deviation of
     both measures (robust location and scale)."""
-    r = plausible(readings).withColumn("hour_of_day", utc_hour_of_day(F.col("event_time")))
+    r = plausible(readings).withColumn("hour_of_day", utc_hour_of_day(F.col("event_time"))).checkpoint()
     med = (r.groupBy("sensor_id", "hour_of_day")
            .agg(F.percentile_approx("temperature", 0.5, accuracy).alias("t_med"),
                 F.percentile_approx("humidity", 0.5, accuracy).alias("h_med"),
-                F.count(F.lit(1)).alias("n")))
+                F.count(F.lit(1)).alias("n"))).checkpoint()
     side, _ = checked_broadcast(med, 1_000_000)
     dev = (r.join(side, ["sensor_id", "hour_of_day"])
            .groupBy("sensor_id", "hour_of_day")
@@ -99,7 +101,7 @@ def anomaly_scores(readings: DataFrame, threshold: float = 4.0, min_scale: float
     by zero.  Error codes score very high; readings without a profile (a
     sensor or hour never seen in range) get null scores.
     """
-    profile = normal_profile(readings)
+    profile = normal_profile(readings).checkpoint()
     side, _ = checked_broadcast(profile, 1_000_000)
     r = (readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
          .withColumn("hour_of_day", utc_hour_of_day(F.col("event_time"))))
@@ -115,7 +117,7 @@ def anomaly_scores(readings: DataFrame, threshold: float = 4.0, min_scale: float
 def profile_vectors(readings: DataFrame) -> DataFrame:
     """One row per sensor: mean temperature and humidity for each hour of
     day (48 values), gaps filled with the sensor's overall means."""
-    r = plausible(readings).withColumn("hour_of_day", utc_hour_of_day(F.col("event_time")))
+    r = plausible(readings).withColumn("hour_of_day", utc_hour_of_day(F.col("event_time"))).checkpoint()
     per_hour = r.groupBy("sensor_id", "hour_of_day").agg(F.avg("temperature").alias("t"), F.avg("humidity").alias("h"))
     overall = r.groupBy("sensor_id").agg(F.avg("temperature").alias("t_all"), F.avg("humidity").alias("h_all"),
                                          F.count(F.lit(1)).alias("n_readings"))

@@ -99,7 +99,7 @@ def out_of_range(readings: DataFrame, t_low: int = -40, t_high: int = 85,
 def key_id_conflicts(readings: DataFrame) -> DataFrame:
     """Keys carrying several sensor ids, and sensor ids sent under several keys."""
     r = readings.where(F.col("key").isNotNull() & F.col("sensor_id").isNotNull()).select(
-        unquote(F.col("key")).alias("k"), "sensor_id")
+        unquote(F.col("key")).alias("k"), "sensor_id").checkpoint()
     by_key = (r.groupBy("k").agg(F.countDistinct("sensor_id").alias("n_distinct"),
                                  F.count(F.lit(1)).alias("n_records"))
               .where(F.col("n_distinct") >= 2)

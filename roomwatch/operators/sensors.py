@@ -205,7 +205,7 @@ def ewma(readings: DataFrame, alpha: float = 0.3, bucket_seconds: int = BUCKET_S
          .select("sensor_id", "_bucket", "topic", "partition", "offset", "temperature",
                  F.unix_micros("event_time").alias("_et"), F.unix_micros("broker_time").alias("_bt")))
     local = (r.repartition("sensor_id", "_bucket").sortWithinPartitions(*order)
-             .mapInPandas(_smooth_sorted(alpha), EWMA_LOCAL_SCHEMA))
+             .mapInPandas(_smooth_sorted(alpha), EWMA_LOCAL_SCHEMA)).checkpoint()
     summary = local.groupBy("sensor_id", "_bucket").agg(
         F.max_by("_local", "_i").alias("last_local"), F.min_by("temperature", "_i").alias("first_x"),
         F.max("_i").alias("n"))
@@ -287,9 +287,9 @@ def top_sensors(readings: DataFrame, k: int = 10) -> DataFrame:
     Counts are a partial aggregate; the top ``k`` is taken with an ordered
     limit (top-k per partition, then a merge), never a global sort.
     """
-    total = readings.agg(F.count(F.lit(1)).alias("_total"))
-    counts = (readings.where(F.col("sensor_id").isNotNull())
-              .groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_records")))
+    all_counts = readings.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("n_records")).checkpoint()
+    total = all_counts.agg(F.sum("n_records").alias("_total"))
+    counts = all_counts.where(F.col("sensor_id").isNotNull())
     top = counts.orderBy(F.desc("n_records"), F.asc("sensor_id")).limit(k)
     rank = Window.orderBy(F.desc("n_records"), F.asc("sensor_id"))
     return (top.crossJoin(F.broadcast(total))

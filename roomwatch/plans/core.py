@@ -29,6 +29,7 @@ def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule file typed with its declared schema plus the usable flag."""
     return rule_ops.typed_rules(tables.raw_rules(spark, data_dir))
 
 
@@ -82,14 +83,17 @@ def window_rule_alerts(spark: SparkSession, data_dir: str, now: datetime | None
 
 
 def temperature_alerts(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Which topic-minutes were too hot, cold, dry or wet: window averages inside open rule bands."""
     return thresholds.temperature_alerts(decoded(spark, data_dir), now=now)
 
 
 def humidity_alerts(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Per-reading alerts for temperatures above 40 degrees."""
     return thresholds.humidity_alerts(decoded(spark, data_dir), now=now)
 
 
 def routed_alerts(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Per-reading alerts for humidity below 20 or above 80 percent."""
     return thresholds.route_alerts(decoded(spark, data_dir), now=now)
 
 

@@ -78,6 +78,7 @@ def window_alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_alert_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-reading alerter on a stream: alerts with keyed JSON values in per-topic folders."""
     base = run_dir(spark, "threshold-routing")
     q = jobs.start_threshold_routing(_sensor_stream(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint")
     sinks.drain(q)
@@ -95,14 +96,17 @@ def _ingest(spark: SparkSession, data_dir: str) -> str:
 
 
 def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean readings table landed by the ingest stream, partitioned by event date."""
     return spark.read.parquet(f"{_ingest(spark, data_dir)}/readings")
 
 
 def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records the ingest stream set aside, with the first reason that applies."""
     return spark.read.parquet(f"{_ingest(spark, data_dir)}/quarantine")
 
 
 def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each broker record once, however often it landed, written by a stream."""
     base = run_dir(spark, "record-dedup")
     sinks.drain(jobs.start_record_dedup(_sensor_stream(spark, data_dir), f"{base}/records", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/records").select(
@@ -110,30 +114,35 @@ def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly per-sensor statistics appended once the watermark closes each hour."""
     base = run_dir(spark, "hourly-summary")
     sinks.drain(jobs.start_hourly_summary(_sensor_stream(spark, data_dir), f"{base}/summary", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/summary").drop("date")
 
 
 def stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sensor reporting sessions appended once the watermark closes them."""
     base = run_dir(spark, "sensor-sessions")
     sinks.drain(jobs.start_sensor_sessions(_sensor_stream(spark, data_dir), f"{base}/sessions", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/sessions")
 
 
 def stream_silent_sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for sensors silent for ten minutes, from per-sensor session state."""
     base = run_dir(spark, "silent-sensors")
     sinks.drain(jobs.start_silent_sensors(_sensor_stream(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/alerts")
 
 
 def stream_alert_counts_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-reading alert totals per alert topic, kept in a keyed table."""
     base = run_dir(spark, "alert-counts")
     sinks.drain(jobs.start_alert_counts(_sensor_stream(spark, data_dir), f"{base}/counts", f"{base}/checkpoint"))
     return sinks.read_keyed_table(spark, f"{base}/counts")
 
 
 def sensor_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's latest usable reading, merged batch by batch into a keyed table."""
     base = run_dir(spark, "latest-state")
     sinks.drain(jobs.start_latest_state(_sensor_stream(spark, data_dir), f"{base}/state", f"{base}/checkpoint"))
     return sinks.read_keyed_table(spark, f"{base}/state").select(
@@ -141,6 +150,7 @@ def sensor_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_alert_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current window alerts keyed by topic, window, rule and measure, upserted and deleted as averages change."""
     base = run_dir(spark, "window-alert-state")
     sinks.drain(jobs.start_window_alert_state(_sensor_stream(spark, data_dir), _rules_once(spark, data_dir),
                                               f"{base}/state", f"{base}/checkpoint"))
@@ -149,6 +159,7 @@ def window_alert_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_final_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest published alert per window and code, kept in a keyed table by a stream."""
     base = run_dir(spark, "final-window-alerts")
     env = read_envelope_files(spark, tables.table_path(data_dir, tables.ALERT_ENVELOPES))
     sinks.drain(jobs.start_final_window_alerts(env, f"{base}/finals", f"{base}/checkpoint"))
@@ -158,6 +169,7 @@ def stream_final_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_threshold_alert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published per-reading incident forwarded once by a stream."""
     base = run_dir(spark, "threshold-dedup")
     env = read_envelope_files(spark, tables.table_path(data_dir, tables.ALERT_ENVELOPES))
     sinks.drain(jobs.start_threshold_alert_dedup(env, f"{base}/incidents", f"{base}/checkpoint"))

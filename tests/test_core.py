@@ -117,3 +117,26 @@ def test_alert_messages_parse_back(spark, case):
     sample = df.select("value").limit(1).collect()
     if sample:
         assert sample[0][0].startswith('{"window":{"start":')
+
+
+def test_daily_backfill_replaces_only_processed_days(spark, small_dir, scratch):
+    from roomwatch.operators.alerts import backfill_days
+    readings = core.decoded(spark, small_dir)
+    rules = core.typed_rules(spark, small_dir)
+    path = f"{scratch}/daily"
+    backfill_days(readings, rules, path, now=NOW)
+    cols = ["topic", "window_start", "window_end", "t_avg", "h_avg", "code", "message", "alert_date"]
+    first = sorted(rows_of(spark.read.parquet(path), cols), key=str)
+    days = sorted({r[-1] for r in first})
+    assert len(days) >= 2
+    picked = [pd.Timestamp(0, unit="D") + pd.Timedelta(days=d) for d in days[:2]]
+    backfill_days(readings, rules, path, days=[p.date() for p in picked], now=datetime(2031, 1, 1))
+    again = spark.read.parquet(path)
+    assert sorted(rows_of(again, cols), key=str) == first
+    stamps = {d: t for d, t in rows_of(again.select("alert_date", F.unix_micros("alert_time").alias("t")),
+                                       ["alert_date", "t"])}
+    later = int(pd.Timestamp("2031-01-01", tz="UTC").value // 1000)
+    assert {d for d, t in stamps.items() if t == later} <= set(days[:2])
+    assert stamps[days[0]] == later and stamps[days[-1]] != later
+    batch = core.window_rule_alerts(spark, small_dir)
+    assert again.count() == batch.count()

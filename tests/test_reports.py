@@ -281,3 +281,28 @@ def test_threshold_daily_counts(spark, case):
     assert_same(got.where(got.key.isNull() | ~got.key.contains("�")),
                 [e for e in exp if e["key"] is None or "�" not in e["key"]],
                 ["key", "day", "n_temperature", "n_humidity"])
+
+
+def test_battery_report(spark, case):
+    import json
+    data_dir, env, rows, _, _ = case
+    by_id = {(r["topic"], r["partition"], r["offset"]): r for r in rows}
+    best = {}
+    for rec in env.drop_duplicates(["topic", "partition", "offset"]).itertuples(index=False):
+        d = by_id[(rec.topic, rec.partition, rec.offset)]
+        p = brute.payload(rec.value) or {}
+        b = brute.json_int(p.get("battery"))
+        if d["sensor_id"] is None or d["et"] is None or b is None or not 0 <= b <= 100:
+            continue
+        fw = p.get("fw")
+        fw = fw if isinstance(fw, str) else None if fw is None else json.dumps(fw)
+        rank = (d["et"], d["bt"], d["topic"], d["partition"], d["offset"])
+        v = best.setdefault(d["sensor_id"], {"rank": rank, "b": b, "fw": fw, "min": b, "n": 0})
+        v["n"] += 1
+        v["min"] = min(v["min"], b)
+        if rank >= v["rank"]:
+            v.update(rank=rank, b=b, fw=fw)
+    exp = [{"sensor_id": s, "last_report": v["rank"][0], "battery": v["b"], "firmware": v["fw"],
+            "min_battery": v["min"], "n_reports": v["n"], "low": v["b"] < 20} for s, v in best.items()]
+    assert_same(reports.sensor_battery_report(spark, data_dir), exp,
+                ["sensor_id", "last_report", "battery", "firmware", "min_battery", "n_reports", "low"])
