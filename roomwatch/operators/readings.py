@@ -19,7 +19,7 @@ READING_COLUMNS = ["topic", "partition", "offset", "key", "broker_time", "sensor
 
 
 def decode_readings(envelopes: DataFrame, schema: T.StructType = READING_PAYLOAD_SCHEMA,
-                    id_field: str = "id", extra: Sequence[Column] = ()) -> DataFrame:
+                    id_field: str = "id", extra: Sequence[Column] = (), fence: bool = False) -> DataFrame:
     """Decode broker records into typed readings.
 
     Output columns: topic, partition, offset, key (UTF-8 text, quotes kept),
@@ -32,6 +32,13 @@ def decode_readings(envelopes: DataFrame, schema: T.StructType = READING_PAYLOAD
     double measures to accept fractional readings.  Bad payloads give nulls
     and never fail the job.  ``extra`` columns are computed in the same
     projection, e.g. a payload classification that needs the raw value.
+
+    With ``fence`` the decoded fields come out of a one-row generator.
+    Catalyst cannot push a filter on generator output below it, so a later
+    filter such as "event_time is not null" (which windowing adds by itself)
+    is not rewritten into a second JSON parse ahead of the projection.  Use it
+    when filters follow the decode directly, as on streams; in batch the
+    deduplicating aggregate already keeps such filters above the parse.
     """
     # Parse once into a struct, then read fields from it.  Catalyst keeps the
     # two projections apart because the parse is referenced several times.
@@ -42,18 +49,24 @@ def decode_readings(envelopes: DataFrame, schema: T.StructType = READING_PAYLOAD
         parse_reading(F.col("value"), schema).alias("_p"),
         *extra,
     )
-    seconds = parsed.select("*", number_text_to_seconds(F.col("_p.timestamp")).alias("incident_seconds"))
     extra_names = [c for c in parsed.columns if c not in
                    ("topic", "partition", "offset", "key", "broker_time", "_p")]
-    return seconds.select(
-        "topic", "partition", "offset", "key", "broker_time",
+    seconds = number_text_to_seconds(F.col("_p.timestamp"))
+    fields = F.struct(
         F.col("_p")[id_field].alias("sensor_id"),
-        event_time_from_seconds(F.col("incident_seconds")).alias("event_time"),
+        event_time_from_seconds(seconds).alias("event_time"),
         F.col("_p.temperature").alias("temperature"),
         F.col("_p.humidity").alias("humidity"),
-        "incident_seconds",
-        *extra_names,
+        seconds.alias("incident_seconds"),
     )
+    if not fence:
+        return parsed.select("topic", "partition", "offset", "key", "broker_time", *extra_names,
+                             fields.alias("_f")).select(
+            "topic", "partition", "offset", "key", "broker_time", "_f.*", *extra_names)
+    return parsed.select("topic", "partition", "offset", "key", "broker_time", *extra_names,
+                         F.inline(F.array(fields))).select(
+        "topic", "partition", "offset", "key", "broker_time", "sensor_id", "event_time", "temperature",
+        "humidity", "incident_seconds", *extra_names)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

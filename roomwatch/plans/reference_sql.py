@@ -18,7 +18,9 @@ JOBS = [
     "readings_decode", "window_averages", "tumbling_window_averages", "sensor_window_averages",
     "hourly_sensor_summary", "daily_topic_summary", "event_time_lag_stats", "out_of_range_readings",
     "top_sensors_by_volume", "duplicate_record_report", "offset_gap_report", "partition_hourly_volume",
-    "rules_load", "rule_lookup_any_bound", "stale_sensors",
+    "rules_load", "rule_lookup_any_bound", "stale_sensors", "sensor_rolling_average", "temperature_jumps",
+    "stuck_sensor_runs", "threshold_alert_episodes", "sensor_sessions", "sensor_reporting_gaps", "late_readings",
+    "alert_topic_hourly_volume", "key_id_conflicts",
 ]
 
 

@@ -37,8 +37,9 @@ def dedup_records(stream: DataFrame, horizon: str | None = None, time_col: str =
 
 
 def readings_stream(envelopes: DataFrame, extra=()) -> DataFrame:
-    """Decoded readings of a record stream (not yet deduplicated)."""
-    return decode_readings(envelopes, extra=extra)
+    """Decoded readings of a record stream (not yet deduplicated), fenced so
+    the watermark and window filters do not re-parse the JSON."""
+    return decode_readings(envelopes, extra=extra, fence=True)
 
 
 def timed_readings(envelopes: DataFrame, delay: str = WATERMARK) -> DataFrame:

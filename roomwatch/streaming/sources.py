@@ -15,12 +15,15 @@ def _jaas_quote(text: str) -> str:
 def kafka_options(brokers: list[str] | str, topic: str | None = None, username: str | None = None,
                   password: str | None = None, security_protocol: str = "SASL_PLAINTEXT",
                   sasl_mechanism: str = "PLAIN", starting_offsets: str = "earliest",
-                  max_offsets_per_trigger: int | None = None, subscribe: bool = True) -> dict[str, str]:
+                  max_offsets_per_trigger: int | None = None, subscribe: bool = True,
+                  min_partitions: int | None = None) -> dict[str, str]:
     """Options for Spark's Kafka source (``subscribe=True``) or sink.
 
     Brokers are joined with commas.  Credentials go into a JAAS string with
     quotes and backslashes escaped; the options dictionary is the only place
-    they appear, so never log it.
+    they appear, so never log it.  ``min_partitions`` splits busy topic
+    partitions into more Spark tasks, so decoding is not capped by the
+    topic's partition count.
     """
     servers = brokers if isinstance(brokers, str) else ",".join(brokers)
     opts = {"kafka.bootstrap.servers": servers}
@@ -36,6 +39,8 @@ def kafka_options(brokers: list[str] | str, topic: str | None = None, username:
         opts["startingOffsets"] = starting_offsets
         if max_offsets_per_trigger is not None:
             opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+        if min_partitions is not None:
+            opts["minPartitions"] = str(min_partitions)
     return opts
 
 
@@ -55,7 +60,10 @@ def read_envelope_files(spark: SparkSession, path: str, files_per_trigger: int |
     """Broker records landed as Parquet, read as a stream.
 
     ``path`` is a folder of Parquet files or one Parquet file; files are
-    taken in modification order, ``files_per_trigger`` at a time.
+    taken in modification order, ``files_per_trigger`` at a time.  A single
+    file splits only at row groups, so its records are spread over the
+    cluster's cores before decoding; a folder of landed files is already
+    split by file and is read as it is.
     """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if files_per_trigger is not None:
@@ -63,7 +71,8 @@ def read_envelope_files(spark: SparkSession, path: str, files_per_trigger: int |
     if _is_dir(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
-    return reader.option("pathGlobFilter", name).parquet(parent or "/")
+    single = reader.option("pathGlobFilter", name).parquet(parent or "/")
+    return single.repartition(spark.sparkContext.defaultParallelism)
 
 
 def replay_by_arrival(envelopes: DataFrame, folder: str, n_files: int) -> None:

@@ -17,6 +17,11 @@ JOBS = {
     "duplicate_record_report": reports.duplicate_record_report, "offset_gap_report": reports.offset_gap_report,
     "partition_hourly_volume": reports.partition_hourly_volume, "rules_load": core.rules_load,
     "rule_lookup_any_bound": core.rule_lookup_any_bound, "stale_sensors": reports.stale_sensors,
+    "sensor_rolling_average": reports.sensor_rolling_average, "temperature_jumps": reports.temperature_jumps,
+    "stuck_sensor_runs": reports.stuck_sensor_runs, "threshold_alert_episodes": reports.threshold_alert_episodes,
+    "sensor_sessions": reports.sensor_sessions, "sensor_reporting_gaps": reports.sensor_reporting_gaps,
+    "late_readings": reports.late_readings, "alert_topic_hourly_volume": reports.alert_topic_hourly_volume,
+    "key_id_conflicts": reports.key_id_conflicts,
 }
 
 
@@ -47,7 +52,8 @@ def test_job_equals_reference_sql(spark, job, which, request):
     cols, expected = duck_rows(data_dir, reference_sql.statement(job))
     df = JOBS[job](spark, data_dir)
     assert df.columns == cols
-    if which == "odd_dir" and "key" in cols:
-        df = df.where(F.col("key").isNull() | ~F.col("key").contains("�"))
-        expected = [e for e in expected if e["key"] is None or "�" not in e["key"]]
+    for text_col in ("key", "value"):
+        if which == "odd_dir" and text_col in cols and dict(df.dtypes)[text_col] == "string":
+            df = df.where(F.col(text_col).isNull() | ~F.col(text_col).contains("�"))
+            expected = [e for e in expected if e[text_col] is None or "�" not in e[text_col]]
     assert_same(df, expected, cols)
