@@ -1,6 +1,7 @@
 """Run one named job and write its result as Parquet.
 
-    spark-submit -m roomwatch JOB --data-dir DIR --out PATH [--checkpoint-dir DIR]
+    python -m roomwatch JOB --data-dir DIR --out PATH [--checkpoint-dir DIR]
+    spark-submit --py-files roomwatch.zip roomwatch/__main__.py JOB --data-dir DIR --out PATH
     python -m roomwatch --list
 
 ``--checkpoint-dir`` is used only when the session has no checkpoint folder

@@ -17,7 +17,7 @@ from roomwatch.streaming import jobs, sinks
 from roomwatch.streaming.sources import kafka_options, read_envelope_files
 from tests.compare import rows_of
 
-# The shipped rule file's four rules plus a fifth whose bands can both match.
+# The default rule set plus a made-up fifth rule whose bands can both match.
 RULES_CSV = '''id,humidity_min,humidity_max,temperature_min,temperature_max,code,message
 1,0,40,-999,-999,101,"It's too dry"
 2,60,100,-999,-999,102,"It's too wet"
@@ -108,7 +108,11 @@ def _record(i, second, value):
 
 
 def test_watermark_sequence(spark, tmp_path):
-    """One measure; outputs are window start (seconds after T0): average."""
+    """One measure; outputs are window start (seconds after T0): average.
+
+    The readings are made up for the test: six micro-batches that exercise
+    partial averages, late drops and per-window lateness.
+    """
     batches = [[(5, 45), (20, 45)], [(35, 15)], [(100, 35)], [(130, 35)], [(10, 99), (70, 50)], [(200, 45)]]
     src = tmp_path / "src"
     n = 0
