@@ -2,8 +2,9 @@
 
 Each job's statement lives in ``sql/<job>.sql`` and reads the landed
 tables as views named ``sensor_envelopes``, ``alert_envelopes`` and
-``alert_rules``.  Two shared definitions, ``readings`` (decoded, one per
-record) and ``typed_rules``, are prefixed as common table expressions.  The
+``alert_rules``.  Shared definitions (``readings``: decoded, one per record;
+``typed_rules``; ``numbered_rules``; ``window_avgs``; ``window_matches``)
+are prefixed as common table expressions, each with the ones it uses.  The
 statements restate what each job returns independently of Spark, so tests
 can compare the two.
 """
@@ -12,7 +13,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-SHARED = ("readings", "typed_rules")
+# Shared definitions, each after the ones it depends on.
+SHARED = ("readings", "typed_rules", "numbered_rules", "window_avgs", "window_matches")
 
 JOBS = [
     "readings_decode", "window_averages", "tumbling_window_averages", "sensor_window_averages",
@@ -20,7 +22,9 @@ JOBS = [
     "top_sensors_by_volume", "duplicate_record_report", "offset_gap_report", "partition_hourly_volume",
     "rules_load", "rule_lookup_any_bound", "stale_sensors", "sensor_rolling_average", "temperature_jumps",
     "stuck_sensor_runs", "threshold_alert_episodes", "sensor_sessions", "sensor_reporting_gaps", "late_readings",
-    "alert_topic_hourly_volume", "key_id_conflicts",
+    "alert_topic_hourly_volume", "key_id_conflicts", "window_rule_pairs", "alert_counts_by_code_hour",
+    "top_hot_windows", "alert_episodes", "rule_match_coverage", "threshold_alert_daily_counts",
+    "sensor_daily_profile",
 ]
 
 
@@ -31,7 +35,15 @@ def _text(name: str) -> str:
 def statement(job: str) -> str:
     """The job's full statement, with the shared definitions it uses."""
     body = _text(job)
-    used = [s for s in SHARED if s in body]
+    used: set[str] = set()
+    pending = [body]
+    while pending:
+        text = pending.pop()
+        for s in SHARED:
+            if s not in used and s in text:
+                used.add(s)
+                pending.append(_text(s))
+    used = [s for s in SHARED if s in used]
     if not used:
         return body
     ctes = ",\n".join(f"{s} AS (\n{_text(s)}\n)" for s in used)

@@ -21,7 +21,11 @@ JOBS = {
     "stuck_sensor_runs": reports.stuck_sensor_runs, "threshold_alert_episodes": reports.threshold_alert_episodes,
     "sensor_sessions": reports.sensor_sessions, "sensor_reporting_gaps": reports.sensor_reporting_gaps,
     "late_readings": reports.late_readings, "alert_topic_hourly_volume": reports.alert_topic_hourly_volume,
-    "key_id_conflicts": reports.key_id_conflicts,
+    "key_id_conflicts": reports.key_id_conflicts, "window_rule_pairs": core.window_rule_pairs,
+    "alert_counts_by_code_hour": reports.alert_counts_by_code_hour, "top_hot_windows": reports.top_hot_windows,
+    "alert_episodes": reports.alert_episodes, "rule_match_coverage": reports.rule_match_coverage,
+    "threshold_alert_daily_counts": reports.threshold_alert_daily_counts,
+    "sensor_daily_profile": reports.sensor_daily_profile,
 }
 
 
