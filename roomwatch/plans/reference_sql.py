@@ -14,7 +14,8 @@ from __future__ import annotations
 from importlib import resources
 
 # Shared definitions, each after the ones it depends on.
-SHARED = ("readings", "typed_rules", "numbered_rules", "window_avgs", "window_matches")
+SHARED = ("readings", "typed_rules", "numbered_rules", "window_avgs", "window_matches", "window_alert_records",
+          "final_alerts", "threshold_records")
 
 JOBS = [
     "readings_decode", "window_averages", "tumbling_window_averages", "sensor_window_averages",
@@ -24,7 +25,8 @@ JOBS = [
     "stuck_sensor_runs", "threshold_alert_episodes", "sensor_sessions", "sensor_reporting_gaps", "late_readings",
     "alert_topic_hourly_volume", "key_id_conflicts", "window_rule_pairs", "alert_counts_by_code_hour",
     "top_hot_windows", "alert_episodes", "rule_match_coverage", "threshold_alert_daily_counts",
-    "sensor_daily_profile",
+    "sensor_daily_profile", "window_alert_messages_decode", "final_window_alerts", "threshold_alerts_decode",
+    "threshold_alert_dedup", "alert_detection_latency", "alert_rule_drift", "alert_reconciliation",
 ]
 
 

@@ -26,6 +26,10 @@ JOBS = {
     "alert_episodes": reports.alert_episodes, "rule_match_coverage": reports.rule_match_coverage,
     "threshold_alert_daily_counts": reports.threshold_alert_daily_counts,
     "sensor_daily_profile": reports.sensor_daily_profile,
+    "window_alert_messages_decode": reports.window_alert_messages_decode,
+    "final_window_alerts": reports.final_window_alerts, "threshold_alerts_decode": reports.threshold_alerts_decode,
+    "threshold_alert_dedup": reports.threshold_alert_dedup, "alert_detection_latency": reports.alert_detection_latency,
+    "alert_rule_drift": reports.alert_rule_drift, "alert_reconciliation": reports.alert_reconciliation,
 }
 
 
