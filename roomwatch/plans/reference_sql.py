@@ -15,7 +15,7 @@ from importlib import resources
 
 # Shared definitions, each after the ones it depends on.
 SHARED = ("readings", "typed_rules", "numbered_rules", "window_avgs", "window_matches", "window_alert_records",
-          "final_alerts", "threshold_records")
+          "final_alerts", "threshold_records", "bands")
 
 JOBS = [
     "readings_decode", "window_averages", "tumbling_window_averages", "sensor_window_averages",
@@ -27,6 +27,7 @@ JOBS = [
     "top_hot_windows", "alert_episodes", "rule_match_coverage", "threshold_alert_daily_counts",
     "sensor_daily_profile", "window_alert_messages_decode", "final_window_alerts", "threshold_alerts_decode",
     "threshold_alert_dedup", "alert_detection_latency", "alert_rule_drift", "alert_reconciliation",
+    "malformed_payload_counts", "rule_band_overlaps", "sensor_window_rule_alerts", "watermark_loss_by_window",
 ]
 
 

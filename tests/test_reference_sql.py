@@ -30,6 +30,9 @@ JOBS = {
     "final_window_alerts": reports.final_window_alerts, "threshold_alerts_decode": reports.threshold_alerts_decode,
     "threshold_alert_dedup": reports.threshold_alert_dedup, "alert_detection_latency": reports.alert_detection_latency,
     "alert_rule_drift": reports.alert_rule_drift, "alert_reconciliation": reports.alert_reconciliation,
+    "malformed_payload_counts": reports.malformed_payload_counts, "rule_band_overlaps": reports.rule_band_overlaps,
+    "sensor_window_rule_alerts": reports.sensor_window_rule_alerts,
+    "watermark_loss_by_window": reports.watermark_loss_by_window,
 }
 
 
