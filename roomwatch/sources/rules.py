@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomwatch.operators.rules import typed_rules
-from roomwatch.sources.schemas import RULE_SCHEMA, RULE_TEXT_SCHEMA
+from roomwatch.sources.schemas import RULE_TEXT_SCHEMA
 
 RULES_VIEW = "alert_rules_typed"
 
@@ -42,7 +42,3 @@ def load_rules(rules: DataFrame, view_name: str = RULES_VIEW,
     if quarantine_path is not None:
         rules.where("NOT usable").write.mode("overwrite").parquet(quarantine_path)
     return rules
-
-
-def typed_rule_schema():
-    return RULE_SCHEMA
