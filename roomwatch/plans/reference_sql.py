@@ -28,6 +28,9 @@ JOBS = [
     "sensor_daily_profile", "window_alert_messages_decode", "final_window_alerts", "threshold_alerts_decode",
     "threshold_alert_dedup", "alert_detection_latency", "alert_rule_drift", "alert_reconciliation",
     "malformed_payload_counts", "rule_band_overlaps", "sensor_window_rule_alerts", "watermark_loss_by_window",
+    "stream_record_dedup", "readings_ingest", "sensor_latest_state_upsert", "stream_final_window_alerts",
+    "stream_threshold_alert_dedup", "window_alert_state_upsert", "stream_alert_counts_running", "rule_stream_scan",
+    "stream_hourly_sensor_summary", "stream_sensor_sessions",
 ]
 
 

@@ -28,6 +28,8 @@ def rows_of(df: DataFrame, cols) -> list[tuple]:
 
 
 def _norm(v, tol):
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v).hex()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from roomwatch.plans import core, reference_sql, reports
+from roomwatch.plans import core, reference_sql, reports, streams
 from tests.compare import assert_same
 
 JOBS = {
@@ -33,6 +33,14 @@ JOBS = {
     "malformed_payload_counts": reports.malformed_payload_counts, "rule_band_overlaps": reports.rule_band_overlaps,
     "sensor_window_rule_alerts": reports.sensor_window_rule_alerts,
     "watermark_loss_by_window": reports.watermark_loss_by_window,
+    "stream_record_dedup": streams.stream_record_dedup, "readings_ingest": streams.readings_ingest,
+    "sensor_latest_state_upsert": streams.sensor_latest_state_upsert,
+    "stream_final_window_alerts": streams.stream_final_window_alerts,
+    "stream_threshold_alert_dedup": streams.stream_threshold_alert_dedup,
+    "window_alert_state_upsert": streams.window_alert_state_upsert,
+    "stream_alert_counts_running": streams.stream_alert_counts_running, "rule_stream_scan": streams.rule_stream_scan,
+    "stream_hourly_sensor_summary": streams.stream_hourly_sensor_summary,
+    "stream_sensor_sessions": streams.stream_sensor_sessions,
 }
 
 
