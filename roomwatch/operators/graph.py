@@ -23,27 +23,28 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     component.  Returns ``node, component``.
 
     Each round moves labels one hop along the edges and then jumps each label
-    to its own label; the loop stops when no label changes.  The labels are
-    checkpointed every round to the session's checkpoint folder so the plan
-    does not grow with the number of rounds.  Raises if the labels have not
-    settled after ``max_rounds`` rounds rather than return partial
+    to its own label; the loop stops when no label changes.  A node's label of
+    the round before travels with it, so the test reads the new labels alone.
+    The labels are checkpointed every round to the session's checkpoint folder,
+    so the plan does not grow with the number of rounds.  Raises if the labels
+    have not settled after ``max_rounds`` rounds rather than return partial
     components.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    # The first hop needs no join: every node's label is its own id.
+    hop = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
+    labels = hop.select("node", F.least("node", "label").alias("label")).checkpoint()
     for _ in range(max_rounds):
         hop = (both.join(labels.withColumnRenamed("node", "src"), "src")
-               .select(F.col("dst").alias("node"), "label"))
-        step = labels.unionByName(hop).groupBy("node").agg(F.min("label").alias("label"))
-        target = step.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
-        jumped = (step.join(target, "label", "left")
-                  .select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label")))
-        new = jumped.checkpoint()
-        old = labels.withColumnRenamed("label", "old_label")
-        changed = new.join(old, "node").where(F.col("label") != F.col("old_label")).limit(1).count()
-        labels = new
-        if changed == 0:
+               .select(F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")))
+        step = (labels.withColumn("old", F.col("label")).unionByName(hop)
+                .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        target = labels.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
+        step = (step.join(target, "label")
+                .select("node", F.least("label", "label_of_label").alias("label"), "old").checkpoint())
+        labels = step.select("node", "label")
+        if step.where(F.col("label") != F.col("old")).isEmpty():
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
