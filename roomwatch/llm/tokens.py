@@ -31,7 +31,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._cached_words = cached_words
-        self._ids: dict[str, bytes] = {}
+        self._ids: dict[str | None, bytes] = {}
+        (self._space,) = self._encode([" "])
         self._after_space = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._after_space[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
 
@@ -44,7 +45,7 @@ class WordEncoder:
         Words without spaces of their own are encoded as one text, many times
         faster than one by one; each then begins at an id that begins with a space.
         """
-        if not words or any(" " in w or not w for w in words):
+        if not words or any(" " in w for w in words):
             return self._encode([" " + w for w in words])
         ids = np.array(self._tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, "<u4")
         starts = np.flatnonzero(self._after_space[ids])
@@ -56,16 +57,25 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Each text's ids, ended by one ``END``; a null text has only the end."""
         parts = [(_CUT.split(t) if _JOINED_SPACE.search(t) else t.split(" ")) if t else [""] for t in texts]
-        words = {w for p in parts for w in p[1:]}
+        heads = self._encode([p[0] for p in parts])
+        words: set[str] = set()
+        for p in parts:
+            p[0] = ""  # the head has no space before it, and is encoded apart
+            words.update(p)
+        words.discard("")
         if len(self._ids) + len(words) > self._cached_words:
             self._ids.clear()
-        new = sorted((w for w in words if w not in self._ids), key=lambda w: " " in w or not w)
+        new = sorted(words.difference(self._ids), key=lambda w: " " in w)
         for at in range(0, len(new), WORDS_AT_ONCE):
             some = new[at:at + WORDS_AT_ONCE]
             self._ids.update(zip(some, self._encode_words(some), strict=True))
-        heads, end = self._encode([p[0] for p in parts]), END.tobytes()
-        return [np.frombuffer(b"".join([h, *map(self._ids.__getitem__, p[1:]), end]), "<u4")
-                for h, p in zip(heads, parts, strict=True)]
+        end, known = END.tobytes(), self._ids.__getitem__
+        self._ids.update({"": self._space, None: b""})
+        out = []
+        for head, p in zip(heads, parts, strict=True):
+            p[0] = None
+            out.append(np.frombuffer(head + b"".join(map(known, p)) + end, "<u4"))
+        return out
 
 
 def default_tokenizer() -> str:
