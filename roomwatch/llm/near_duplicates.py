@@ -12,11 +12,10 @@ same shingles in both, so one signature per segment finds every similar pair.
   lacks one shingle.  It then also matches across one difference, counts for
   two segments, and is less often matched by chance.  ``allocate`` weighs the
   additional signatures against the chance matches, band by band.
-* Slack.  There are a few more segments than the argument needs.  A set may
-  therefore ignore as many matches as its slack, and ignores the ones that
-  cost most: empty segments, and signatures that many unrelated texts share
-  because of a common passage.  Sets with more costly matches than slack are
-  compared with each other there, so nothing is lost.
+* Slack.  There are more segments than the argument needs, so similar sets share
+  more signatures than one.  A set may therefore ignore as many matches as its
+  slack, and ignores the ones that cost most: empty segments, and signatures that
+  many unrelated texts share because of a common passage.
 
 Texts with equal sets are one class throughout.  Large groups of near copies are
 joined first through one comparison for each text, with the text it shares most
@@ -41,10 +40,6 @@ from roomwatch.sources.tables import read_table
 WORDS = 5
 SIMILARITY = 0.8
 BAND_RATIO = 1.6
-# Groups that a signature may join before its matches count as costly.
-COMMON = 32
-# Rounds of one comparison per text before groups are compared with each other.
-STAR_ROUNDS = 2
 # Weight of one chance match against one signature when segments are allocated.
 CHANCE_COST = 20.0
 
@@ -89,7 +84,7 @@ def allocate(top: int, similarity: float = SIMILARITY) -> tuple[int, int, int]:
     ``deletions`` of the segments also sign their one-deletion neighbourhoods.
     """
     differ = int(2 * top * (1 - similarity) / (1 + similarity) + 1e-9)
-    slack = 2 + differ // 8
+    slack = 2 + differ // 4
     needed = differ + 1 + slack
 
     def cost(deletions: int) -> float:
@@ -151,7 +146,7 @@ def _signed(words: int, similarity: float):
                     for columns in _signatures(shingles[np.repeat(take, size)], bounds, ids[take], size[take],
                                                band[take] + higher, similarity):
                         key, own, n, b, weight, slack = columns
-                        about = n << 24 | b << 16 | weight << 8 | (slack + 1)
+                        about = n << 24 | b << 16 | (band_of(n) == b) << 10 | weight << 8 | (slack + 1)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(key.view(np.int64)), pa.array(own.view(np.int64)), pa.array(about.astype(np.int64))],
                             ["key", "id", "about"])
@@ -189,36 +184,23 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def _grouped(keys: DataFrame, edges: DataFrame | None) -> DataFrame:
-    """Signatures with the group that their set belongs to so far."""
-    if edges is None:
-        return keys.withColumn("group", F.col("id"))
-    found = connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("group"))
-    return keys.join(found, "id", "left").withColumn("group", F.coalesce("group", "id"))
-
-
-def _star_pairs(keys: DataFrame, turn: int, similarity: float) -> DataFrame:
-    """For each text, the one leader of another group that it shares most signatures with."""
-    order = F.struct(F.xxhash64("id", F.lit(turn)).alias("order"), "id", "group", "size")
-    led = keys.withColumn("leader", F.min(order).over(Window.partitionBy("key")))
-    met = led.where((F.col("group") != F.col("leader.group"))
-                    & (F.least("size", "leader.size") >= similarity * F.greatest("size", "leader.size") - 1e-9))
-    return (met.groupBy("id", F.col("leader.id").alias("leader")).count()
-            .groupBy("id").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
+def _star_pairs(keys: DataFrame) -> DataFrame:
+    """For each text, the leader that it shares most signatures with; a signature's leader is its least text."""
+    led = keys.withColumn("leader", F.min("id").over(Window.partitionBy("key"))).where("id != leader")
+    return (led.groupBy("id", "leader").count().groupBy("id").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
             .select(F.col("id").alias("a"), "b"))
 
 
-def _cross_pairs(keys: DataFrame, similarity: float) -> DataFrame:
-    """Every pair of texts of different groups that a signature within their slack joins."""
+def _cross_pairs(keys: DataFrame) -> DataFrame:
+    """Every pair of texts of different groups that share a signature on which neither spends its slack."""
     own = Window.partitionBy("key")
-    open_keys = (keys.withColumn("groups", F.size(F.collect_set("group").over(own)))
-                 .where("groups > 1").withColumn("common", F.col("groups") > COMMON))
-    used = F.sum(F.when(F.col("common"), F.col("weight")).otherwise(0)).over(Window.partitionBy("id", "band"))
-    open_keys = (open_keys.withColumn("covered", used <= F.col("slack"))
-                 .where("not (common and covered)").select("key", "id", "group", "size"))
-    a, b = open_keys.alias("a"), open_keys.alias("b")
-    close = F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & close)
+    open_keys = (keys.withColumn("sharers", F.count("*").over(own)).withColumn("groups", F.min("group").over(own) != F.max("group").over(own))
+                 .where("groups"))
+    # In one order for all texts, so that the last signature two similar texts share is kept by both.
+    costly = Window.partitionBy("id", "band").orderBy(F.desc("sharers"), "key").rowsBetween(Window.unboundedPreceding, 0)
+    kept = open_keys.withColumn("spent", F.sum("weight").over(costly)).where("spent > slack").select("key", "id", "group", "home")
+    a, b = kept.alias("a"), kept.alias("b")
+    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & (F.col("a.home") | F.col("b.home")))
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
@@ -239,18 +221,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words
             .where("low != high").select("key", "id", "about").distinct()
             .select("key", "id", F.shiftright("about", 24).alias("size"),
                     F.shiftright("about", 16).bitwiseAND(255).alias("band"),
-                    F.shiftright("about", 8).bitwiseAND(255).alias("weight"),
-                    (F.col("about").bitwiseAND(255) - 1).alias("slack")).checkpoint())
+                    (F.shiftright("about", 10).bitwiseAND(1) == 1).alias("home"),
+                    F.shiftright("about", 8).bitwiseAND(3).alias("weight"),
+                    (F.col("about").bitwiseAND(255) - 1).alias("slack")))
+    # A similar partner shares more segments than the slack, so texts that share fewer have none.
+    keys = (keys.withColumn("shared", F.sum("weight").over(Window.partitionBy("id", "band")))
+            .where("shared > slack").drop("shared").checkpoint())
     first = sized.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
     wanted, _ = checked_broadcast(first.join(keys.select("id").distinct(), "id").where("doc_id is not null").checkpoint(),
                                   1_000_000)
     sets = (docs.join(wanted, "doc_id").select("id", "text").mapInArrow(_spelled(words), "id long, shingles array<long>")
             .dropDuplicates(["id"]).checkpoint())
-    edges = None
-    for turn in range(STAR_ROUNDS):
-        found = _similar(_star_pairs(_grouped(keys, edges), turn, similarity), sets, similarity)
-        edges = (found if edges is None else edges.unionByName(found)).checkpoint()
-    edges = edges.unionByName(_similar(_cross_pairs(_grouped(keys, edges).checkpoint(), similarity), sets, similarity))
+    stars = _similar(_star_pairs(keys), sets, similarity).checkpoint()
+    found = connected_components(stars).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    keys = keys.join(found, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    edges = stars.unionByName(_similar(_cross_pairs(keys), sets, similarity))
     groups = connected_components(edges).select(F.col("node").alias("id"), "component")
     named = (first.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
