@@ -191,16 +191,18 @@ def _star_pairs(keys: DataFrame) -> DataFrame:
             .select(F.col("id").alias("a"), "b"))
 
 
-def _cross_pairs(keys: DataFrame) -> DataFrame:
+def _cross_pairs(keys: DataFrame, similarity: float) -> DataFrame:
     """Every pair of texts of different groups that share a signature on which neither spends its slack."""
     own = Window.partitionBy("key")
     open_keys = (keys.withColumn("sharers", F.count("*").over(own)).withColumn("groups", F.min("group").over(own) != F.max("group").over(own))
                  .where("groups"))
     # In one order for all texts, so that the last signature two similar texts share is kept by both.
     costly = Window.partitionBy("id", "band").orderBy(F.desc("sharers"), "key").rowsBetween(Window.unboundedPreceding, 0)
-    kept = open_keys.withColumn("spent", F.sum("weight").over(costly)).where("spent > slack").select("key", "id", "group", "home")
+    kept = open_keys.withColumn("spent", F.sum("weight").over(costly)).where("spent > slack").select("key", "id", "group", "home", "size")
     a, b = kept.alias("a"), kept.alias("b")
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & (F.col("a.home") | F.col("b.home")))
+    close = F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9
+    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group"))
+                   & (F.col("a.home") | F.col("b.home")) & close)
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
@@ -235,7 +237,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words
     stars = _similar(_star_pairs(keys), sets, similarity).checkpoint()
     found = connected_components(stars).select(F.col("node").alias("id"), F.col("component").alias("group"))
     keys = keys.join(found, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    edges = stars.unionByName(_similar(_cross_pairs(keys), sets, similarity))
+    edges = stars.unionByName(_similar(_cross_pairs(keys, similarity), sets, similarity))
     groups = connected_components(edges).select(F.col("node").alias("id"), "component")
     named = (first.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
