@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from roomwatch.plans import core, models, reports, streams
+from roomwatch.plans import core, fleet, models, reports, streams
 
-MODULES = [core, reports, models, streams]
+MODULES = [core, reports, fleet, models, streams]
 HELPERS = {"decoded", "typed_rules", "classified_readings", "sensor_windows", "window_alert_message"}
 
 

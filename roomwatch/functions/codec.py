@@ -28,10 +28,27 @@ def unquote(text: Column) -> Column:
     return F.when(quoted, text.substr(F.lit(2), F.length(text) - 2)).otherwise(text)
 
 
-def json_object_text(data: Column) -> Column:
-    """The value as text when it is valid UTF-8 holding a JSON object, else null."""
+# Only what the JSON standard allows.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _only_value(data: Column, schema: T.DataType) -> Column:
+    """Parse bytes that hold exactly one JSON value; null for anything else.
+
+    The text is parsed as the only element of an array, so a second value or
+    other text after the first makes the whole invalid instead of being ignored.
+    """
     text = data.cast("string")
-    return F.when(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), text)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
+    return F.when(F.is_valid_utf8(text) & (F.size(wrapped) == 1), F.get(wrapped, F.lit(0)))
+
+
+def json_value_text(data: Column) -> Column:
+    """The value's text if the bytes are valid UTF-8 JSON other than ``null``, else null.
+
+    Objects and arrays come back as JSON text, so an object begins with a brace.
+    """
+    return _only_value(data, T.StringType())
 
 
 def parse_object(data: Column, schema: T.StructType) -> Column:
@@ -41,7 +58,7 @@ def parse_object(data: Column, schema: T.StructType) -> Column:
     null struct, so every field reads as null.  Within a valid object a field
     that does not fit its type is null and the other fields survive.
     """
-    return F.from_json(json_object_text(data), schema)
+    return _only_value(data, schema)
 
 
 def parse_reading(value: Column, schema: T.StructType = READING_PAYLOAD_SCHEMA) -> Column:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomwatch.functions.codec import json_object_text, unquote, utf8_text
+from roomwatch.functions.codec import json_value_text, parse_object, unquote, utf8_text
 from roomwatch.functions.timeutil import seconds_between, utc_date, utc_hour
 from roomwatch.operators.readings import RECORD_ID
+from roomwatch.sources.schemas import READING_PAYLOAD_SCHEMA
 
 # Offsets per slice when walking a partition's offsets in order.
 OFFSET_BUCKET = 1 << 20
@@ -51,9 +52,11 @@ def offset_gaps(envelopes: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
 def payload_class(value: Column) -> Column:
     """null_value, not_json, not_object, or null for a JSON object."""
     text = value.cast("string")
+    null = F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*null[ \t\r\n]*$")
     return (F.when(value.isNull(), "null_value")
-            .when(~F.is_valid_utf8(text) | F.try_parse_json(text).isNull(), "not_json")
-            .when(json_object_text(value).isNull(), "not_object"))
+            .when(parse_object(value, READING_PAYLOAD_SCHEMA).isNotNull(), None)
+            .when(null | json_value_text(value).isNotNull(), "not_object")
+            .otherwise("not_json"))
 
 
 def malformed_counts(decoded_with_class: DataFrame, future_seconds: int = 300) -> DataFrame:

@@ -7,7 +7,7 @@ switches a measure off while ``-999`` alone is an ordinary bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomwatch.functions.numbers import parse_decimal, parse_int, strip_ascii_space
@@ -105,6 +105,7 @@ def validation_report(raw: DataFrame) -> DataFrame:
                       *[trimmed[c].alias(f"t_{c}") for c in RULE_COLUMNS])
     per_text = rows.groupBy("row_text", *[f"t_{c}" for c in RULE_COLUMNS], "trimmed_id").agg(
         F.count(F.lit(1)).alias("n_rows"))
+    per_text = per_text.withColumn("n_same_text", F.sum("n_rows").over(Window.partitionBy("row_text")))
     ids_with_variants = (per_text.where(F.col("trimmed_id").isNotNull())
                          .groupBy("trimmed_id")
                          .agg(F.countDistinct("row_text").alias("n_variants"))
@@ -135,7 +136,7 @@ def validation_report(raw: DataFrame) -> DataFrame:
         ("missing_bound", missing_bound),
         ("inverted_band", inverted),
         ("duplicate_id", F.coalesce(F.col("dup_id"), F.lit(False))),
-        ("duplicate_row", F.col("n_rows") > 1),
+        ("duplicate_row", F.col("n_same_text") > 1),
         ("empty_message", t["message"].isNull() | (t["message"] == "")),
     ]
     flags = F.array(*[F.struct(F.lit(name).alias("problem"), F.coalesce(cond, F.lit(False)).alias("hit"))

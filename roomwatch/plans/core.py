@@ -83,17 +83,17 @@ def window_rule_alerts(spark: SparkSession, data_dir: str, now: datetime | None
 
 
 def temperature_alerts(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
-    """Which topic-minutes were too hot, cold, dry or wet: window averages inside open rule bands."""
+    """Per-reading alerts for temperatures above 40 degrees."""
     return thresholds.temperature_alerts(decoded(spark, data_dir), now=now)
 
 
 def humidity_alerts(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
-    """Per-reading alerts for temperatures above 40 degrees."""
+    """Per-reading alerts for humidity below 20 or above 80 percent."""
     return thresholds.humidity_alerts(decoded(spark, data_dir), now=now)
 
 
 def routed_alerts(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
-    """Per-reading alerts for humidity below 20 or above 80 percent."""
+    """Each reading sent to the temperature topic, the humidity topic, both or neither."""
     return thresholds.route_alerts(decoded(spark, data_dir), now=now)
 
 

@@ -26,7 +26,7 @@ def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records landed more than once and their copy counts: how much redelivery there is."""
+    """Ranges of offsets missing from a topic partition: records that may be lost."""
     return quality.offset_gaps(tables.sensor_envelopes(spark, data_dir))
 
 
@@ -43,38 +43,38 @@ def malformed_payload_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts per topic of unusable or suspicious payloads, by every reason that applies."""
+    """Daily per-topic statistics of broker time minus event time: how late readings arrive."""
     return quality.lag_stats(decoded(spark, data_dir))
 
 
 def out_of_range_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily per-topic statistics of broker time minus event time: how late readings arrive."""
+    """Readings with physically impossible measures, usually sensor error codes."""
     return quality.out_of_range(decoded(spark, data_dir))
 
 
 def key_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with physically impossible measures, usually sensor error codes."""
+    """Keys carrying several sensor ids and sensor ids sent under several keys: swapped or cloned devices."""
     return quality.key_id_conflicts(decoded(spark, data_dir))
 
 
 def partition_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys carrying several sensor ids and sensor ids sent under several keys: swapped or cloned devices."""
+    """Records, payload bytes and offset range per topic partition and hour: skewed or stalled partitions."""
     return quality.partition_volume(tables.sensor_envelopes(spark, data_dir))
 
 
 def daily_topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records, payload bytes and offset range per topic partition and hour: skewed or stalled partitions."""
+    """Per site and day: records, usable readings, distinct sensors and per-reading alert counts."""
     return quality.daily_topic_summary(decoded(spark, data_dir))
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per site and day: records, usable readings, distinct sensors and per-reading alert counts."""
+    """Readings a 10-second watermark drops, per window, with how far behind they were."""
     late = lateness.late_pairs(decoded(spark, data_dir))
     return late.select("topic", "partition", "offset", "event_time", "window_start", "lateness_s")
 
 
 def watermark_loss_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings a 10-second watermark drops, per window, with how far behind they were."""
+    """How the watermark changes each affected window's averages by dropping late readings."""
     r = decoded(spark, data_dir).select("topic", "partition", "offset", "broker_time", "event_time",
                                         "temperature", "humidity").checkpoint()
     return lateness.watermark_loss(r, lateness.late_pairs(r))
@@ -83,92 +83,92 @@ def watermark_loss_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the watermark changes each affected window's averages by dropping late readings."""
+    """Each sensor's last event and broker time, and whether it has been silent for over an hour."""
     return sensors.stale_sensors(decoded(spark, data_dir), tables.sensor_envelopes(spark, data_dir))
 
 
 def sensor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's last event and broker time, and whether it has been silent for over an hour."""
+    """Silences of more than 15 minutes between a sensor's consecutive readings."""
     return sensors.reporting_gaps(decoded(spark, data_dir))
 
 
 def top_sensors_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silences of more than 15 minutes between a sensor's consecutive readings."""
+    """The ten sensors sending the most records and their share of the feed."""
     return sensors.top_sensors(decoded(spark, data_dir))
 
 
 def sensor_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten sensors sending the most records and their share of the feed."""
+    """Each reading's temperature averaged with up to four readings before it, per sensor."""
     return sensors.rolling_average(decoded(spark, data_dir))
 
 
 def temperature_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading's temperature averaged with up to four readings before it, per sensor."""
+    """Consecutive readings of a sensor whose temperature differs by more than 5 degrees."""
     return sensors.temperature_jumps(decoded(spark, data_dir))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive readings of a sensor whose temperature differs by more than 5 degrees."""
+    """Runs of ten or more identical readings from one sensor: a frozen device."""
     return sensors.stuck_runs(decoded(spark, data_dir))
 
 
 def threshold_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of ten or more identical readings from one sensor: a frozen device."""
+    """Runs of consecutive over-limit readings per sensor, with their peak."""
     return sensors.hot_episodes(decoded(spark, data_dir))
 
 
 def sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of consecutive over-limit readings per sensor, with their peak."""
+    """Continuous reporting sessions per sensor (readings less than five minutes apart)."""
     return sensors.sessions(decoded(spark, data_dir))
 
 
 def ewma_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous reporting sessions per sensor (readings less than five minutes apart)."""
+    """Exponentially smoothed temperature per sensor (factor 0.3)."""
     return sensors.ewma(decoded(spark, data_dir))
 
 
 def humidity_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponentially smoothed temperature per sensor (factor 0.3)."""
+    """Daily Pearson correlation of temperature and humidity per sensor."""
     return sensors.daily_correlation(decoded(spark, data_dir))
 
 
 def sensor_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily Pearson correlation of temperature and humidity per sensor."""
+    """Mean measures per sensor and hour of day over the whole period: its typical day."""
     return sensors.daily_profile(decoded(spark, data_dir))
 
 
 def hourly_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean measures per sensor and hour of day over the whole period: its typical day."""
+    """Hourly per-sensor counts, minimum, maximum and mean of both measures."""
     return sensors.hourly_summary(decoded(spark, data_dir))
 
 
 def robust_sensor_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly per-sensor counts, minimum, maximum and mean of both measures."""
+    """Daily per-sensor temperature baseline by repeated three-sigma clipping."""
     return baselines.robust_daily_baseline(decoded(spark, data_dir))
 
 
 def approx_distinct_sensors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily per-sensor temperature baseline by repeated three-sigma clipping."""
+    """Estimated distinct sensor keys per topic and hour (HyperLogLog)."""
     return approx.distinct_keys_hourly(decoded(spark, data_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct sensor keys per topic and hour (HyperLogLog)."""
+    """Approximate daily median and 95th percentile temperature per sensor."""
     return approx.daily_temperature_quantiles(decoded(spark, data_dir))
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate daily median and 95th percentile temperature per sensor."""
+    """Approximate arrival-lag percentiles per topic, for choosing a watermark delay."""
     return approx.arrival_lag_quantiles(decoded(spark, data_dir))
 
 
 def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate arrival-lag percentiles per topic, for choosing a watermark delay."""
+    """Keys carrying at least 1% of a topic's records: the hot keys that skew partitions."""
     return approx.heavy_hitters(decoded(spark, data_dir))
 
 
 def reading_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keys carrying at least 1% of a topic's records: the hot keys that skew partitions."""
+    """A stable 1% sample of readings per topic, for inspection and tests."""
     sampled = approx.sample_records(tables.sensor_envelopes(spark, data_dir), fraction, seed)
     return distinct_records(decode_readings(sampled)).select(*READING_COLUMNS)
 
@@ -176,7 +176,7 @@ def reading_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, s
 
 
 def sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stable 1% sample of readings per topic, for inspection and tests."""
+    """Sliding-window averages of each sensor key, with the window as a column."""
     r = decoded(spark, data_dir).where(F.col("key").isNotNull()).withColumn("key", unquote(F.col("key")))
     return windows.window_averages(r, by=("topic", "key"))
 
@@ -187,7 +187,7 @@ def sensor_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_window_rule_alerts(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
-    """Sliding-window averages per sensor key."""
+    """Each sensor's sliding-window averages matched against every rule band."""
     m = alerts.match_rules(sensor_windows(spark, data_dir), typed_rules(spark, data_dir), now=now,
                            by=("topic", "key"))
     return m.select("topic", "key", "window_start", "t_avg", "h_avg", "code", "message")
@@ -224,14 +224,14 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_counts_by_code_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive alerting windows of one topic and code merged into incidents with their peaks."""
+    """Window alerts per topic, hour and rule code."""
     return (window_rule_alerts(spark, data_dir)
             .groupBy("topic", utc_hour(F.col("window_start")).alias("hour"), "code")
             .agg(F.count(F.lit(1)).alias("n_alerts"), F.countDistinct("window_start").alias("n_windows")))
 
 
 def threshold_alert_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window alerts per topic, hour and rule code."""
+    """Per-key daily counts of per-reading temperature and humidity alerts."""
     r = decoded(spark, data_dir).where(F.col("event_time").isNotNull())
     hot = F.col("temperature") > 40
     wet = (F.col("humidity") < 20) | (F.col("humidity") > 80)
@@ -241,18 +241,18 @@ def threshold_alert_daily_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def rule_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-key daily counts of per-reading temperature and humidity alerts."""
+    """For every rule row, how many windows it matched on each measure, including rules that never fire."""
     w = windows.window_averages(decoded(spark, data_dir))
     return alerts.rule_coverage(w, typed_rules(spark, data_dir).select(*RULE_COLUMNS))
 
 
 def rule_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every rule row, how many windows it matched on each measure, including rules that never fire."""
+    """Every problem of the raw rule file, so operators can fix it before alerts go wrong."""
     return rule_ops.validation_report(tables.raw_rules(spark, data_dir))
 
 
 def rule_band_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every problem of the raw rule file, so operators can fix it before alerts go wrong."""
+    """Pairs of rules whose bands overlap on one measure, so that one window raises several alerts."""
     return rule_ops.band_overlaps(typed_rules(spark, data_dir))
 
 
@@ -268,47 +268,47 @@ def top_hot_windows(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 
 
 def window_alert_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty hottest one-minute windows per topic."""
+    """Published window-alert messages decoded into typed rows."""
     return published.window_alert_records(tables.alert_envelopes(spark, data_dir))
 
 
 def final_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published window-alert messages decoded into typed rows."""
+    """One final published alert per topic, window and code, with how often it was emitted."""
     return published.final_window_alerts(window_alert_messages_decode(spark, data_dir))
 
 
 def threshold_alerts_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One final published alert per topic, window and code, with how often it was emitted."""
+    """Published per-reading alerts decoded into typed rows."""
     return published.threshold_alert_records(tables.alert_envelopes(spark, data_dir))
 
 
 def threshold_alert_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published per-reading alerts decoded into typed rows."""
+    """One row per published per-reading incident, with redeliveries and restart replays collapsed."""
     return published.dedup_threshold_alerts(threshold_alerts_decode(spark, data_dir))
 
 
 def alert_detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per published per-reading incident, with redeliveries and restart replays collapsed."""
+    """Daily per-topic latency from incident to detection for per-reading alerts."""
     return published.detection_latency(threshold_alerts_decode(spark, data_dir))
 
 
 def alert_topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily per-topic latency from incident to detection for per-reading alerts."""
+    """Rows, distinct records and null-key records per alert topic and hour."""
     return published.topic_hourly_volume(tables.alert_envelopes(spark, data_dir))
 
 
 def alert_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, distinct records and null-key records per alert topic and hour."""
+    """Published final window alerts against alerts recomputed from readings: both, missing or unexpected."""
     return published.reconcile(window_rule_alerts(spark, data_dir), final_window_alerts(spark, data_dir))
 
 
 def threshold_alert_source_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published final window alerts against alerts recomputed from readings: both, missing or unexpected."""
+    """Each published per-reading incident linked to the readings that caused it."""
     return published.match_sources(threshold_alert_dedup(spark, data_dir), decoded(spark, data_dir))
 
 
 def alert_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each published per-reading incident linked to the readings that caused it."""
+    """Published window alerts whose code or message is no longer in the rule file."""
     return published.rule_drift(final_window_alerts(spark, data_dir), typed_rules(spark, data_dir))
 
 

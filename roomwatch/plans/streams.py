@@ -50,8 +50,10 @@ def stream_window_alerts_late_batches(spark: SparkSession, data_dir: str) -> Dat
     """Append-mode window alerts with the feed replayed in arrival order over
     several micro-batches, so the watermark drops late readings."""
     base = run_dir(spark, "window-alerts-late")
-    q = jobs.start_window_alerts(_replayed(spark, data_dir, base, REPLAY_FILES), _rules_once(spark, data_dir),
-                                 f"{base}/alerts", f"{base}/checkpoint")
+    feed = _replayed(spark, data_dir, base, REPLAY_FILES)
+    q = jobs.start_window_alerts(feed, _rules_once(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint",
+                             max_ahead=jobs.MAX_AHEAD_SECONDS)
+    sinks.drain(jobs.start_wrong_clocks(feed, f"{base}/wrong-clocks", f"{base}/wrong-clocks-checkpoint"))
     sinks.drain(q)
     return spark.read.parquet(f"{base}/alerts")
 
@@ -59,8 +61,10 @@ def stream_window_alerts_late_batches(spark: SparkSession, data_dir: str) -> Dat
 def window_rule_alert_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update-mode window alerts, re-emitted per micro-batch, with batch ids."""
     base = run_dir(spark, "window-alert-updates")
-    q = jobs.start_window_alert_updates(_replayed(spark, data_dir, base, REPLAY_FILES),
-                                        _rules_once(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint")
+    feed = _replayed(spark, data_dir, base, REPLAY_FILES)
+    q = jobs.start_window_alert_updates(feed, _rules_once(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint",
+                                    max_ahead=jobs.MAX_AHEAD_SECONDS)
+    sinks.drain(jobs.start_wrong_clocks(feed, f"{base}/wrong-clocks", f"{base}/wrong-clocks-checkpoint"))
     sinks.drain(q)
     return spark.read.parquet(f"{base}/alerts")
 
@@ -130,7 +134,9 @@ def stream_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_sensor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for sensors silent for ten minutes, from per-sensor session state."""
     base = run_dir(spark, "silent-sensors")
-    sinks.drain(jobs.start_silent_sensors(_sensor_stream(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint"))
+    feed = _sensor_stream(spark, data_dir)
+    sinks.drain(jobs.start_silent_sensors(feed, f"{base}/alerts", f"{base}/checkpoint"))
+    sinks.drain(jobs.start_wrong_clocks(feed, f"{base}/wrong-clocks", f"{base}/wrong-clocks-checkpoint"))
     return spark.read.parquet(f"{base}/alerts")
 
 

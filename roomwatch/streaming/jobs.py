@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,8 @@ from roomwatch.operators.readings import READING_COLUMNS, RECORD_ID, decode_read
 from roomwatch.streaming import sinks
 
 WATERMARK = "10 seconds"
+# A reading timed later than this after its arrival comes from a wrong clock.
+MAX_AHEAD_SECONDS = 3600
 
 
 def dedup_records(stream: DataFrame, horizon: str | None = None, time_col: str = "broker_time") -> DataFrame:
@@ -42,15 +44,41 @@ def readings_stream(envelopes: DataFrame, extra=()) -> DataFrame:
     return decode_readings(envelopes, extra=extra, fence=True)
 
 
-def timed_readings(envelopes: DataFrame, delay: str = WATERMARK) -> DataFrame:
+def has_wrong_clock(max_ahead: int) -> Column:
+    """True for readings timed more than ``max_ahead`` seconds after their arrival."""
+    return F.unix_seconds("event_time") - F.unix_seconds("broker_time") > max_ahead
+
+
+def event_timed(envelopes: DataFrame, delay: str, max_ahead: int | None) -> DataFrame:
+    """Readings with an event time behind a watermark.
+
+    One reading from the far future would move the watermark past all others
+    and end the stream's output.  With ``max_ahead`` such readings are left out
+    before the watermark; ``start_wrong_clocks`` keeps them in a side table.
+    """
+    r = readings_stream(envelopes).where(F.col("event_time").isNotNull())
+    if max_ahead is not None:
+        r = r.where(~has_wrong_clock(max_ahead))
+    return r.withWatermark("event_time", delay)
+
+
+def start_wrong_clocks(envelopes: DataFrame, path: str, checkpoint: str, max_ahead: int = MAX_AHEAD_SECONDS,
+                       available_now: bool = True) -> StreamingQuery:
+    """Append the readings that ``event_timed`` leaves out to a table."""
+    wrong = readings_stream(envelopes).where(has_wrong_clock(max_ahead)).select(*READING_COLUMNS)
+    return sinks.start_file_sink(wrong, path, checkpoint, available_now=available_now)
+
+
+def timed_readings(envelopes: DataFrame, delay: str = WATERMARK, max_ahead: int | None = None) -> DataFrame:
     """Readings with an event time, behind an event-time watermark, one per
     record.  Copies share their event time, so the dedup state is bounded by
     the same watermark."""
-    r = readings_stream(envelopes).where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    r = event_timed(envelopes, delay, max_ahead)
     return r.dropDuplicates([*RECORD_ID, "event_time"])
 
 
-def windowed_readings(envelopes: DataFrame, size: str, slide: str | None, delay: str = WATERMARK) -> DataFrame:
+def windowed_readings(envelopes: DataFrame, size: str, slide: str | None, delay: str = WATERMARK,
+                      max_ahead: int | None = None) -> DataFrame:
     """Readings tagged with each event-time window they fall in, one row per
     (record, window), behind an event-time watermark.
 
@@ -59,7 +87,7 @@ def windowed_readings(envelopes: DataFrame, size: str, slide: str | None, delay:
     same rule the window aggregate applies.  A reading that is late for its
     first window still counts in a later one that is open.
     """
-    r = readings_stream(envelopes).where(F.col("event_time").isNotNull()).withWatermark("event_time", delay)
+    r = event_timed(envelopes, delay, max_ahead)
     tagged = r.select("*", F.window("event_time", size, slide or size).alias("window"))
     # The window now carries the watermark; a stream may have only one
     # event-time column downstream, so the raw event time is dropped.
@@ -68,7 +96,7 @@ def windowed_readings(envelopes: DataFrame, size: str, slide: str | None, delay:
 
 def window_alert_stream(envelopes: DataFrame, rules: DataFrame, delay: str = WATERMARK,
                         size: str = windows.WINDOW_SIZE, slide: str = windows.WINDOW_SLIDE,
-                        now: datetime | None = None) -> DataFrame:
+                        now: datetime | None = None, max_ahead: int | None = None) -> DataFrame:
     """Windowed rule alerts of a record stream.
 
     Averages per topic over sliding windows behind a ``delay`` watermark,
@@ -77,22 +105,24 @@ def window_alert_stream(envelopes: DataFrame, rules: DataFrame, delay: str = WAT
     mode every batch re-emits the windows it changed.  A late reading is
     dropped per window, so it can count in one of its two windows only.
     """
-    w = windows.window_averages(windowed_readings(envelopes, size, slide, delay), window_col="window")
+    w = windows.window_averages(windowed_readings(envelopes, size, slide, delay, max_ahead), window_col="window")
     return alerts.match_rules(w, rules, now=now)
 
 
 def start_window_alerts(envelopes: DataFrame, rules: DataFrame, path: str, checkpoint: str,
-                        available_now: bool = True, delay: str = WATERMARK) -> StreamingQuery:
+                        available_now: bool = True, delay: str = WATERMARK,
+                        max_ahead: int | None = None) -> StreamingQuery:
     """The windowed alert service in append mode, into a Parquet table."""
-    return sinks.start_file_sink(window_alert_stream(envelopes, rules, delay), path, checkpoint,
+    return sinks.start_file_sink(window_alert_stream(envelopes, rules, delay, max_ahead=max_ahead), path, checkpoint,
                                  mode="append", available_now=available_now)
 
 
 def start_window_alert_updates(envelopes: DataFrame, rules: DataFrame, path: str, checkpoint: str,
-                               available_now: bool = True, delay: str = WATERMARK) -> StreamingQuery:
+                               available_now: bool = True, delay: str = WATERMARK,
+                               max_ahead: int | None = None) -> StreamingQuery:
     """Update-mode window alerts: each batch's partial averages matched and
     appended with the batch id.  Alerts are never retracted."""
-    stream = window_alert_stream(envelopes, rules, delay)
+    stream = window_alert_stream(envelopes, rules, delay, max_ahead=max_ahead)
     return sinks.start_batches(stream, lambda df, bid: sinks.write_batch_partition(df, path, bid),
                                checkpoint, mode="update", available_now=available_now)
 
@@ -285,7 +315,8 @@ def start_threshold_alert_dedup(alert_envelopes: DataFrame, path: str, checkpoin
     return sinks.start_batches(recs, forward, checkpoint, mode="append", available_now=available_now)
 
 
-def silent_sensor_stream(envelopes: DataFrame, silence_seconds: int = 600, delay: str = WATERMARK) -> DataFrame:
+def silent_sensor_stream(envelopes: DataFrame, silence_seconds: int = 600, delay: str = WATERMARK,
+                         max_ahead: int | None = MAX_AHEAD_SECONDS) -> DataFrame:
     """Alerts for sensors that stop reporting for ``silence_seconds``.
 
     Each sensor's readings form session windows with a ``silence_seconds``
@@ -295,7 +326,7 @@ def silent_sensor_stream(envelopes: DataFrame, silence_seconds: int = 600, delay
     becomes the alert.  A later reading opens a new session and re-arms the
     alert.
     """
-    r = timed_readings(envelopes, delay).where(F.col("sensor_id").isNotNull())
+    r = timed_readings(envelopes, delay, max_ahead).where(F.col("sensor_id").isNotNull())
     s = (r.groupBy("sensor_id", F.session_window("event_time", f"{silence_seconds} seconds").alias("s"))
          .agg(F.max("event_time").alias("last_event_time"), F.count(F.lit(1)).alias("n_readings")))
     return s.select("sensor_id", F.col("s.start").alias("reporting_since"), "last_event_time",
