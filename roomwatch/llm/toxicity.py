@@ -61,10 +61,10 @@ def term_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit(terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray, seed: int = 1) -> FactorizationMachine:
     """Fit by gradient descent with Adam's step sizes on all rows at once.
 
-    Labels of one kind only, or none, give a constant score.
+    Labels of one kind only give a constant score; so do none, one below one half.
     """
     size, n = 1 << TERM_BITS, len(labels)
-    share = (labels.sum() + 0.5) / (n + 1)
+    share = (labels.sum() + 0.5) / (n + 2)
     bias = float(np.log(share / (1 - share)))
     if not n or labels.min() == labels.max():
         return FactorizationMachine(bias, np.zeros(size, np.float32), np.zeros((FACTORS, size), np.float32))
