@@ -17,6 +17,10 @@ same shingles in both, so one signature per segment finds every similar pair.
   slack, and ignores the ones that cost most: empty segments, and signatures that
   many unrelated texts share because of a common passage.
 
+A sketch of 512 bits, each the parity of the shingles that fall on it, rules out most
+chance matches.  Two sketches never differ in more bits than the sets do in
+shingles, so no similar pair is lost.
+
 Texts with equal sets are one class throughout.  Large groups of near copies are
 joined first through one comparison for each text, with the text it shares most
 signatures with; afterwards only pairs between different groups are compared.
@@ -43,6 +47,9 @@ BAND_RATIO = 1.6
 # Weight of one chance match against one signature when segments are allocated.
 CHANCE_COST = 20.0
 
+# 64-bit words of the parity sketch that rules pairs out before their sets are compared.
+SKETCH = [f"parity{i}" for i in range(8)]
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -163,13 +170,21 @@ def _sized(words: int):
     return run
 
 
+def parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each set's parity sketch, one row of words for each set."""
+    bits = 64 * len(SKETCH)
+    at = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * bits + (shingles % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(at, minlength=(len(bounds) - 1) * bits).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(-1, bits), axis=1).view(np.int64)
+
+
 def _spelled(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles, bounds = shingle_sets(batch.column(1), words)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.LargeListArray.from_arrays(bounds, shingles.view(np.int64)).cast(pa.list_(pa.int64()))],
-                ["id", "shingles"])
+            sets = pa.LargeListArray.from_arrays(bounds, shingles.view(np.int64)).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets, *map(pa.array, parities(shingles, bounds).T.copy())],
+                                             ["id", "shingles", *SKETCH])
     return run
 
 
@@ -191,7 +206,7 @@ def _star_pairs(keys: DataFrame) -> DataFrame:
             .select(F.col("id").alias("a"), "b"))
 
 
-def _cross_pairs(keys: DataFrame, similarity: float) -> DataFrame:
+def _cross_pairs(keys: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Every pair of texts of different groups that share a signature on which neither spends its slack."""
     own = Window.partitionBy("key")
     open_keys = (keys.withColumn("sharers", F.count("*").over(own)).withColumn("groups", F.min("group").over(own) != F.max("group").over(own))
@@ -199,8 +214,11 @@ def _cross_pairs(keys: DataFrame, similarity: float) -> DataFrame:
     # In one order for all texts, so that the last signature two similar texts share is kept by both.
     costly = Window.partitionBy("id", "band").orderBy(F.desc("sharers"), "key").rowsBetween(Window.unboundedPreceding, 0)
     kept = open_keys.withColumn("spent", F.sum("weight").over(costly)).where("spent > slack").select("key", "id", "group", "home", "size")
+    kept = kept.join(sets.select("id", *SKETCH), "id")
     a, b = kept.alias("a"), kept.alias("b")
     close = F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size") - 1e-9
+    differ = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SKETCH))
+    close &= differ <= (F.col("a.size") + F.col("b.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group"))
                    & (F.col("a.home") | F.col("b.home")) & close)
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
@@ -232,12 +250,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words
     first = sized.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
     wanted, _ = checked_broadcast(first.join(keys.select("id").distinct(), "id").where("doc_id is not null").checkpoint(),
                                   1_000_000)
-    sets = (docs.join(wanted, "doc_id").select("id", "text").mapInArrow(_spelled(words), "id long, shingles array<long>")
+    sets = (docs.join(wanted, "doc_id").select("id", "text").mapInArrow(_spelled(words), "id long, shingles array<long>, " + ", ".join(f"{c} long" for c in SKETCH))
             .dropDuplicates(["id"]).checkpoint())
     stars = _similar(_star_pairs(keys), sets, similarity).checkpoint()
     found = connected_components(stars).select(F.col("node").alias("id"), F.col("component").alias("group"))
     keys = keys.join(found, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    edges = stars.unionByName(_similar(_cross_pairs(keys, similarity), sets, similarity))
+    edges = stars.unionByName(_similar(_cross_pairs(keys, sets, similarity), sets, similarity))
     groups = connected_components(edges).select(F.col("node").alias("id"), "component")
     named = (first.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
