@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomwatch.llm.tokens import WordEncoder, default_tokenizer
+from roomwatch.llm.tokens import default_tokenizer, word_encoder
 from roomwatch.sources.tables import read_table
 
 LENGTH = 1024
@@ -95,7 +95,7 @@ def _packed(tokenizer: str, length: int, open_windows: int, id_type: pa.DataType
             ["doc_id", "start", "length", "doc_tokens", "sequence_id", "ids", "offset"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer), Packer(length, open_windows)
+        encoder, packer = word_encoder(tokenizer), Packer(length, open_windows)
         next_id = TaskContext.get().partitionId() << 33
         for whole in batches:
             for at in range(0, whole.num_rows, 200):

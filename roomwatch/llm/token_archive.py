@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomwatch.llm.binary_files import write_bytes
-from roomwatch.llm.tokens import WordEncoder, default_tokenizer
+from roomwatch.llm.tokens import default_tokenizer, word_encoder
 from roomwatch.session import run_dir
 from roomwatch.sources.tables import read_table
 
@@ -209,7 +209,7 @@ def decode_segments(data: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
 
 def _segments(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, doc_ids, texts, size = WordEncoder(tokenizer), [], [], 0
+        encoder, doc_ids, texts, size = word_encoder(tokenizer), [], [], 0
         for whole in batches:
             for at in range(0, whole.num_rows, 200):
                 batch = whole.slice(at, 200)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -24,7 +25,10 @@ _CUT = re.compile(r"(?<=\S) ")
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer file, remembering words in a bounded cache."""
+    """Encodes texts with a tokenizer file, remembering words in a bounded cache.
+
+    A full cache becomes the older one, from which words still in use move to the new.
+    """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker for each core
@@ -32,12 +36,13 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._cached_words = cached_words
         self._ids: dict[str | None, bytes] = {}
+        self._older: dict[str | None, bytes] = {}
         (self._space,) = self._encode([" "])
         self._after_space = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._after_space[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word with a space before it.
@@ -47,7 +52,7 @@ class WordEncoder:
         """
         if not words or any(" " in w for w in words):
             return self._encode([" " + w for w in words])
-        ids = np.array(self._tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, "<u4")
+        ids = np.frombuffer(self._encode([" " + " ".join(words)])[0], "<u4")
         starts = np.flatnonzero(self._after_space[ids])
         if len(starts) != len(words):
             return self._encode([" " + w for w in words])
@@ -64,8 +69,11 @@ class WordEncoder:
             words.update(p)
         words.discard("")
         if len(self._ids) + len(words) > self._cached_words:
-            self._ids.clear()
-        new = sorted(words.difference(self._ids), key=lambda w: " " in w)
+            self._older, self._ids = self._ids, {}
+        missing = words.difference(self._ids)
+        unseen = missing.difference(self._older)
+        self._ids.update((w, self._older[w]) for w in missing - unseen)
+        new = sorted(unseen, key=lambda w: " " in w)
         for at in range(0, len(new), WORDS_AT_ONCE):
             some = new[at:at + WORDS_AT_ONCE]
             self._ids.update(zip(some, self._encode_words(some), strict=True))
@@ -78,6 +86,12 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's encoder, whose words the next task finds in place."""
+    return WordEncoder(path)
+
+
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
