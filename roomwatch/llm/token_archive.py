@@ -37,6 +37,8 @@ _SLOTS = 4096
 _WORD = np.uint64(32)
 _LEAST = np.uint64(1 << 32)
 _STEP = 24
+# Ids of each block after which the order-0 distribution takes in its new counts.
+_SETTLE = 16
 
 
 class _Model:
@@ -48,6 +50,7 @@ class _Model:
         self.after_one = np.zeros((n, _SLOTS), np.uint32)
         self.trust = np.zeros((n, _SLOTS), np.uint8)
         self.choices = np.ones((n, 8, 3), np.uint64)
+        self.seen = np.ones((n, CLASSES), np.uint64)
         self.classes = np.tile(np.arange(CLASSES + 1, dtype=np.uint64), (n, 1))
         self.one = np.zeros(n, np.uint64)
         self.two = np.zeros(n, np.uint64)
@@ -72,8 +75,8 @@ class _Model:
         self.two[:n] = self.one[:n]
         self.one[:n] = ids
 
-    def learn_class(self, rows: np.ndarray, kind: np.ndarray) -> None:
-        self.classes[rows] += (np.arange(CLASSES + 1) > kind[:, None]) * np.uint64(_STEP)
+    def settle_classes(self) -> None:
+        np.cumsum(self.seen, axis=1, out=self.classes[:, 1:])
 
 
 class _Coder:
@@ -125,6 +128,8 @@ def _code(coder: _Coder, lengths: np.ndarray, ids: np.ndarray | None) -> np.ndar
     out = np.zeros((len(lengths), steps), np.uint32)
     for step in range(steps):
         n = int(np.searchsorted(-lengths, -step, side="left"))
+        if step % _SETTLE == 0:
+            model.settle_classes()
         model.guess(n)
         rows, counts = model.active, model.counts
         first = counts[:, 0]
@@ -141,20 +146,20 @@ def _code(coder: _Coder, lengths: np.ndarray, ids: np.ndarray | None) -> np.ndar
                      counts[rows, choice], total)
         other = np.flatnonzero(choice == 2)
         if len(other):
-            ends = model.classes[other]
+            total = model.classes[other, CLASSES]
             if ids is not None:
                 kind = np.frexp(now[other].astype(np.float64))[1]
             else:
-                kind = (ends[:, 1:] <= coder.target(other, ends[:, -1])[:, None]).sum(axis=1)
-            at = np.arange(len(other))
-            coder.narrow(other, ends[at, kind], ends[at, kind + 1] - ends[at, kind], ends[:, -1])
+                kind = (model.classes[other, 1:] <= coder.target(other, total)[:, None]).sum(axis=1)
+            start = model.classes[other, kind]
+            coder.narrow(other, start, model.classes[other, kind + 1] - start, total)
             size = np.uint64(1) << np.maximum(kind - 1, 0).astype(np.uint64)
             base = np.where(kind > 0, size, np.uint64(0))
             rest = now[other] - base if ids is not None else coder.target(other, size)
             coder.narrow(other, rest.astype(np.uint64), np.ones(len(other), np.uint64), size)
             if ids is None:
                 now[other] = base + rest
-            model.learn_class(other, kind)
+            model.seen[other, kind] += np.uint64(_STEP)
         model.learn(now, choice)
         out[:n, step] = now
     return out
