@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomwatch.operators.broadcast import DEFAULT_BROADCAST_ROWS, checked_broadcast
@@ -106,9 +106,10 @@ def rule_coverage(windows: DataFrame, rules: DataFrame,
 
     Rule rows are numbered so equal rows stay separate rows; matches are
     counted with a partial aggregate and joined back to every rule row, so
-    rules that never fire get zeros.
+    rules that never fire get zeros.  The numbers are checkpointed, so that both
+    sides of the join see the same ones after a retry.
     """
-    numbered = rules.withColumn("_row", F.monotonically_increasing_id())
+    numbered = rules.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     m = band_matches(windows.select("window_start", "t_avg", "h_avg"),
                      numbered.select("_row", *RULE_COLUMNS), max_broadcast_rows)
     counts = m.groupBy("_row").agg(
@@ -126,23 +127,32 @@ def backfill_days(readings: DataFrame, rules: DataFrame, table_path: str, days=N
                   now: datetime | None = None) -> None:
     """Recompute window alerts into a table partitioned by ``alert_date``.
 
-    ``days`` (dates) limits the work to those UTC days of window start;
-    readings are cut to the time span those windows can see before any
-    shuffle.  Each processed day's partition is replaced whole through
+    ``days`` (dates) limits the work to those UTC days of window start, and an
+    empty list does none; readings are cut to the time span those windows can
+    see before any shuffle.  Each processed day's partition is replaced whole through
     dynamic partition overwrite and other days are left alone, so reruns and
-    backfills are idempotent.
+    backfills are idempotent.  A named day without alerts gets a row with only its
+    date, which replaces the day's earlier rows; ``read_daily_alerts`` leaves it out.
     """
     from roomwatch.functions.timeutil import utc_date
     from roomwatch.operators.windows import window_averages
 
+    if days is not None and not days:
+        return
     r = readings
     if days:
-        first, last = min(days), max(days)
-        lo = F.lit(str(first)).cast("date").cast("timestamp")
-        hi = F.date_add(F.lit(str(last)).cast("date"), 1).cast("timestamp") + F.make_interval(secs=F.lit(60))
-        r = r.where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
+        first, last = ((d - date(1970, 1, 1)).days * 86_400 for d in (min(days), max(days)))
+        r = r.where((F.col("event_time") >= F.timestamp_seconds(F.lit(first)))
+                    & (F.col("event_time") < F.timestamp_seconds(F.lit(last + 86_400 + 60))))
     out = match_rules(window_averages(r), rules, now=now).withColumn("alert_date", utc_date(F.col("window_start")))
     if days:
-        out = out.where(F.col("alert_date").isin([F.lit(str(d)).cast("date") for d in days]))
+        named = readings.sparkSession.createDataFrame([(d,) for d in set(days)], "alert_date date")
+        out = out.join(F.broadcast(named), "alert_date", "left_semi").checkpoint()
+        out = out.unionByName(named.join(out, "alert_date", "left_anti"), allowMissingColumns=True)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("alert_date").parquet(table_path))
+
+
+def read_daily_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The alerts of a table written by :func:`backfill_days`."""
+    return spark.read.parquet(table_path).where(F.col("window_start").isNotNull())

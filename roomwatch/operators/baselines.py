@@ -20,7 +20,6 @@ from roomwatch.functions.timeutil import utc_date
 
 BASELINE_SCHEMA = ("sensor_id int, day int, baseline double, spread double, n_kept long, "
                    "n_dropped long, rounds int")
-GROUP_BUCKETS = 64
 
 
 def clip_histograms(group: np.ndarray, values: np.ndarray, counts: np.ndarray, sigmas: float = 3.0):
@@ -63,16 +62,18 @@ def clip_histogram(values, counts, sigmas: float = 3.0):
     return float(m[0]), float(sd[0]), int(kept[0]), int(dropped[0]), int(rounds[0])
 
 
-def robust_daily_baseline(readings: DataFrame, sigmas: float = 3.0, buckets: int = GROUP_BUCKETS) -> DataFrame:
-    """Per (sensor, UTC day): clipped mean and sd, kept and dropped counts."""
+def robust_daily_baseline(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Per (sensor, UTC day): clipped mean and sd, kept and dropped counts.
+
+    A sensor's daily histograms form one group, whose size follows its days, not its readings.
+    """
     r = readings.where(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()
                        & F.col("temperature").isNotNull())
     # Days travel to pandas as day numbers: Python dates stop at year 9999.
     hist = (r.groupBy("sensor_id", F.unix_date(utc_date(F.col("event_time"))).alias("day"), "temperature")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("_gb", F.pmod(F.xxhash64("sensor_id", "day"), F.lit(buckets))))
+            .agg(F.count(F.lit(1)).alias("n")))
 
-    def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    def per_sensor(pdf: pd.DataFrame) -> pd.DataFrame:
         keys = pdf[["sensor_id", "day"]]
         codes, uniques = pd.MultiIndex.from_frame(keys).factorize()
         m, sd, kept, dropped, rounds = clip_histograms(codes.astype(np.int64), pdf["temperature"].to_numpy(),
@@ -81,5 +82,5 @@ def robust_daily_baseline(readings: DataFrame, sigmas: float = 3.0, buckets: int
                              "baseline": m, "spread": sd, "n_kept": kept, "n_dropped": dropped,
                              "rounds": rounds.astype(np.int32)})
 
-    out = hist.groupBy("_gb").applyInPandas(per_bucket, BASELINE_SCHEMA)
+    out = hist.groupBy("sensor_id").applyInPandas(per_sensor, BASELINE_SCHEMA)
     return out.withColumn("day", F.date_from_unix_date("day"))

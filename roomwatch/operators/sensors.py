@@ -18,7 +18,7 @@ from roomwatch.operators import sequences as seq
 SENSOR = ["sensor_id"]
 READING_ORDER = ["event_time", "broker_time", "topic", "partition", "offset"]
 # Width of the event-time slices that split one sensor's sequence.
-BUCKET_SECONDS = 3600
+BUCKET_SECONDS = 300
 
 
 def time_bucket(seconds: int = BUCKET_SECONDS):

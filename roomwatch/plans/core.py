@@ -108,7 +108,7 @@ def window_alert_message(alerts_df: DataFrame) -> DataFrame:
     value = F.to_json(F.struct(
         F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("window"),
         "t_avg", "h_avg", F.col("code").cast("string").alias("code"), "message",
-        F.date_format(F.col("alert_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp")), JSON_UTC)
+        F.date_format(F.to_utc_timestamp("alert_time", F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("timestamp")), JSON_UTC)
     return alerts_df.select("*", F.expr("uuid()").alias("key"), value.alias("value"))
 
 

@@ -318,7 +318,7 @@ def window_alerts_daily_backfill(spark: SparkSession, data_dir: str) -> DataFram
     from roomwatch.session import run_dir
     path = f"{run_dir(spark, 'window-alerts-daily')}/alerts"
     alerts.backfill_days(decoded(spark, data_dir), typed_rules(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return alerts.read_daily_alerts(spark, path)
 
 
 def cusum_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from roomwatch.sources.schemas import RULE_COLUMNS, RULE_TEXT_SCHEMA
 from roomwatch.streaming import jobs, sinks
 from roomwatch.streaming.sources import read_envelope_files, replay_by_arrival
 
-REPLAY_FILES = 10
+# Micro-batches of a replayed feed; each takes as many files as the feed's size calls for.
+REPLAY_BATCHES = 10
 
 
 def _sensor_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -31,10 +32,11 @@ def _rules_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rules(spark, data_dir).checkpoint()
 
 
-def _replayed(spark: SparkSession, data_dir: str, base: str, n_files: int) -> DataFrame:
-    folder = f"{base}/replay"
-    replay_by_arrival(tables.sensor_envelopes(spark, data_dir), folder, n_files)
-    return read_envelope_files(spark, folder, files_per_trigger=1)
+def _replayed(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    folder, feed = f"{base}/replay", tables.sensor_envelopes(spark, data_dir)
+    files_per_batch = -(-feed.rdd.getNumPartitions() // REPLAY_BATCHES)
+    replay_by_arrival(feed, folder, files_per_batch * REPLAY_BATCHES)
+    return read_envelope_files(spark, folder, files_per_trigger=files_per_batch)
 
 
 def window_rule_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def stream_window_alerts_late_batches(spark: SparkSession, data_dir: str) -> Dat
     """Append-mode window alerts with the feed replayed in arrival order over
     several micro-batches, so the watermark drops late readings."""
     base = run_dir(spark, "window-alerts-late")
-    feed = _replayed(spark, data_dir, base, REPLAY_FILES)
+    feed = _replayed(spark, data_dir, base)
     q = jobs.start_window_alerts(feed, _rules_once(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint",
                              max_ahead=jobs.MAX_AHEAD_SECONDS)
     sinks.drain(jobs.start_wrong_clocks(feed, f"{base}/wrong-clocks", f"{base}/wrong-clocks-checkpoint"))
@@ -61,7 +63,7 @@ def stream_window_alerts_late_batches(spark: SparkSession, data_dir: str) -> Dat
 def window_rule_alert_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update-mode window alerts, re-emitted per micro-batch, with batch ids."""
     base = run_dir(spark, "window-alert-updates")
-    feed = _replayed(spark, data_dir, base, REPLAY_FILES)
+    feed = _replayed(spark, data_dir, base)
     q = jobs.start_window_alert_updates(feed, _rules_once(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint",
                                     max_ahead=jobs.MAX_AHEAD_SECONDS)
     sinks.drain(jobs.start_wrong_clocks(feed, f"{base}/wrong-clocks", f"{base}/wrong-clocks-checkpoint"))

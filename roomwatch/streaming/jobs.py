@@ -231,12 +231,12 @@ def start_alert_counts(envelopes: DataFrame, path: str, checkpoint: str, availab
     routed = routed_alert_stream(envelopes, dedup_horizon)
     counts = routed.groupBy("out_topic").agg(F.count(F.lit(1)).alias("n_alerts"),
                                              F.max("incident_timestamp").alias("last_incident"))
-    return sinks.start_batches(counts, lambda df, bid: sinks.merge_groups(df, path, ["out_topic"], n_buckets=8),
+    return sinks.start_batches(counts, lambda df, bid: sinks.merge_groups(df, path, ["out_topic"], bid, n_buckets=8),
                                checkpoint, mode="update", available_now=available_now)
 
 
 def start_latest_state(envelopes: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                       dedup_horizon: str | None = None) -> StreamingQuery:
+                       dedup_horizon: str | None = None, n_buckets: int = 64) -> StreamingQuery:
     """Each sensor's latest usable reading, merged into a keyed table.
 
     The state keeps, per sensor, the best-ranked reading (event time, then
@@ -252,12 +252,13 @@ def start_latest_state(envelopes: DataFrame, path: str, checkpoint: str, availab
     state = (r.where(usable).groupBy("sensor_id")
              .agg(F.max_by(best, rank).alias("b"), F.count(F.lit(1)).alias("n_readings"))
              .select("sensor_id", "b.*", "n_readings"))
-    return sinks.start_batches(state, lambda df, bid: sinks.merge_groups(df, path, ["sensor_id"]),
+    return sinks.start_batches(state, lambda df, bid: sinks.merge_groups(df, path, ["sensor_id"], bid, n_buckets),
                                checkpoint, mode="update", available_now=available_now)
 
 
 def start_window_alert_state(envelopes: DataFrame, rules: DataFrame, path: str, checkpoint: str,
-                             available_now: bool = True, dedup_horizon: str | None = None) -> StreamingQuery:
+                             available_now: bool = True, dedup_horizon: str | None = None,
+                             n_buckets: int = 64) -> StreamingQuery:
     """Current window alerts keyed by (topic, window_start, rule_id, code, measure).
 
     Window averages are kept in state without a watermark, so no reading is
@@ -269,24 +270,25 @@ def start_window_alert_state(envelopes: DataFrame, rules: DataFrame, path: str,
     w = windows.window_averages(r)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.checkpoint()
         m = alerts.band_matches(batch, rules).where(F.col("rule_id").isNotNull() & F.col("code").isNotNull())
         rows = (m.groupBy("topic", "window_start", "rule_id", "code", "measure")
                 .agg(F.first("window_end").alias("window_end"), F.first("t_avg").alias("t_avg"),
                      F.first("h_avg").alias("h_avg"), F.min("message").alias("message")))
-        sinks.merge_groups(rows, path, ["topic", "window_start"],
+        sinks.merge_groups(rows, path, ["topic", "window_start"], batch_id, n_buckets,
                            touched_groups=batch.select("topic", "window_start"))
 
     return sinks.start_batches(w, merge, checkpoint, mode="update", available_now=available_now)
 
 
 def start_final_window_alerts(alert_envelopes: DataFrame, path: str, checkpoint: str,
-                              available_now: bool = True, dedup_horizon: str | None = None) -> StreamingQuery:
+                              available_now: bool = True, dedup_horizon: str | None = None,
+                              n_buckets: int = 64) -> StreamingQuery:
     """Latest published alert per (topic, window, code), merged into a keyed table."""
-    recs = published.window_alert_records(alert_envelopes.withColumnRenamed("timestamp", "timestamp"))
-    recs = dedup_records(recs, dedup_horizon)
+    recs = dedup_records(published.window_alert_copies(alert_envelopes), dedup_horizon)
     finals = published.final_window_alerts(recs)
     keys = ["topic", "window_start", "code"]
-    return sinks.start_batches(finals, lambda df, bid: sinks.merge_groups(df, path, keys),
+    return sinks.start_batches(finals, lambda df, bid: sinks.merge_groups(df, path, keys, bid, n_buckets),
                                checkpoint, mode="update", available_now=available_now)
 
 

@@ -2,8 +2,8 @@
 
 File sinks are exactly once through their commit log.  Keyed tables (latest
 state, current alerts) are plain Parquet tables split into hash buckets;
-each micro-batch rewrites only the buckets it touches, through dynamic
-partition overwrite, so a merge costs the touched buckets, not the table.
+each micro-batch writes a new version of only the buckets it touches, so a
+merge costs the touched buckets, not the table.
 """
 
 from __future__ import annotations
@@ -74,49 +74,68 @@ def write_batch_partition(batch: DataFrame, path: str, batch_id: int,
      .partitionBy("batch_id", *partition_by).parquet(path))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
-def merge_groups(updates: DataFrame, path: str, group_keys: Sequence[str], n_buckets: int = 64,
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    fs, folder = _file_system(spark, path)
+    return fs.exists(folder)
+
+
+def _current_buckets(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """The folder of each bucket's newest complete version, of those older than ``before``."""
+    fs, folder = _file_system(spark, path)
+    if not fs.exists(folder):
+        return []
+    versions = {int(s.getPath().getName().removeprefix("version=")): s.getPath() for s in fs.listStatus(folder)
+                if s.getPath().getName().startswith("version=")}
+    newest = {}
+    for number in sorted(versions):
+        names = [s.getPath().getName() for s in fs.listStatus(versions[number])]
+        if "_SUCCESS" in names and (before is None or number < before):
+            newest.update({n: f"{path}/version={number}/{n}" for n in names if n.startswith(BUCKET_COL)})
+    return sorted(newest.values())
+
+
+def merge_groups(updates: DataFrame, path: str, group_keys: Sequence[str], batch_id: int, n_buckets: int = 64,
                  touched_groups: DataFrame | None = None) -> None:
     """Replace every group of a keyed table that the batch touches.
 
-    All rows of a touched group (``group_keys``) are deleted and the batch's
+    All rows of a touched group (``group_keys``) are dropped and the batch's
     rows for it inserted; ``touched_groups`` may name more groups than
     ``updates`` holds rows for, which deletes those groups.  The table is
-    bucketed by a hash of the group keys; only touched buckets are read and
-    rewritten.  A touched bucket keeps a placeholder row (``_live`` false)
-    so a bucket whose rows are all deleted is still rewritten.  Replaying
-    the same batch gives the same table.
+    bucketed by a hash of the group keys, and a batch writes the buckets it
+    touches as a new version beside the old ones.  Readers take each bucket's
+    newest complete version, so a write that stops half-way loses nothing, and
+    a replayed batch builds on the versions before it.  A touched bucket keeps a
+    placeholder row (``_live`` false), so that it has a version when no row is left.
+
+    ``n_buckets`` belongs to the table and must stay the same over its life.
+    Superseded versions stay until the table's owner removes them.
     """
-    spark = updates.sparkSession
-    keys = list(group_keys)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
-    groups = (touched_groups if touched_groups is not None else updates).select(*keys).distinct()
-    groups = groups.withColumn(BUCKET_COL, bucket)
-    new_rows = updates.withColumn(BUCKET_COL, bucket).withColumn(LIVE_COL, F.lit(True))
-    placeholders = groups.select(BUCKET_COL).distinct()
-    for c in new_rows.columns:
-        if c not in (BUCKET_COL,):
-            placeholders = placeholders.withColumn(
-                c, F.lit(False) if c == LIVE_COL else F.lit(None).cast(new_rows.schema[c].dataType))
-    placeholders = placeholders.select(*new_rows.columns)
-    if _table_exists(spark, path):
-        old = spark.read.parquet(path)
-        old = old.join(placeholders.select(BUCKET_COL), BUCKET_COL, "left_semi").where(F.col(LIVE_COL))
-        kept = old.join(groups, [*keys, BUCKET_COL], "left_anti").select(*new_rows.columns)
-        merged = kept.unionByName(new_rows).unionByName(placeholders)
-    else:
-        merged = new_rows.unionByName(placeholders)
-    # Materialise before overwriting the buckets the merge reads from.
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(path))
+    # Used more than once below, and each use would run the stream's stateful stage again.
+    updates = updates.checkpoint()
+    spark, keys = updates.sparkSession, list(group_keys)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
+    groups = (touched_groups if touched_groups is not None else updates).select(*keys).distinct().withColumn(BUCKET_COL, bucket)
+    merged = updates.withColumn(BUCKET_COL, bucket).withColumn(LIVE_COL, F.lit(True))
+    touched = groups.select(BUCKET_COL).distinct()
+    old = _current_buckets(spark, path, before=batch_id)
+    if old:
+        kept = _read_buckets(spark, path, old).join(touched, BUCKET_COL, "left_semi")
+        same = [kept[k].eqNullSafe(groups[k]) for k in [*keys, BUCKET_COL]]
+        merged = kept.join(groups, same, "left_anti").select(*merged.columns).unionByName(merged)
+    merged = merged.unionByName(touched.withColumn(LIVE_COL, F.lit(False)), allowMissingColumns=True)
+    (merged.hint("rebalance", BUCKET_COL).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(BUCKET_COL).parquet(f"{path}/version={batch_id}"))
+
+
+def _read_buckets(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    return spark.read.option("basePath", path).parquet(*folders).where(LIVE_COL).drop("version")
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     """The live rows of a table written by :func:`merge_groups`."""
-    return spark.read.parquet(path).where(F.col(LIVE_COL)).drop(LIVE_COL, BUCKET_COL)
+    return _read_buckets(spark, path, _current_buckets(spark, path)).drop(LIVE_COL, BUCKET_COL)

@@ -140,3 +140,34 @@ def test_daily_backfill_replaces_only_processed_days(spark, small_dir, scratch):
     assert stamps[days[0]] == later and stamps[days[-1]] != later
     batch = core.window_rule_alerts(spark, small_dir)
     assert again.count() == batch.count()
+
+
+def test_backfill_empties_days_that_lost_their_alerts(spark, small_dir, scratch):
+    from roomwatch.operators.alerts import backfill_days, read_daily_alerts
+    readings, rules, path = core.decoded(spark, small_dir), core.typed_rules(spark, small_dir), f"{scratch}/daily"
+    backfill_days(readings, rules, path, now=NOW)
+    before = {r[0]: r[1] for r in read_daily_alerts(spark, path).groupBy("alert_date").count().collect()}
+    day = sorted(before)[1]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        backfill_days(readings, rules, path, days=[])
+        backfill_days(readings, rules.limit(0), path, days=[day])
+        after = {r[0]: r[1] for r in read_daily_alerts(spark, path).groupBy("alert_date").count().collect()}
+        assert after == {d: n for d, n in before.items() if d != day}
+        backfill_days(readings, rules, path, days=[day])
+        again = {r[0]: r[1] for r in read_daily_alerts(spark, path).groupBy("alert_date").count().collect()}
+        assert again == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_alert_messages_are_stamped_in_utc(spark):
+    row = spark.sql("select timestamp_seconds(0) window_start, timestamp_seconds(60) window_end, 1D t_avg, 2D h_avg, 3 code, "
+                    "'m' message, timestamp_seconds(3600) alert_time")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert '"timestamp":"1970-01-01 01:00:00.000000"' in core.window_alert_message(row).collect()[0].value
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

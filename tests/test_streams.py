@@ -171,3 +171,22 @@ def test_silent_sensor_alerts(spark, data_dir):
     bad = got.where(F.col("silent_since") != F.col("last_event_time") + F.make_interval(mins=F.lit(10)))
     assert bad.count() == 0
     assert got.where(F.col("last_event_time") < F.col("reporting_since")).count() == 0
+
+
+def test_keyed_table_survives_a_write_that_stops_half_way(spark, scratch):
+    path = f"{scratch}/table"
+
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "k int, v int")
+
+    def content():
+        return {r.k: r.v for r in sinks.read_keyed_table(spark, path).collect()}
+
+    sinks.merge_groups(rows((1, 1), (2, 1), (3, 1), (None, 1)), path, ["k"], 0, n_buckets=2)
+    # Files of batch 1 without the mark that ends a complete write.
+    rows((1, 99)).selectExpr("*", "true as _live", "0 as _bucket").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("_bucket").parquet(f"{path}/version=1")
+    assert content() == {1: 1, 2: 1, 3: 1, None: 1}
+    for _ in range(2):  # the replay, and a replay of the replay
+        sinks.merge_groups(rows((2, 2), (None, 2)), path, ["k"], 1, n_buckets=2, touched_groups=rows((2, 0), (3, 0), (None, 0)))
+        assert content() == {1: 1, 2: 2, None: 2}
