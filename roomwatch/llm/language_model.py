@@ -13,8 +13,8 @@ none holds the model in its own memory.
 
 Smoothing.  p(w|h) = (c(hw) - D) / c(h) + back(h) p(w), where p(w) comes from the
 number of different words that w follows, interpolated with a uniform share
-for unseen words.  Only bigrams seen at least twice are stored; the whole count
-of the others goes to ``back``, so each distribution still sums to one.
+for unseen words.  Every bigram is stored, those seen once as well; ``back`` gets
+what the discounts D take from them, so each distribution sums to one.
 """
 
 from __future__ import annotations
@@ -135,7 +135,7 @@ def _bin(keys: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _merged_shard(bins: int):
-    """A shard's repeated bigrams, and what it knows of each word."""
+    """A shard's bigrams, and what it knows of each word."""
     def rows(**columns) -> pa.Table:
         n = len(next(iter(columns.values())))
         types = {"kind": pa.string(), "bin": pa.int32(), "entries": pa.binary()}
@@ -159,18 +159,17 @@ def _merged_shard(bins: int):
         histogram = rows(kind=["histogram"], n=[len(counts)], once=[int((counts == 1).sum())],
                          twice=[int((counts == 2).sum())], more=[int((counts == 3).sum())],
                          before=[int((counts == 4).sum())])
-        kept = counts > 1
-        pair, n, head = pair_hash(context[kept], word[kept]), counts[kept], context[kept]
+        pair = pair_hash(context, word)
         order = np.argsort(_bin(pair, bins), kind="stable")
         ids, starts = np.unique(_bin(pair, bins)[order], return_index=True)
-        blobs = [_packed_entries(pair[p], head[p], n[p]) for p in np.split(order, starts[1:])] if len(ids) else []
+        blobs = [_packed_entries(pair[p], counts[p]) for p in np.split(order, starts[1:])] if len(ids) else []
         return pa.concat_tables([stats, histogram, rows(kind=["pairs"] * len(ids), bin=ids, entries=blobs)])
 
     return merge
 
 
-def _packed_entries(pair: np.ndarray, head: np.ndarray, n: np.ndarray) -> bytes:
-    return np.concatenate([pair, head, n.astype(np.uint64)]).tobytes()
+def _packed_entries(pair: np.ndarray, n: np.ndarray) -> bytes:
+    return np.concatenate([pair, n.astype(np.uint64)]).tobytes()
 
 
 def discounts(n1: float, n2: float, n3: float, n4: float) -> tuple[float, float, float]:
@@ -194,13 +193,13 @@ def _sorted_file(columns: int):
     return pack
 
 
-def _pair_file(d2: float, d3: float):
+def _pair_file(d1: float, d2: float, d3: float):
     """Pack one bin's bigrams with their discounted counts."""
     def pack(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_py(), np.uint64).reshape(3, -1) for x in table.column("entries")]
-        pair, _, n = np.concatenate(parts, axis=1)
+        parts = [np.frombuffer(x.as_py(), np.uint64).reshape(2, -1) for x in table.column("entries")]
+        pair, n = np.concatenate(parts, axis=1)
         order = np.argsort(pair)
-        left = n.astype(np.float64) - np.where(n == 2, d2, d3)
+        left = n.astype(np.float64) - np.select([n == 1, n == 2], [d1, d2], d3)
         blob = b"".join([np.int64(len(pair)).tobytes(), pair[order].tobytes(), left[order].tobytes()])
         return pa.table({"bin": pa.array([table.column("bin")[0].as_py()], pa.int32()), "file": pa.array([blob], pa.binary())})
     return pack
@@ -221,7 +220,7 @@ def train(docs: DataFrame, path: str, text: str = "text") -> LanguageModel:
     merged = spark.read.schema(_SHARD).parquet(f"{path}/counts")
     n1, n2, n3, n4 = merged.where("kind = 'histogram'").agg(
         *(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice", "more", "before"))).first()
-    _, d2, d3 = discounts(n1, n2, n3, n4)
+    d1, d2, d3 = discounts(n1, n2, n3, n4)
     sums = ("n", "followers", "once", "twice", "more", "before")
     words = merged.where("kind = 'word'").groupBy("key").agg(*(F.sum(c).alias(c) for c in sums))
     words.write.parquet(f"{path}/totals")
@@ -233,14 +232,14 @@ def train(docs: DataFrame, path: str, text: str = "text") -> LanguageModel:
     off = (F.when(F.col("before") == 1, e1).when(F.col("before") == 2, e2).when(F.col("before") > 2, e3).otherwise(0.0))
     spare = (words.agg(F.sum(off)).first()[0] or 0.0) / kinds if kinds else 1.0
     unseen = spare / (vocabulary + 1)
-    back = ((F.col("once") + d2 * F.col("twice") + d3 * F.col("more")) / F.col("followers"))
+    back = ((d1 * F.col("once") + d2 * F.col("twice") + d3 * F.col("more")) / F.col("followers"))
     key_bin = F.floor(F.shiftrightunsigned("key", 32) * bins / 2.0 ** 32).cast("int")
     values = words.select(
         "key", key_bin.alias("bin"), F.col("n").cast("double").alias("v0"),
         ((F.col("before") - off) / max(kinds, 1) + unseen).alias("v1"),
         F.when(F.col("followers") > 0, back).otherwise(1.0).alias("v2"), F.col("followers").cast("double").alias("v3"))
     write_bytes(values.groupBy("bin").applyInArrow(_sorted_file(4), "bin int, file binary"), "file", f"{path}/words", ["bin"])
-    write_bytes(merged.where("kind = 'pairs'").groupBy("bin").applyInArrow(_pair_file(d2, d3), "bin int, file binary"),
+    write_bytes(merged.where("kind = 'pairs'").groupBy("bin").applyInArrow(_pair_file(d1, d2, d3), "bin int, file binary"),
                 "file", f"{path}/pairs", ["bin"])
     return LanguageModel(path, tokens, vocabulary, unseen, bins)
 

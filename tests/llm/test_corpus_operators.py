@@ -261,3 +261,11 @@ def test_language_model(spark, scratch):
     assert len(start) == len(known)
     assert all(np.isfinite(r.score) for r in rows)
     assert language_model.train(documents(spark, texts).limit(0), f"{scratch}/none").tokens == 0
+
+
+def test_word_pairs_seen_once_count(spark, scratch):
+    model = language_model.train(documents(spark, ["a b", "c d"]), f"{scratch}/model")
+    seen, unseen = (r.score for r in language_model.score(documents(spark, ["a b", "a d"]), model).orderBy("doc_id").collect())
+    # By hand: all discounts of single pairs are a half; "b" and "d" have a sixth each before their context counts.
+    assert seen == pytest.approx(np.log10(1 / 3 * 7 / 12 * 5 / 8))
+    assert unseen == pytest.approx(np.log10(1 / 3 * 1 / 12 * 5 / 8))
