@@ -15,7 +15,9 @@ same shingles in both, so one signature per segment finds every similar pair.
 * Slack.  There are more segments than the argument needs, so similar sets share
   more signatures than one.  A set may therefore ignore as many matches as its
   slack, and ignores the ones that cost most: empty segments, and signatures that
-  many unrelated texts share because of a common passage.
+  many unrelated texts share because of a common passage.  A shingle alone in a
+  one-deletion segment takes one of the slack: a partner without it has an empty
+  segment there, so this one difference costs two.
 
 A sketch of 512 bits, each the parity of the shingles that fall on it, rules out most
 chance matches.  Two sketches never differ in more bits than the sets do in
@@ -119,16 +121,18 @@ def _signatures(shingles: np.ndarray, bounds: np.ndarray, ids: np.ndarray, size:
     weight = np.where(seg < deletions[own], 2, 1)
     filled = np.bincount(own, weight, len(ids)).astype(np.int64)
     left = slack - (segments + deletions - filled)  # empty segments use up slack
+    counts = np.diff(np.append(starts, len(owner)))
+    alone = np.bincount(own[(counts == 1) & (seg < deletions[own])], minlength=len(ids))
+    left -= np.minimum(alone, np.floor(size * (1 - similarity) + 1e-9).astype(np.int64))  # a partner lacks no more than that
 
     def rows(sums: np.ndarray, own: np.ndarray, seg: np.ndarray) -> tuple[np.ndarray, ...]:
         key = mix(sums + (band[own] * 1_000_003 + seg).astype(np.uint64) * _GOLDEN)
         return key, ids[own], size[own], band[own], np.where(seg < deletions[own], 2, 1), np.clip(left[own], -1, 99)
 
     yield rows(sums, own, seg)
-    counts = np.diff(np.append(starts, len(owner)))
     near = np.repeat(seg < deletions[own], counts)
     yield rows((np.repeat(sums, counts) - parts)[near], owner[near], segment[near])
-    for i in np.flatnonzero(left < 0).tolist():  # too many empty segments to ignore: sign them as well
+    for i in np.flatnonzero(left < 0).tolist():  # no slack for the empty segments: sign them as well
         empty = np.setdiff1d(np.arange(segments[i]), seg[own == i])
         yield rows(np.zeros(len(empty), np.uint64), np.full(len(empty), i), empty)
 

@@ -269,3 +269,14 @@ def test_word_pairs_seen_once_count(spark, scratch):
     # By hand: all discounts of single pairs are a half; "b" and "d" have a sixth each before their context counts.
     assert seen == pytest.approx(np.log10(1 / 3 * 7 / 12 * 5 / 8))
     assert unseen == pytest.approx(np.log10(1 / 3 * 1 / 12 * 5 / 8))
+
+
+def test_isolated_borderline_pairs_are_linked(spark):
+    # Each pair shares exactly four fifths of its shingles, and no text is like those of other pairs.
+    texts = []
+    for pair in range(900):
+        size = (10, 15, 20)[pair % 3]
+        parts = [f"p{pair}w{i}" for i in range(size + 4)]
+        texts += [" ".join(parts), " ".join(parts[:len(parts) - size // 5])]
+    found = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
