@@ -169,8 +169,8 @@ def _sized(words: int):
         for batch in batches:
             shingles, bounds = shingle_sets(batch.column(1), words)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(bounds)), pa.array(set_ids(shingles, bounds).view(np.int64))],
-                ["doc_id", "n_shingles", "id"])
+                [batch.column(0), batch.column(2), pa.array(np.diff(bounds)), pa.array(set_ids(shingles, bounds).view(np.int64))],
+                ["doc_id", "text_id", "n_shingles", "id"])
     return run
 
 
@@ -185,9 +185,10 @@ def parities(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _spelled(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles, bounds = shingle_sets(batch.column(1), words)
+            shingles, bounds = shingle_sets(batch.column(0), words)
+            ids = pa.array(set_ids(shingles, bounds).view(np.int64))
             sets = pa.LargeListArray.from_arrays(bounds, shingles.view(np.int64)).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets, *map(pa.array, parities(shingles, bounds).T.copy())],
+            yield pa.RecordBatch.from_arrays([ids, sets, *map(pa.array, parities(shingles, bounds).T.copy())],
                                              ["id", "shingles", *SKETCH])
     return run
 
@@ -236,9 +237,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words
     alone.  Repeated rows are copies like any others.  A null id is returned, but
     names no group unless all ids of the group are null.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sized = docs.mapInArrow(_sized(words), f"doc_id {id_type}, n_shingles long, id long").checkpoint()
+    sized = docs.mapInArrow(_sized(words), f"doc_id {id_type}, text_id long, n_shingles long, id long").checkpoint()
     signed = docs.select("text").mapInArrow(_signed(words, similarity), "key long, id long, about long")
     own = Window.partitionBy("key")
     keys = (signed.withColumn("low", F.min("id").over(own)).withColumn("high", F.max("id").over(own))
@@ -251,10 +252,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words
     # A similar partner shares more segments than the slack, so texts that share fewer have none.
     keys = (keys.withColumn("shared", F.sum("weight").over(Window.partitionBy("id", "band")))
             .where("shared > slack").drop("shared").checkpoint())
-    first = sized.where("n_shingles > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    wanted, _ = checked_broadcast(first.join(keys.select("id").distinct(), "id").where("doc_id is not null").checkpoint(),
-                                  1_000_000)
-    sets = (docs.join(wanted, "doc_id").select("id", "text").mapInArrow(_spelled(words), "id long, shingles array<long>, " + ", ".join(f"{c} long" for c in SKETCH))
+    # One text for each set, by id and text: ids can be null or name several texts.  Null ids come last.
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_id")
+    first = sized.where("n_shingles > 0").groupBy("id").agg(F.min(row).alias("row"))
+    wanted, _ = checked_broadcast(first.join(keys.select("id").distinct(), "id")
+                                  .select(F.col("row.doc_id").alias("_doc"), F.col("row.text_id").alias("_text")).checkpoint(), 1_000_000)
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_id") == F.col("_text"))
+    sets = (docs.join(wanted, same, "left_semi").select("text").mapInArrow(_spelled(words), "id long, shingles array<long>, " + ", ".join(f"{c} long" for c in SKETCH))
             .dropDuplicates(["id"]).checkpoint())
     stars = _similar(_star_pairs(keys), sets, similarity).checkpoint()
     found = connected_components(stars).select(F.col("node").alias("id"), F.col("component").alias("group"))
@@ -262,7 +266,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words
     edges = stars.unionByName(_similar(_cross_pairs(keys, sets, similarity), sets, similarity))
     groups = connected_components(edges).select(F.col("node").alias("id"), "component")
     named = (first.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    least = named.groupBy("component").agg(F.min("row").getField("doc_id").alias("component_id"))
     named = named.join(least, "component").select("id", "component_id")
     return (sized.join(named, "id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))

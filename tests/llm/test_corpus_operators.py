@@ -280,3 +280,10 @@ def test_isolated_borderline_pairs_are_linked(spark):
         texts += [" ".join(parts), " ".join(parts[:len(parts) - size // 5])]
     found = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
     assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
+def test_near_copies_of_unnamed_and_equally_named_texts(spark):
+    near = [" ".join([*text.split()[:-3], "other", "last", "words"]) for text in PLAIN]
+    rows = [(None, PLAIN[0]), (7, near[0]), (5, PLAIN[1]), (5, PLAIN[2]), (3, near[1]), (4, near[2]), (None, PLAIN[3]), (None, near[3])]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 7), (3, 3), (4, 4), (5, 3), (5, 4), (7, 7)]
