@@ -10,18 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomwatch.llm.decontamination import find_benchmark_passages
-from roomwatch.llm.near_duplicates import near_duplicate_groups
+from roomwatch.llm.near_duplicates import grouped_texts
 from roomwatch.llm.packing import packed_pieces
 from roomwatch.llm.personal_data import mask_personal_data
 from roomwatch.llm.toxicity import drop_toxic
+from roomwatch.operators.broadcast import checked_broadcast
 from roomwatch.session import run_dir
 from roomwatch.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among the dropped ones; a null id is an id."""
-    gone = dropped.select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+def _matched(docs: DataFrame, texts: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of the documents with ``texts(doc_id, text_id)``.
+
+    Ids can be null or name several texts, so the text's hash has to match as well.
+    """
+    texts = texts.select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"))
+    return docs.join(texts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), how)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,15 +34,18 @@ def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    groups = near_duplicate_groups(docs)
-    return _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Keep one row of each group of near copies, with the least id; texts without words all stay."""
+    texts = (grouped_texts(docs).where("n_shingles > 0").groupBy("doc_id", "text_id", "kept").agg(F.count("*").alias("rows"))
+             .where("not kept or rows > 1").checkpoint())
+    repeated, _ = checked_broadcast(texts.where("kept").select("doc_id", "text_id"))
+    once = _matched(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return _matched(docs, texts, "left_anti").unionByName(once)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark item."""
     found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return _without(docs, found.where("n_hit > 0"))
+    return _matched(docs, found.where("n_hit > 0"), "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

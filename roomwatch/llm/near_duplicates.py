@@ -229,13 +229,16 @@ def _cross_pairs(keys: DataFrame, sets: DataFrame, similarity: float) -> DataFra
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row of ``docs(doc_id, text)``.
+def grouped_texts(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
+    """``doc_id, text_id, n_shingles, component_id, kept`` of every row of ``docs(doc_id, text)``.
 
     ``component_id`` is the least id that similar texts lead to, the document's
     own included.  Null texts and texts without words have an empty set and stay
     alone.  Repeated rows are copies like any others.  A null id is returned, but
     names no group unless all ids of the group are null.
+
+    ``text_id`` is the text's ``xxhash64``.  ``kept`` marks one id and text of each
+    group, the least id's, and every text without words.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -266,11 +269,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words
     edges = stars.unionByName(_similar(_cross_pairs(keys, sets, similarity), sets, similarity))
     groups = connected_components(edges).select(F.col("node").alias("id"), "component")
     named = (first.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    least = named.groupBy("component").agg(F.min("row").getField("doc_id").alias("component_id"))
-    named = named.join(least, "component").select("id", "component_id")
+    least = named.groupBy("component").agg(F.min("row").alias("least"))
+    named = named.join(least, "component").select("id", "least")
+    chosen = F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("text_id") == F.col("least.text_id"))
     return (sized.join(named, "id", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "text_id", "n_shingles",
+                    F.when(F.col("n_shingles") > 0, F.col("least.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    ((F.col("n_shingles") == 0) | chosen).alias("kept")))
+
+
+def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row, as ``grouped_texts`` finds them."""
+    return grouped_texts(docs, similarity, words).select("doc_id", "n_shingles", "component_id")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roomwatch.llm import (
     decontamination,
     embeddings,
@@ -287,3 +288,16 @@ def test_near_copies_of_unnamed_and_equally_named_texts(spark):
     rows = [(None, PLAIN[0]), (7, near[0]), (5, PLAIN[1]), (5, PLAIN[2]), (3, near[1]), (4, near[2]), (None, PLAIN[3]), (None, near[3])]
     found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 7), (3, 3), (4, 4), (5, 3), (5, 4), (7, 7)]
+
+
+def test_pipeline_keeps_one_row_of_each_group_and_all_clean_rows(spark, scratch):
+    near = " ".join([*PLAIN[0].split()[:-1], "other"])
+    rows = [(None, PLAIN[0]), (1, near), (None, PLAIN[1]), (2, PLAIN[2]), (2, PLAIN[2]), (1, PLAIN[3]), (None, PLAIN[4]), (None, PLAIN[4]),
+            (3, PLAIN[5]), (3, near), (4, ""), (4, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, scratch)
+    expected = [(1, near), (None, PLAIN[1]), (2, PLAIN[2]), (1, PLAIN[3]), (None, PLAIN[4]), (3, PLAIN[5]), (4, ""), (4, ""), (None, None)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
+    spark.createDataFrame([(1, PLAIN[1])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.keep_uncontaminated(spark, docs, scratch)
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(str(r) for r in rows if r[1] != PLAIN[1])
