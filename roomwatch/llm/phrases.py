@@ -31,7 +31,7 @@ TOP = 2000
 # A phrase gives way to a longer one that covers this percentage of its occurrences.
 COVERED_PERCENT = 50
 # Bytes of text in a shard, about.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 5 << 20
 ROWS_OUT = 1 << 17
 
 SPACES = separators((0x20, 0x20), (0x09, 0x09))
@@ -106,58 +106,80 @@ class Index:
         return parent[real], number[real], rows[real], other[real], found[real]
 
 
-def phrases(sequence: np.ndarray, depth: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """For each length up to ``depth``, the phrases' numbers by position and their counts."""
+def phrases(sequence: np.ndarray, depth: int) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+    """For each length up to ``depth``, the phrases' numbers by position, their counts, and the shorter phrases they extend.
+
+    Phrases of an even length grow at the left, those of an odd length at the right.
+    """
     counts = np.bincount(sequence)
     rows = np.cumsum(counts) - counts
     numbers = np.flatnonzero(counts)
-    numbers = numbers[numbers > 0]
+    parent = numbers = numbers[numbers > 0]
     places, counts, ahead = [numbers], counts[numbers], rows[numbers]
     back = ahead
-    yield places, counts
+    yield places, counts, parent
     if depth < 2:
         return
     left, right = Index(sequence, depth), Index(sequence[::-1], depth)
     for length in range(2, depth + 1):
         if length % 2:
-            parent, number, ahead, back, counts = left.extend(ahead, back, counts)
-            places = [number, *(p[parent] for p in places)]
-        else:
             parent, number, back, ahead, counts = right.extend(back, ahead, counts)
             places = [*(p[parent] for p in places), number]
-        yield places, counts
+        else:
+            parent, number, ahead, back, counts = left.extend(ahead, back, counts)
+            places = [number, *(p[parent] for p in places)]
+        yield places, counts, parent
+
+
+def _entries(words: pa.Array | bytes, counts: np.ndarray) -> pa.Array:
+    return pc.binary_join_element_wise(words, pa.array(counts).cast(pa.string()).cast(pa.binary()), b"\t")
+
+
+def _shard(lang: str, texts: pa.Array, max_words: int) -> Iterator[pa.RecordBatch]:
+    sequence, words = numbered_words(texts)
+    words, prefix = words.cast(pa.binary()), lang.encode() + b"\t"
+    yield pa.RecordBatch.from_pydict({"phrase": [prefix.decode()], "entries": [f"\t{np.count_nonzero(sequence)}"]})
+    levels = phrases(sequence, max_words) if len(words) else iter(())
+    for places, counts, _ in levels:
+        named = pc.binary_join_element_wise(*(words.take(pa.array(p - 1)) for p in places), b" ")
+        entries = _entries(b"", counts)
+        if len(places) % 2 == 0 and len(places) < max_words:
+            longer, more, parent = next(levels)
+            bounds = np.searchsorted(parent, np.arange(len(counts) + 1))
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), _entries(words.take(pa.array(longer[-1] - 1)), more))
+            joined = pc.if_else(pa.array(np.diff(bounds) > 0), pc.binary_join(lists, b" "), pa.scalar(None, pa.binary()))
+            entries = pc.binary_join_element_wise(entries, joined, b" ", null_handling="skip")
+        named = pc.binary_join_element_wise(prefix, named, b"")
+        yield from pa.Table.from_arrays([named.view(pa.string()), entries.view(pa.string())], ["phrase", "entries"]).to_batches(ROWS_OUT)
 
 
 def _counted(max_words: int, shard_bytes: int):
-    """Phrase counts of every shard; the row without a phrase counts all words."""
-    def shard(lang: str, texts: list[pa.Array]) -> Iterator[pa.RecordBatch]:
-        sequence, words = numbered_words(pa.concat_arrays(texts))
-        words = words.cast(pa.binary())
-        total = np.array([np.count_nonzero(sequence)])
-        for places, counts in [([], total), *([] if not total[0] else phrases(sequence, max_words))]:
-            for at in range(0, len(counts), ROWS_OUT):
-                part = slice(at, at + ROWS_OUT)
-                n = pa.array(counts[part].astype(np.int64))
-                named = [words.take(pa.array(p[part] - 1)) for p in places]
-                phrase = pc.binary_join_element_wise(*named, b" ").view(pa.string()) if named else pa.nulls(len(n), pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(n)), phrase, pa.array(np.full(len(n), len(places), np.int32)), n],
-                    ["lang", "phrase", "size", "n"])
+    """Phrase counts of every shard, in few small rows.
 
+    A phrase is named by its language, a tab and its words.  Its entries are words that may follow it, each with a
+    tab and the count of the phrase so extended; the first entry adds no word.  The phrase without words counts all.
+    """
     def run(batches):
         waiting, sizes = defaultdict(list), defaultdict(int)
         for batch in batches:
             langs = batch.column(0)
             for lang in pc.unique(langs).to_pylist():
                 texts = batch.column(1).filter(pc.equal(langs, lang)).cast(pa.large_string())
-                waiting[lang].append(texts)
-                sizes[lang] += texts.nbytes
-            while sum(sizes.values()) >= shard_bytes:
-                fullest = max(sizes, key=sizes.get)
-                sizes.pop(fullest)
-                yield from shard(fullest, waiting.pop(fullest))
+                ends = np.cumsum(pc.binary_length(texts).to_numpy())
+                at = 0
+                while at < len(texts):
+                    # As many texts as fill the shard, one at least.
+                    room = shard_bytes - sizes[lang] + (ends[at - 1] if at else 0)
+                    to = max(at + 1, int(np.searchsorted(ends, room, side="right")))
+                    waiting[lang].append(texts.slice(at, to - at))
+                    sizes[lang] += int(ends[to - 1] - (ends[at - 1] if at else 0))
+                    at = to
+                    while at < len(texts) and sizes[lang] or sum(sizes.values()) >= shard_bytes:
+                        fullest = max(sizes, key=sizes.get)
+                        sizes.pop(fullest)
+                        yield from _shard(fullest, pa.concat_arrays(waiting.pop(fullest)), max_words)
         for lang, texts in waiting.items():
-            yield from shard(lang, texts)
+            yield from _shard(lang, pa.concat_arrays(texts), max_words)
     return run
 
 
@@ -165,13 +187,18 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
                   shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``lang, phrase, size, n``: all phrases of 1 to ``max_words`` words that occur ``min_count`` times in a language.
 
-    A row of size 0 and without a phrase holds the language's number of words.
+    A row of size 0 with an empty phrase holds the language's number of words.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = texts.mapInArrow(_counted(max_words, shard_bytes), "lang string, phrase string, size int, n long")
+    counted = texts.mapInArrow(_counted(max_words, shard_bytes), "phrase string, entries string")
     # Shards have added up their own counts, so another round before the shuffle would save little.
-    return (counted.repartition("lang", "phrase").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-            .where((F.col("size") == 0) | (F.col("n") >= min_count)))
+    entry = counted.repartition("phrase").select("phrase", F.explode(F.split("entries", " ")).alias("entry"))
+    totals = (entry.groupBy("phrase", F.substring_index("entry", "\t", 1).alias("next"))
+              .agg(F.sum(F.substring_index("entry", "\t", -1).cast("long")).alias("n")))
+    words = F.array_remove(F.concat(F.split(F.substring_index("phrase", "\t", -1), " "), F.array("next")), "")
+    return (totals.where((F.col("n") >= min_count) | F.endswith("phrase", F.lit("\t")))
+            .select(F.regexp_extract("phrase", "(?s)^(.*)\t", 1).alias("lang"), F.array_join(words, " ").alias("phrase"),
+                    F.size(words).alias("size"), "n"))
 
 
 def find_collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, top: int = TOP,

@@ -81,7 +81,7 @@ def test_index_counts_every_phrase():
     sequence, words = numbered_words(pa.array(texts))
     names = [w.decode() for w in words.to_pylist()]
     found = {}
-    for places, counts in phrases(sequence, 4):
+    for places, counts, _ in phrases(sequence, 4):
         for *numbers, n in zip(*places, counts, strict=True):
             found[tuple(names[i - 1] for i in numbers)] = n
     assert found == counted([(None, t) for t in texts], 4)[0]["und"]
