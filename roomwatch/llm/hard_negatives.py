@@ -4,8 +4,8 @@ Every anchor meets every row, in blocks of bounded size.  Most rows are ruled ou
 their score.  A vector is cut into segments, of which only the mean and the deviation are
 kept.  Over a segment of n components, the product of two vectors lies within
 n * mean * mean plus or minus the product of the deviations, so the summaries bound the
-score from both sides.  Rows that a few long segments can't rule out are bounded again by
-many short ones, and only what is left is scored.
+score from both sides.  Where they can't rule a pair out, more and more segments are
+replaced by their components, which tightens the bounds.  Only what is left is scored.
 """
 
 from __future__ import annotations
@@ -26,59 +26,72 @@ HIGHEST_PERCENT = 95
 STEPS = 256
 # Scores of vectors up to this length, in steps, are exact.
 LONGEST = 1 << 26
-# Segments of a vector, from the coarse summary to the fine one.
-SEGMENTS = (4, 16)
-ANCHOR_BLOCK = 2048
+# Beyond any score.
+ANY = 1 << 60
+SEGMENT = 8
+# Share of the segments that are replaced by their components, from the first bounds to the last.
+REFINED = (0, 0.5, 0.75)
+ANCHOR_BLOCK = 1024
 ROW_BLOCK = 8192
-# Rows scored at a time, the most promising first.
-CHUNK = 512
+# Rows of a block compared at a time; each time leaves a higher bar for the next.
+CHUNK = 1024
 
 
-def summaries(vectors: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each segment's mean and deviation, scaled so that their products add up to bounds of a score."""
-    edges = np.unique(np.linspace(0, vectors.shape[1], segments + 1).astype(int))
-    sizes = np.diff(edges)
-    means = np.add.reduceat(vectors, edges[:-1], axis=1) / sizes
-    spread = np.add.reduceat((vectors - np.repeat(means, sizes, axis=1)) ** 2, edges[:-1], axis=1)
-    return means * np.sqrt(sizes), np.sqrt(spread)
+def summaries(vectors: np.ndarray, refined: float) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose products with those of other vectors give the middle and half width of the bounds.
+
+    The first share of the segments is kept as components, the others as mean and deviation.
+    """
+    split = int(refined * vectors.shape[1] / SEGMENT) * SEGMENT
+    edges = np.arange(split, vectors.shape[1], SEGMENT)
+    sizes = np.diff(np.append(edges, vectors.shape[1]))
+    means = np.add.reduceat(vectors, edges, axis=1) / sizes
+    apart = (vectors[:, split:] - np.repeat(means, sizes, axis=1)) ** 2
+    return np.hstack([vectors[:, :split], means * np.sqrt(sizes)]), np.sqrt(np.add.reduceat(apart, edges - split, axis=1))
 
 
 def bounds(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Lower and upper bounds of the scores of each a with each b, given their summaries."""
     middle, apart = a[0] @ b[0].T, a[1] @ b[1].T
-    # The summaries are rounded, scores are whole numbers.
-    slack = 0.25 + 1e-9 * (np.abs(middle) + apart)
-    return middle - apart - slack, middle + apart + slack
+    # Scores are whole numbers, so this much covers the rounding of the summaries.
+    apart += 0.25
+    return middle - apart, middle + apart
 
 
-def best_in_ranges(anchor: np.ndarray, vectors: np.ndarray, ids: np.ndarray, rows: np.ndarray, lower: np.ndarray,
-                   upper: np.ndarray, coarse: tuple, fine: tuple, ranges: np.ndarray, k: int) -> tuple[list, int]:
-    """For each ``[low, high]`` of ``ranges``, the k best ``(score, row)`` of an anchor, ties by id.
+def best_in_ranges(anchors: np.ndarray, rows: np.ndarray, ids: np.ndarray, allowed: np.ndarray, low: np.ndarray, high: np.ndarray,
+                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """The k best allowed rows within each range of each anchor, ties by id.
 
-    ``rows`` names the candidates and ``lower`` and ``upper`` bound their scores.  Also returns
-    the number of scores computed.
+    ``low`` and ``high`` hold the ranges by anchor, ``allowed`` the pairs by anchor and row.  Returns the ranges'
+    places in ``low.ravel()``, the rows and their scores, and the number of pairs scored.
     """
-    best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(ranges)
-    need, scored = ranges[:, 0].astype(np.float64), 0
-    rows = rows[(upper[rows] >= need.min()) & (lower[rows] <= ranges[:, 1].max())]
-    rows = rows[np.argsort(-upper[rows], kind="stable")]
+    need, top = low.astype(np.float64), high.max(axis=1, keepdims=True)
+    place, row, score = (np.zeros(0, np.int64) for _ in range(3))
+    ours, theirs = ([summaries(side, share) for share in REFINED] for side in (anchors, rows))
+    scored = 0
     for at in range(0, len(rows), CHUNK):
-        part = rows[at:at + CHUNK]
-        if upper[part[0]] < need.min():
-            break
-        low, high = bounds(coarse, (fine[0][part], fine[1][part]))
-        part = part[((high[0][:, None] >= need) & (low[0][:, None] <= ranges[:, 1])).any(axis=1)]
-        scores = (vectors[part] @ anchor).astype(np.int64)
-        scored += len(part)
-        for i, (least, most) in enumerate(ranges):
-            fits = (scores >= max(least, need[i])) & (scores <= most)
-            if fits.any():
-                s, r = np.concatenate([best[i][0], scores[fits]]), np.concatenate([best[i][1], part[fits]])
-                order = np.lexsort((ids[r], -s))[:k]
-                best[i] = s[order], r[order]
-                if len(order) == k:
-                    need[i] = s[order[-1]]
-    return best, scored
+        part = slice(at, at + CHUNK)
+        left = allowed[:, part]
+        for a, b in zip(ours, theirs, strict=True):
+            lower, upper = bounds(a, (b[0][part], b[1][part]))
+            left = left & (upper >= need.min(axis=1, keepdims=True)) & (lower <= top)
+        i, j = np.nonzero(left)
+        scored += len(i)
+        if 8 * len(i) > left.size:
+            exact = (anchors @ rows[part].T)[i, j]
+        else:
+            exact = np.einsum("ij,ij->i", anchors[i], rows[part][j])
+        fits, r = np.nonzero((exact[:, None] >= need[i]) & (exact[:, None] <= high[i]))
+        place = np.concatenate([place, i[fits] * low.shape[1] + r])
+        row, score = np.concatenate([row, j[fits] + at]), np.concatenate([score, exact[fits].astype(np.int64)])
+        order = np.lexsort((ids[row], -score, place))
+        place = place[order]
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        number = np.arange(len(place)) - np.repeat(first, np.diff(np.append(first, len(place))))
+        place, row, score = place[number < k], row[order][number < k], score[order][number < k]
+        full = number[number < k] == k - 1
+        need.ravel()[place[full]] = score[full]
+    return place, row, score, scored
 
 
 def _table(table: pa.Table) -> tuple[np.ndarray, ...]:
@@ -90,25 +103,19 @@ def _table(table: pa.Table) -> tuple[np.ndarray, ...]:
 def _search(k: int, same_label: bool):
     """The k best rows for each range of every anchor of a block, among a block of rows."""
     def run(anchors: pa.Table, rows: pa.Table) -> pa.Table:
-        found = {name: [] for name in ("anchor_id", "range", "id", "score")}
-        if len(anchors) and len(rows):
-            a_ids, a_labels, a = _table(anchors)
-            ids, labels, vectors = _table(rows)
-            ranges = anchors.column("ranges").to_pylist()
-            coarse, fine = summaries(vectors, SEGMENTS[0]), summaries(vectors, SEGMENTS[1])
-            a_coarse, a_fine = summaries(a, SEGMENTS[0]), summaries(a, SEGMENTS[1])
-            for i in range(len(a)):
-                lower, upper = bounds((a_coarse[0][i:i + 1], a_coarse[1][i:i + 1]), coarse)
-                fits = np.flatnonzero((labels == a_labels[i]) & (ids != a_ids[i]) if same_label else labels != a_labels[i])
-                wanted = np.array([[r["low"], r["high"]] for r in ranges[i]], np.int64)
-                best, _ = best_in_ranges(a[i], vectors, ids, fits, lower[0], upper[0], (a_fine[0][i:i + 1], a_fine[1][i:i + 1]),
-                                         fine, wanted, k)
-                for r, (scores, at) in zip(ranges[i], best, strict=True):
-                    found["anchor_id"].append(np.full(len(at), a_ids[i]))
-                    found["range"].append(np.full(len(at), r["name"]))
-                    found["id"].append(ids[at])
-                    found["score"].append(scores)
-        return pa.table({name: np.concatenate([np.zeros(0, np.int64), *parts]) for name, parts in found.items()})
+        if not len(anchors) or not len(rows):
+            return pa.table({name: pa.array([], pa.int64()) for name in ("anchor_id", "range", "id", "score")})
+        a_ids, a_labels, a = _table(anchors)
+        ids, labels, vectors = _table(rows)
+        same = a_labels[:, None] == labels
+        ranges = anchors.column("ranges").to_pylist()
+        # An anchor with fewer ranges than others gets some that nothing fits.
+        width = max(map(len, ranges))
+        name, low, high = (np.array([[r[field] for r in own] + [empty] * (width - len(own)) for own in ranges], np.int64)
+                           for field, empty in (("name", 0), ("low", ANY), ("high", -ANY)))
+        allowed = same & (a_ids[:, None] != ids) if same_label else ~same
+        place, row, score, _ = best_in_ranges(a, vectors, ids, allowed, low, high, k)
+        return pa.table({"anchor_id": a_ids[place // width], "range": name.ravel()[place], "id": ids[row], "score": score})
     return run
 
 
@@ -164,9 +171,7 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = POS
              .groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min(F.struct("label", "vector", "anchor")).alias("row"))
              .select("id", "row.*").checkpoint())
     anchors, others = known.where("anchor").drop("anchor"), known.drop("anchor")
-    # Any score: within the largest product of vectors that take part.
-    wide = F.lit((1 << 62) - 1)
-    near = (_best(anchors.withColumn("ranges", F.array(_range(F.lit(0), -wide, wide))), others, positives, same_label=True)
+    near = (_best(anchors.withColumn("ranges", F.array(_range(F.lit(0), F.lit(-ANY), F.lit(ANY)))), others, positives, same_label=True)
             .select(F.col("anchor_id").alias("id"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score")).checkpoint())
     # Whole numbers from LOWEST_PERCENT to HIGHEST_PERCENT of the positive's score.
     low = F.expr(f"-floor(-{LOWEST_PERCENT} * cast(positive_score as decimal(20,0)) / 100)")

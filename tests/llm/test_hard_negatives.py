@@ -47,17 +47,12 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch):
 def test_summaries_bound_every_score_and_save_scoring():
     random = np.random.default_rng(4)
     centres = random.normal(size=(50, 64))
-    vectors = np.floor(256 * (centres[random.integers(0, 50, 4000)] + random.normal(size=(4000, 64)) / 5))
+    vectors = np.floor(256 * (centres[random.integers(0, 50, 6000)] + random.normal(size=(6000, 64)) / 5))
     scores = vectors[:20] @ vectors.T
-    kept = {}
-    for segments in (1, 4, 16, 64):
-        low, high = bounds(summaries(vectors[:20], segments), summaries(vectors, segments))
+    for refined in hard_negatives.REFINED:
+        low, high = bounds(summaries(vectors[:20], refined), summaries(vectors, refined))
         assert (low <= scores).all() and (scores <= high).all()
-        kept[segments] = low, high
-    coarse, fine = summaries(vectors, 4), summaries(vectors, 16)
-    (best, rows), = [b for b in best_in_ranges(vectors[0], vectors, np.arange(4000), np.arange(4000), kept[4][0][0], kept[4][1][0],
-                                               tuple(x[:1] for x in fine), fine, np.array([[-10**15, 10**15]]), 5)[0]]
-    assert best.tolist() == sorted(scores[0].astype(int))[::-1][:5]
-    scored = best_in_ranges(vectors[0], vectors, np.arange(4000), np.arange(4000), kept[4][0][0], kept[4][1][0],
-                            tuple(x[:1] for x in fine), fine, np.array([[-10**15, 10**15]]), 5)[1]
-    assert scored < 2000 and len(coarse[0]) == 4000
+    anything = np.full((20, 1), hard_negatives.ANY)
+    place, row, score, scored = best_in_ranges(vectors[:20], vectors, np.arange(6000), np.ones((20, 6000), bool), -anything, anything, 5)
+    assert score.tolist() == np.sort(scores)[:, :-6:-1].astype(int).ravel().tolist()
+    assert (scores[place, row] == score).all() and scored < scores.size / 4
