@@ -37,10 +37,17 @@ def _only_value(data: Column, schema: T.DataType) -> Column:
 
     The text is parsed as the only element of an array, so a second value or
     other text after the first makes the whole invalid instead of being ignored.
+    A text that closes the array itself would hide what follows; it is found
+    by a second element, which the parser then doesn't reach.
     """
     text = data.cast("string")
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
-    return F.when(F.is_valid_utf8(text) & (F.size(wrapped) == 1), F.get(wrapped, F.lit(0)))
+
+    def elements(end: str) -> Column:
+        return F.from_json(F.concat(F.lit("["), text, F.lit(end)), T.ArrayType(schema), STRICT_JSON)
+
+    wrapped = elements("]")
+    alone = (F.size(wrapped) == 1) & (~F.contains(text, F.lit("]")) | (F.size(elements(",{}]")) == 2))
+    return F.when(F.is_valid_utf8(text) & alone, F.get(wrapped, F.lit(0)))
 
 
 def json_value_text(data: Column) -> Column:

@@ -7,8 +7,11 @@ and returns the final content of its result table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roomwatch.operators.rules import typed_rules as type_rules
 from roomwatch.plans.core import ALERT_MESSAGE_SCHEMA, JSON_UTC, typed_rules
@@ -18,8 +21,8 @@ from roomwatch.sources.schemas import RULE_COLUMNS, RULE_TEXT_SCHEMA
 from roomwatch.streaming import jobs, sinks
 from roomwatch.streaming.sources import read_envelope_files, replay_by_arrival
 
-# Micro-batches of a replayed feed; each takes as many files as the feed's size calls for.
-REPLAY_BATCHES = 10
+# Steps in which a feed is replayed.
+REPLAY_PARTS = 10
 
 
 def _sensor_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -32,11 +35,17 @@ def _rules_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_rules(spark, data_dir).checkpoint()
 
 
-def _replayed(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
-    folder, feed = f"{base}/replay", tables.sensor_envelopes(spark, data_dir)
-    files_per_batch = -(-feed.rdd.getNumPartitions() // REPLAY_BATCHES)
-    replay_by_arrival(feed, folder, files_per_batch * REPLAY_BATCHES)
-    return read_envelope_files(spark, folder, files_per_trigger=files_per_batch)
+def _replay_alerts(spark: SparkSession, data_dir: str, base: str, start: Callable[..., StreamingQuery]) -> DataFrame:
+    """Run a window alert job over the feed as it arrived; wrong clocks go to a side table."""
+    rules = _rules_once(spark, data_dir)
+
+    def run(feed: DataFrame) -> None:
+        for query in (start(feed, rules, f"{base}/alerts", f"{base}/checkpoint", max_ahead=jobs.MAX_AHEAD_SECONDS),
+                      jobs.start_wrong_clocks(feed, f"{base}/wrong-clocks", f"{base}/wrong-clocks-checkpoint")):
+            sinks.drain(query)
+
+    replay_by_arrival(tables.sensor_envelopes(spark, data_dir), f"{base}/replay", REPLAY_PARTS, run)
+    return spark.read.parquet(f"{base}/alerts")
 
 
 def window_rule_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,24 +60,12 @@ def window_rule_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_alerts_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append-mode window alerts with the feed replayed in arrival order over
     several micro-batches, so the watermark drops late readings."""
-    base = run_dir(spark, "window-alerts-late")
-    feed = _replayed(spark, data_dir, base)
-    q = jobs.start_window_alerts(feed, _rules_once(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint",
-                             max_ahead=jobs.MAX_AHEAD_SECONDS)
-    sinks.drain(jobs.start_wrong_clocks(feed, f"{base}/wrong-clocks", f"{base}/wrong-clocks-checkpoint"))
-    sinks.drain(q)
-    return spark.read.parquet(f"{base}/alerts")
+    return _replay_alerts(spark, data_dir, run_dir(spark, "window-alerts-late"), jobs.start_window_alerts)
 
 
 def window_rule_alert_updates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update-mode window alerts, re-emitted per micro-batch, with batch ids."""
-    base = run_dir(spark, "window-alert-updates")
-    feed = _replayed(spark, data_dir, base)
-    q = jobs.start_window_alert_updates(feed, _rules_once(spark, data_dir), f"{base}/alerts", f"{base}/checkpoint",
-                                    max_ahead=jobs.MAX_AHEAD_SECONDS)
-    sinks.drain(jobs.start_wrong_clocks(feed, f"{base}/wrong-clocks", f"{base}/wrong-clocks-checkpoint"))
-    sinks.drain(q)
-    return spark.read.parquet(f"{base}/alerts")
+    return _replay_alerts(spark, data_dir, run_dir(spark, "window-alert-updates"), jobs.start_window_alert_updates)
 
 
 def window_alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +80,22 @@ def window_alert_publish(spark: SparkSession, data_dir: str) -> DataFrame:
                        parsed["code"].try_cast("int").alias("code"))
 
 
+def alert_service_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that the alerting service sends for the feed: window alerts and per-reading alerts."""
+    base = run_dir(spark, "alert-service")
+    for query in jobs.start_alert_service(_sensor_stream(spark, data_dir), _rules_once(spark, data_dir), base, f"{base}/checkpoint"):
+        sinks.drain(query)
+    return sent_alerts(spark, base)
+
+
+def sent_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that an alerting service has written to its folder."""
+    message = ["out_topic", "key", "value"]
+    by_window = spark.read.parquet(f"{folder}/window_alerts").select(*message, "window_start", "code")
+    by_reading = spark.read.parquet(f"{folder}/reading_alerts").select(*message, "incident_timestamp", "temperature", "humidity")
+    return by_window.unionByName(by_reading, allowMissingColumns=True)
+
+
 def threshold_alert_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-reading alerter on a stream: alerts with keyed JSON values in per-topic folders."""
     base = run_dir(spark, "threshold-routing")
@@ -146,14 +159,14 @@ def stream_alert_counts_running(spark: SparkSession, data_dir: str) -> DataFrame
     """Running per-reading alert totals per alert topic, kept in a keyed table."""
     base = run_dir(spark, "alert-counts")
     sinks.drain(jobs.start_alert_counts(_sensor_stream(spark, data_dir), f"{base}/counts", f"{base}/checkpoint"))
-    return sinks.read_keyed_table(spark, f"{base}/counts")
+    return sinks.read_keyed_table(spark, f"{base}/counts", jobs.ALERT_COUNT_KEYS)
 
 
 def sensor_latest_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's latest usable reading, merged batch by batch into a keyed table."""
     base = run_dir(spark, "latest-state")
     sinks.drain(jobs.start_latest_state(_sensor_stream(spark, data_dir), f"{base}/state", f"{base}/checkpoint"))
-    return sinks.read_keyed_table(spark, f"{base}/state").select(
+    return sinks.read_keyed_table(spark, f"{base}/state", jobs.LATEST_STATE_KEYS).select(
         "sensor_id", "event_time", "temperature", "humidity", "topic", "partition", "offset", "n_readings")
 
 
@@ -162,7 +175,7 @@ def window_alert_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "window-alert-state")
     sinks.drain(jobs.start_window_alert_state(_sensor_stream(spark, data_dir), _rules_once(spark, data_dir),
                                               f"{base}/state", f"{base}/checkpoint"))
-    return sinks.read_keyed_table(spark, f"{base}/state").select(
+    return sinks.read_keyed_table(spark, f"{base}/state", jobs.WINDOW_ALERT_KEYS).select(
         "topic", "window_start", "rule_id", "code", "measure", "window_end", "t_avg", "h_avg", "message")
 
 
@@ -171,7 +184,7 @@ def stream_final_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "final-window-alerts")
     env = read_envelope_files(spark, tables.table_path(data_dir, tables.ALERT_ENVELOPES))
     sinks.drain(jobs.start_final_window_alerts(env, f"{base}/finals", f"{base}/checkpoint"))
-    return sinks.read_keyed_table(spark, f"{base}/finals").select(
+    return sinks.read_keyed_table(spark, f"{base}/finals", jobs.FINAL_ALERT_KEYS).select(
         "topic", "window_start", "code", "window_end", "t_avg", "h_avg", "message", "n_emissions",
         "first_broker_time")
 

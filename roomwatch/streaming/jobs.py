@@ -2,8 +2,8 @@
 
 Every job takes a stream of broker records (from Kafka or from landed
 files), decodes it with the batch operators, and starts a query with its
-own checkpoint.  Queries run until stopped, or with ``available_now`` drain
-what is available and stop; a restart resumes from the checkpoint.
+own checkpoint.  Queries drain what is available and stop, or run until stopped
+with a micro-batch ``every`` so often; a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -18,11 +18,18 @@ from roomwatch.functions.timeutil import utc_date
 from roomwatch.operators import alerts, published, quality, thresholds, windows
 from roomwatch.operators.readings import READING_COLUMNS, RECORD_ID, decode_readings
 from roomwatch.streaming import sinks
+from roomwatch.streaming.sources import is_dir
 
 WATERMARK = "10 seconds"
 # A reading timed later than this after its arrival comes from a wrong clock.
 MAX_AHEAD_SECONDS = 3600
 
+# The groups that a batch replaces as a whole in each keyed table.
+ALERT_COUNT_KEYS = ["out_topic"]
+LATEST_STATE_KEYS = ["sensor_id"]
+WINDOW_ALERT_KEYS = ["topic", "window_start"]
+FINAL_ALERT_KEYS = ["topic", "window_start", "code"]
+
 
 def dedup_records(stream: DataFrame, horizon: str | None = None, time_col: str = "broker_time") -> DataFrame:
     """Drop redelivered copies on a stream.
@@ -63,10 +70,10 @@ def event_timed(envelopes: DataFrame, delay: str, max_ahead: int | None) -> Data
 
 
 def start_wrong_clocks(envelopes: DataFrame, path: str, checkpoint: str, max_ahead: int = MAX_AHEAD_SECONDS,
-                       available_now: bool = True) -> StreamingQuery:
+                       every: str | None = None) -> StreamingQuery:
     """Append the readings that ``event_timed`` leaves out to a table."""
     wrong = readings_stream(envelopes).where(has_wrong_clock(max_ahead)).select(*READING_COLUMNS)
-    return sinks.start_file_sink(wrong, path, checkpoint, available_now=available_now)
+    return sinks.start_file_sink(wrong, path, checkpoint, every=every)
 
 
 def timed_readings(envelopes: DataFrame, delay: str = WATERMARK, max_ahead: int | None = None) -> DataFrame:
@@ -110,21 +117,21 @@ def window_alert_stream(envelopes: DataFrame, rules: DataFrame, delay: str = WAT
 
 
 def start_window_alerts(envelopes: DataFrame, rules: DataFrame, path: str, checkpoint: str,
-                        available_now: bool = True, delay: str = WATERMARK,
+                        every: str | None = None, delay: str = WATERMARK,
                         max_ahead: int | None = None) -> StreamingQuery:
     """The windowed alert service in append mode, into a Parquet table."""
     return sinks.start_file_sink(window_alert_stream(envelopes, rules, delay, max_ahead=max_ahead), path, checkpoint,
-                                 mode="append", available_now=available_now)
+                                 mode="append", every=every)
 
 
 def start_window_alert_updates(envelopes: DataFrame, rules: DataFrame, path: str, checkpoint: str,
-                               available_now: bool = True, delay: str = WATERMARK,
+                               every: str | None = None, delay: str = WATERMARK,
                                max_ahead: int | None = None) -> StreamingQuery:
     """Update-mode window alerts: each batch's partial averages matched and
     appended with the batch id.  Alerts are never retracted."""
     stream = window_alert_stream(envelopes, rules, delay, max_ahead=max_ahead)
     return sinks.start_batches(stream, lambda df, bid: sinks.write_batch_partition(df, path, bid),
-                               checkpoint, mode="update", available_now=available_now)
+                               checkpoint, mode="update", every=every)
 
 
 def publish_messages(alerts_stream: DataFrame) -> DataFrame:
@@ -133,19 +140,20 @@ def publish_messages(alerts_stream: DataFrame) -> DataFrame:
     msgs = window_alert_message(alerts_stream)
     return msgs.select(
         thresholds.retopic(F.col("topic"), thresholds.WINDOW_ALERT_SUFFIX).alias("out_topic"),
-        "key", "value")
+        "key", "value", "window_start", "code")
 
 
 def start_publish(envelopes: DataFrame, rules: DataFrame, path: str, checkpoint: str,
-                  available_now: bool = True, kafka: dict[str, str] | None = None) -> StreamingQuery:
+                  every: str | None = None, kafka: dict[str, str] | None = None,
+                  max_ahead: int | None = None) -> StreamingQuery:
     """Publish window alerts: to Kafka with ``kafka`` options (the
     ``out_topic`` column becomes the record topic), else to a folder per
     topic."""
-    msgs = publish_messages(window_alert_stream(envelopes, rules))
+    msgs = publish_messages(window_alert_stream(envelopes, rules, max_ahead=max_ahead))
     if kafka is not None:
-        return sinks.start_kafka_sink(msgs.withColumnRenamed("out_topic", "topic"), kafka, checkpoint,
-                                      available_now=available_now)
-    return sinks.start_file_sink(msgs, path, checkpoint, partition_by=["out_topic"], available_now=available_now)
+        return sinks.start_kafka_sink(msgs.select(F.col("out_topic").alias("topic"), "key", "value"), kafka, checkpoint,
+                                      every=every)
+    return sinks.start_file_sink(msgs, path, checkpoint, partition_by=["out_topic"], every=every)
 
 
 def routed_alert_stream(envelopes: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
@@ -156,19 +164,36 @@ def routed_alert_stream(envelopes: DataFrame, dedup_horizon: str | None = None)
     return routed.withColumn("value", thresholds.alert_value(routed))
 
 
-def start_threshold_routing(envelopes: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+def start_threshold_routing(envelopes: DataFrame, path: str, checkpoint: str, every: str | None = None,
                             dedup_horizon: str | None = None,
                             kafka: dict[str, str] | None = None) -> StreamingQuery:
     """The per-reading alerter: alerts into their topic (Kafka) or topic folder."""
     routed = routed_alert_stream(envelopes, dedup_horizon)
     if kafka is not None:
         return sinks.start_kafka_sink(routed.select(F.col("out_topic").alias("topic"), "key", "value"),
-                                      kafka, checkpoint, available_now=available_now)
-    return sinks.start_file_sink(routed, path, checkpoint, partition_by=["out_topic"], available_now=available_now)
+                                      kafka, checkpoint, every=every)
+    return sinks.start_file_sink(routed, path, checkpoint, partition_by=["out_topic"], every=every)
+
+
+def start_alert_service(envelopes: DataFrame, rules: DataFrame, path: str, checkpoint: str, every: str | None = None,
+                        dedup_horizon: str | None = None, kafka: dict[str, str] | None = None,
+                        max_ahead: int = MAX_AHEAD_SECONDS) -> list[StreamingQuery]:
+    """The whole alerting service over one stream of records.
+
+    Three queries run side by side, each with its own checkpoint, so that per-reading alerts don't
+    wait for windows to close: ``window_alerts``, ``reading_alerts`` and ``wrong_clocks``.  Alerts go to
+    their topics with ``kafka`` options, else to tables below ``path``; the side table of wrong clocks
+    always lies there.  Readings with a wrong clock join no window, but raise alerts of their own.
+    """
+    return [
+        start_publish(envelopes, rules, f"{path}/window_alerts", f"{checkpoint}/window_alerts", every, kafka, max_ahead),
+        start_threshold_routing(envelopes, f"{path}/reading_alerts", f"{checkpoint}/reading_alerts", every, dedup_horizon, kafka),
+        start_wrong_clocks(envelopes, f"{path}/wrong_clocks", f"{checkpoint}/wrong_clocks", max_ahead, every),
+    ]
 
 
 def start_ingest(envelopes: DataFrame, readings_path: str, quarantine_path: str, checkpoint: str,
-                 available_now: bool = True, dedup_horizon: str | None = None) -> list[StreamingQuery]:
+                 every: str | None = None, dedup_horizon: str | None = None) -> list[StreamingQuery]:
     """Land records as a clean readings table and a quarantine table.
 
     Usable readings (an event time and at least one measure) go to the
@@ -187,21 +212,21 @@ def start_ingest(envelopes: DataFrame, readings_path: str, quarantine_path: str,
         "topic", "partition", "offset", "broker_time", reason.alias("reason"), "raw")
     return [
         sinks.start_file_sink(good, readings_path, checkpoint + "/readings", partition_by=["event_date"],
-                              available_now=available_now),
-        sinks.start_file_sink(bad, quarantine_path, checkpoint + "/quarantine", available_now=available_now),
+                              every=every),
+        sinks.start_file_sink(bad, quarantine_path, checkpoint + "/quarantine", every=every),
     ]
 
 
-def start_record_dedup(envelopes: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+def start_record_dedup(envelopes: DataFrame, path: str, checkpoint: str, every: str | None = None,
                        horizon: str | None = None) -> StreamingQuery:
     """Keep each broker record once, into a Parquet table."""
     deduped = dedup_records(envelopes.withColumnRenamed("timestamp", "broker_time"), horizon)
     return sinks.start_file_sink(deduped.withColumnRenamed("broker_time", "timestamp"), path, checkpoint,
-                                 available_now=available_now)
+                                 every=every)
 
 
 def start_hourly_summary(envelopes: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes",
-                         available_now: bool = True) -> StreamingQuery:
+                         every: str | None = None) -> StreamingQuery:
     """Hourly per-sensor statistics, appended once the watermark closes the hour."""
     r = windowed_readings(envelopes, "1 hour", None, delay).where(F.col("sensor_id").isNotNull())
     s = (r.groupBy("sensor_id", F.col("window").alias("w"))
@@ -211,32 +236,32 @@ def start_hourly_summary(envelopes: DataFrame, path: str, checkpoint: str, delay
               F.min("humidity").alias("h_min"), F.max("humidity").alias("h_max"), F.avg("humidity").alias("h_avg"))
          .select("sensor_id", F.col("w.start").alias("hour"), "n_readings", "t_min", "t_max", "t_avg",
                  "h_min", "h_max", "h_avg", utc_date(F.col("w.start")).alias("date")))
-    return sinks.start_file_sink(s, path, checkpoint, partition_by=["date"], available_now=available_now)
+    return sinks.start_file_sink(s, path, checkpoint, partition_by=["date"], every=every)
 
 
 def start_sensor_sessions(envelopes: DataFrame, path: str, checkpoint: str, gap: str = "5 minutes",
-                          delay: str = WATERMARK, available_now: bool = True) -> StreamingQuery:
+                          delay: str = WATERMARK, every: str | None = None) -> StreamingQuery:
     """Per-sensor session windows, appended once closed by the watermark."""
     r = timed_readings(envelopes, delay).where(F.col("sensor_id").isNotNull())
     s = (r.groupBy("sensor_id", F.session_window("event_time", gap).alias("s"))
          .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("temperature").alias("t_avg"))
          .select("sensor_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
                  "n_readings", "t_avg"))
-    return sinks.start_file_sink(s, path, checkpoint, available_now=available_now)
+    return sinks.start_file_sink(s, path, checkpoint, every=every)
 
 
-def start_alert_counts(envelopes: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+def start_alert_counts(envelopes: DataFrame, path: str, checkpoint: str, every: str | None = None,
                        dedup_horizon: str | None = None) -> StreamingQuery:
     """Running per-reading alert totals per alert topic, kept in a keyed table."""
     routed = routed_alert_stream(envelopes, dedup_horizon)
     counts = routed.groupBy("out_topic").agg(F.count(F.lit(1)).alias("n_alerts"),
                                              F.max("incident_timestamp").alias("last_incident"))
-    return sinks.start_batches(counts, lambda df, bid: sinks.merge_groups(df, path, ["out_topic"], bid, n_buckets=8),
-                               checkpoint, mode="update", available_now=available_now)
+    return sinks.start_batches(counts, lambda df, bid: sinks.replace_groups(df, path, ALERT_COUNT_KEYS, bid),
+                               checkpoint, mode="update", every=every)
 
 
-def start_latest_state(envelopes: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                       dedup_horizon: str | None = None, n_buckets: int = 64) -> StreamingQuery:
+def start_latest_state(envelopes: DataFrame, path: str, checkpoint: str, every: str | None = None,
+                       dedup_horizon: str | None = None) -> StreamingQuery:
     """Each sensor's latest usable reading, merged into a keyed table.
 
     The state keeps, per sensor, the best-ranked reading (event time, then
@@ -252,13 +277,12 @@ def start_latest_state(envelopes: DataFrame, path: str, checkpoint: str, availab
     state = (r.where(usable).groupBy("sensor_id")
              .agg(F.max_by(best, rank).alias("b"), F.count(F.lit(1)).alias("n_readings"))
              .select("sensor_id", "b.*", "n_readings"))
-    return sinks.start_batches(state, lambda df, bid: sinks.merge_groups(df, path, ["sensor_id"], bid, n_buckets),
-                               checkpoint, mode="update", available_now=available_now)
+    return sinks.start_batches(state, lambda df, bid: sinks.replace_groups(df, path, LATEST_STATE_KEYS, bid),
+                               checkpoint, mode="update", every=every)
 
 
 def start_window_alert_state(envelopes: DataFrame, rules: DataFrame, path: str, checkpoint: str,
-                             available_now: bool = True, dedup_horizon: str | None = None,
-                             n_buckets: int = 64) -> StreamingQuery:
+                             every: str | None = None, dedup_horizon: str | None = None) -> StreamingQuery:
     """Current window alerts keyed by (topic, window_start, rule_id, code, measure).
 
     Window averages are kept in state without a watermark, so no reading is
@@ -275,25 +299,22 @@ def start_window_alert_state(envelopes: DataFrame, rules: DataFrame, path: str,
         rows = (m.groupBy("topic", "window_start", "rule_id", "code", "measure")
                 .agg(F.first("window_end").alias("window_end"), F.first("t_avg").alias("t_avg"),
                      F.first("h_avg").alias("h_avg"), F.min("message").alias("message")))
-        sinks.merge_groups(rows, path, ["topic", "window_start"], batch_id, n_buckets,
-                           touched_groups=batch.select("topic", "window_start"))
+        sinks.replace_groups(rows, path, WINDOW_ALERT_KEYS, batch_id, touched_groups=batch)
 
-    return sinks.start_batches(w, merge, checkpoint, mode="update", available_now=available_now)
+    return sinks.start_batches(w, merge, checkpoint, mode="update", every=every)
 
 
 def start_final_window_alerts(alert_envelopes: DataFrame, path: str, checkpoint: str,
-                              available_now: bool = True, dedup_horizon: str | None = None,
-                              n_buckets: int = 64) -> StreamingQuery:
+                              every: str | None = None, dedup_horizon: str | None = None) -> StreamingQuery:
     """Latest published alert per (topic, window, code), merged into a keyed table."""
     recs = dedup_records(published.window_alert_copies(alert_envelopes), dedup_horizon)
     finals = published.final_window_alerts(recs)
-    keys = ["topic", "window_start", "code"]
-    return sinks.start_batches(finals, lambda df, bid: sinks.merge_groups(df, path, keys, bid, n_buckets),
-                               checkpoint, mode="update", available_now=available_now)
+    return sinks.start_batches(finals, lambda df, bid: sinks.replace_groups(df, path, FINAL_ALERT_KEYS, bid),
+                               checkpoint, mode="update", every=every)
 
 
 def start_threshold_alert_dedup(alert_envelopes: DataFrame, path: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
+                                every: str | None = None) -> StreamingQuery:
     """Forward each per-reading alert incident once.
 
     Per batch: the earliest record of each incident (broker time, partition,
@@ -308,13 +329,13 @@ def start_threshold_alert_dedup(alert_envelopes: DataFrame, path: str, checkpoin
         inc = (batch.groupBy("topic", "key", "incident_at")
                .agg(F.min_by(F.struct("measure", "value"), first).alias("f"))
                .select("topic", "key", "incident_at", "f.measure", "f.value"))
-        if sinks._table_exists(batch.sparkSession, path):
+        if is_dir(batch.sparkSession, path):
             sent = batch.sparkSession.read.parquet(path).where(F.col("batch_id") != batch_id)
             inc = inc.join(sent, [inc["topic"] == sent["topic"], inc["key"].eqNullSafe(sent["key"]),
                                   inc["incident_at"] == sent["incident_at"]], "left_anti")
         sinks.write_batch_partition(inc, path, batch_id)
 
-    return sinks.start_batches(recs, forward, checkpoint, mode="append", available_now=available_now)
+    return sinks.start_batches(recs, forward, checkpoint, mode="append", every=every)
 
 
 def silent_sensor_stream(envelopes: DataFrame, silence_seconds: int = 600, delay: str = WATERMARK,
@@ -336,12 +357,12 @@ def silent_sensor_stream(envelopes: DataFrame, silence_seconds: int = 600, delay
 
 
 def start_silent_sensors(envelopes: DataFrame, path: str, checkpoint: str, silence_seconds: int = 600,
-                         available_now: bool = True) -> StreamingQuery:
+                         every: str | None = None) -> StreamingQuery:
     return sinks.start_file_sink(silent_sensor_stream(envelopes, silence_seconds), path, checkpoint,
-                                 available_now=available_now)
+                                 every=every)
 
 
 def start_rule_stream(rule_files: DataFrame, path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      every: str | None = None) -> StreamingQuery:
     """Append typed rules read as a stream (one file per trigger) to a table."""
-    return sinks.start_file_sink(rule_files, path, checkpoint, available_now=available_now)
+    return sinks.start_file_sink(rule_files, path, checkpoint, every=every)

@@ -1,57 +1,58 @@
 """Stream sinks: file tables, per-batch writes and keyed-table merges.
 
 File sinks are exactly once through their commit log.  Keyed tables (latest
-state, current alerts) are plain Parquet tables split into hash buckets;
-each micro-batch writes a new version of only the buckets it touches, so a
-merge costs the touched buckets, not the table.
+state, current alerts) are plain Parquet tables to which each micro-batch
+appends the groups it changed, so a merge costs the changes, not the table.
+
+Every ``start_*`` function takes ``every``: an interval such as ``30 seconds`` between
+micro-batches of a query that runs until it is stopped.  Without it the query drains
+what is there and stops.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-BUCKET_COL = "_bucket"
 LIVE_COL = "_live"
 
 
+def _triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 def start_file_sink(stream: DataFrame, path: str, checkpoint: str, mode: str = "append",
-                    partition_by: Sequence[str] = (), available_now: bool = True,
-                    processing_time: str | None = None, fmt: str = "parquet") -> StreamingQuery:
-    """Start a file sink (exactly once).  ``available_now`` drains what is
-    there and stops; otherwise ``processing_time`` sets the trigger."""
+                    partition_by: Sequence[str] = (), every: str | None = None, fmt: str = "parquet") -> StreamingQuery:
+    """Start a file sink (exactly once)."""
     w = stream.writeStream.outputMode(mode).format(fmt).option("checkpointLocation", checkpoint)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
-    return w.start(path)
+    return _triggered(w, every).start(path)
 
 
 def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  mode: str = "update", available_now: bool = True,
-                  processing_time: str | None = None) -> StreamingQuery:
+                  mode: str = "update", every: str | None = None) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` for each micro-batch."""
     w = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
-    return w.start()
+    return _triggered(w, every).start()
 
 
 def start_console(stream: DataFrame, checkpoint: str, mode: str = "update",
-                  available_now: bool = True) -> StreamingQuery:
+                  every: str | None = None) -> StreamingQuery:
     """Print each micro-batch, for watching a job by eye."""
     w = (stream.writeStream.outputMode(mode).format("console").option("truncate", False)
          .option("checkpointLocation", checkpoint))
-    return (w.trigger(availableNow=True) if available_now else w).start()
+    return _triggered(w, every).start()
 
 
 def start_kafka_sink(stream: DataFrame, options: dict[str, str], checkpoint: str,
-                     available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
+                     every: str | None = None) -> StreamingQuery:
     """Publish ``key``/``value`` (and optional ``topic``) columns to Kafka."""
     w = stream.writeStream.format("kafka").options(**options).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)).start()
+    return _triggered(w, every).start()
 
 
 def drain(query: StreamingQuery) -> None:
@@ -74,68 +75,24 @@ def write_batch_partition(batch: DataFrame, path: str, batch_id: int,
      .partitionBy("batch_id", *partition_by).parquet(path))
 
 
-def _file_system(spark: SparkSession, path: str):
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    fs, folder = _file_system(spark, path)
-    return fs.exists(folder)
-
-
-def _current_buckets(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
-    """The folder of each bucket's newest complete version, of those older than ``before``."""
-    fs, folder = _file_system(spark, path)
-    if not fs.exists(folder):
-        return []
-    versions = {int(s.getPath().getName().removeprefix("version=")): s.getPath() for s in fs.listStatus(folder)
-                if s.getPath().getName().startswith("version=")}
-    newest = {}
-    for number in sorted(versions):
-        names = [s.getPath().getName() for s in fs.listStatus(versions[number])]
-        if "_SUCCESS" in names and (before is None or number < before):
-            newest.update({n: f"{path}/version={number}/{n}" for n in names if n.startswith(BUCKET_COL)})
-    return sorted(newest.values())
-
-
-def merge_groups(updates: DataFrame, path: str, group_keys: Sequence[str], batch_id: int, n_buckets: int = 64,
-                 touched_groups: DataFrame | None = None) -> None:
+def replace_groups(updates: DataFrame, path: str, group_keys: Sequence[str], batch_id: int,
+                   touched_groups: DataFrame | None = None) -> None:
     """Replace every group of a keyed table that the batch touches.
 
-    All rows of a touched group (``group_keys``) are dropped and the batch's
-    rows for it inserted; ``touched_groups`` may name more groups than
-    ``updates`` holds rows for, which deletes those groups.  The table is
-    bucketed by a hash of the group keys, and a batch writes the buckets it
-    touches as a new version beside the old ones.  Readers take each bucket's
-    newest complete version, so a write that stops half-way loses nothing, and
-    a replayed batch builds on the versions before it.  A touched bucket keeps a
-    placeholder row (``_live`` false), so that it has a version when no row is left.
-
-    ``n_buckets`` belongs to the table and must stay the same over its life.
-    Superseded versions stay until the table's owner removes them.
+    A group is all rows with the same ``group_keys``.  The batch's rows are appended as its own
+    partition, and readers take each group from the newest batch that has it.
+    ``touched_groups`` may name more groups than ``updates`` holds rows for; the
+    others get a marker row instead, which deletes them.  A replayed batch overwrites its own partition only.
     """
-    # Used more than once below, and each use would run the stream's stateful stage again.
-    updates = updates.checkpoint()
-    spark, keys = updates.sparkSession, list(group_keys)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
-    groups = (touched_groups if touched_groups is not None else updates).select(*keys).distinct().withColumn(BUCKET_COL, bucket)
-    merged = updates.withColumn(BUCKET_COL, bucket).withColumn(LIVE_COL, F.lit(True))
-    touched = groups.select(BUCKET_COL).distinct()
-    old = _current_buckets(spark, path, before=batch_id)
-    if old:
-        kept = _read_buckets(spark, path, old).join(touched, BUCKET_COL, "left_semi")
-        same = [kept[k].eqNullSafe(groups[k]) for k in [*keys, BUCKET_COL]]
-        merged = kept.join(groups, same, "left_anti").select(*merged.columns).unionByName(merged)
-    merged = merged.unionByName(touched.withColumn(LIVE_COL, F.lit(False)), allowMissingColumns=True)
-    (merged.hint("rebalance", BUCKET_COL).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(BUCKET_COL).parquet(f"{path}/version={batch_id}"))
-
-
-def _read_buckets(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(*folders).where(LIVE_COL).drop("version")
-
-
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows of a table written by :func:`merge_groups`."""
-    return _read_buckets(spark, path, _current_buckets(spark, path)).drop(LIVE_COL, BUCKET_COL)
+    rows = updates.withColumn(LIVE_COL, F.lit(True))
+    if touched_groups is not None:
+        markers = touched_groups.select(*group_keys).distinct().withColumn(LIVE_COL, F.lit(False))
+        rows = rows.unionByName(markers, allowMissingColumns=True)
+    write_batch_partition(rows, path, batch_id)
+
+
+def read_keyed_table(spark: SparkSession, path: str, group_keys: Sequence[str]) -> DataFrame:
+    """The current rows of a table written by :func:`replace_groups`."""
+    newest = F.max("batch_id").over(Window.partitionBy(*group_keys))
+    return (spark.read.parquet(path).withColumn("_newest", newest)
+            .where((F.col("batch_id") == F.col("_newest")) & F.col(LIVE_COL)).drop("_newest", "batch_id", LIVE_COL))

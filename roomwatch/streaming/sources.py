@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def read_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return spark.readStream.format("kafka").options(**options).load()
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -65,29 +67,27 @@ def read_envelope_files(spark: SparkSession, path: str, files_per_trigger: int |
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(parent or "/")
 
 
-def replay_by_arrival(envelopes: DataFrame, folder: str, n_files: int) -> None:
-    """Lay a landed topic dump out as ``n_files`` files in arrival order.
+def replay_by_arrival(envelopes: DataFrame, folder: str, parts: int, run: Callable[[DataFrame], None]) -> None:
+    """Replay a landed topic dump in arrival order.
 
-    Records are range-partitioned by broker time (then topic, partition,
-    offset) and written one file per range; file modification times follow
-    the range order, so a file stream replays them as successive
-    micro-batches.  Rows are written unchanged.
+    The records are added to ``folder`` in ``parts`` steps of about equal size, by broker time.  After each step ``run`` gets
+    the folder as a stream and has to drain it, so a job that keeps its checkpoint sees each part as a
+    later micro-batch, as it would after a restart.  The order doesn't depend on file names or times.
     """
-    order = ["timestamp", "topic", "partition", "offset"]
-    ranged = envelopes.repartitionByRange(n_files, *[F.col(c) for c in order]).sortWithinPartitions(*order)
-    ranged.write.mode("errorifexists").parquet(folder)
-    # Touch files in range order so the stream source lists them in order.
-    jvm = envelopes.sparkSession.sparkContext._jvm
-    conf = envelopes.sparkSession.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    files = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().endswith(".parquet")]
-    base = 1_000_000_000_000
-    for i, p in enumerate(sorted(files, key=lambda q: q.getName())):
-        fs.setTimes(p, base + i * 1000, -1)
+    spark, arrival = envelopes.sparkSession, F.unix_micros("timestamp")
+    shares = [i / parts for i in range(1, parts)]
+    edges = envelopes.agg(F.percentile_approx(arrival, shares)).first()[0] if shares else []
+    for low, high in zip([None, *(edges or [])], [*(edges or []), None], strict=True):
+        part = envelopes
+        if low is not None:
+            part = part.where(arrival > low)
+        if high is not None:
+            part = part.where(arrival <= high)
+        part.write.mode("append").parquet(folder)
+        run(read_envelope_files(spark, folder))

@@ -2,7 +2,10 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from roomwatch.functions.codec import parse_reading
+from roomwatch.operators.quality import payload_class
 from roomwatch.operators.readings import READING_COLUMNS
 from roomwatch.plans import core
 from tests import brute
@@ -85,3 +88,12 @@ def test_readings_decode_columns(spark, small_dir):
         "topic": "string", "partition": "int", "offset": "bigint", "key": "string",
         "broker_time": "timestamp", "sensor_id": "int", "event_time": "timestamp",
         "temperature": "int", "humidity": "int"}
+
+
+def test_text_after_an_early_bracket_is_not_json(spark):
+    """Made-up payloads that would close an array around them."""
+    bad = ['{"id": 1}] junk', '{"id": 1}]', '{"id": 1}],[{"id": 2}', '{"id": 1}, {"id": 2}', '{"id": 1}]]', "]", "1] 2", '{"id": 1},']
+    good = ['{"id": 1, "note": "a ] b"}', '{"id": 1, "more": [1, 2]}', ' {"id": 1}\n', '{"id": 1, "more": [{"a": "]"}]}']
+    rows = spark.createDataFrame([(t,) for t in bad + good], "text string").select("text", F.encode("text", "utf-8").alias("value"))
+    got = rows.select("text", parse_reading(F.col("value"))["id"].alias("id"), payload_class(F.col("value")).alias("payload")).collect()
+    assert {r.text: (r.id, r.payload) for r in got} == {t: (None, "not_json") for t in bad} | {t: (1, None) for t in good}

@@ -5,10 +5,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from roomwatch import service
 from roomwatch.operators import rules as rule_ops
 from roomwatch.operators.readings import READING_COLUMNS
 from roomwatch.plans import core, reports, streams
 from roomwatch.sources import tables
+from roomwatch.sources.schemas import RULE_TEXT_SCHEMA
 from roomwatch.streaming import jobs, sinks
 from roomwatch.streaming.sources import read_envelope_files, replay_by_arrival
 from tests import brute
@@ -89,10 +91,9 @@ def test_record_dedup_stream(spark, data_dir):
 
 
 def test_latest_state_over_many_batches(spark, data_dir, scratch):
-    replay_by_arrival(tables.sensor_envelopes(spark, data_dir), f"{scratch}/replay", 5)
-    stream = read_envelope_files(spark, f"{scratch}/replay", files_per_trigger=1)
-    sinks.drain(jobs.start_latest_state(stream, f"{scratch}/state", f"{scratch}/ck"))
-    got = sinks.read_keyed_table(spark, f"{scratch}/state")
+    replay_by_arrival(tables.sensor_envelopes(spark, data_dir), f"{scratch}/replay", 5,
+                      lambda feed: sinks.drain(jobs.start_latest_state(feed, f"{scratch}/state", f"{scratch}/ck")))
+    got = sinks.read_keyed_table(spark, f"{scratch}/state", jobs.LATEST_STATE_KEYS)
     rows = brute.readings(pd.read_parquet(f"{data_dir}/sensor_envelopes.parquet"))
     best = {}
     for r in rows:
@@ -109,11 +110,10 @@ def test_latest_state_over_many_batches(spark, data_dir, scratch):
 
 
 def test_window_alert_state_over_many_batches(spark, data_dir, scratch):
-    replay_by_arrival(tables.sensor_envelopes(spark, data_dir), f"{scratch}/replay", 4)
-    stream = read_envelope_files(spark, f"{scratch}/replay", files_per_trigger=1)
     rules = core.typed_rules(spark, data_dir).checkpoint()
-    sinks.drain(jobs.start_window_alert_state(stream, rules, f"{scratch}/state", f"{scratch}/ck"))
-    got = sinks.read_keyed_table(spark, f"{scratch}/state")
+    replay_by_arrival(tables.sensor_envelopes(spark, data_dir), f"{scratch}/replay", 4,
+                      lambda feed: sinks.drain(jobs.start_window_alert_state(feed, rules, f"{scratch}/state", f"{scratch}/ck")))
+    got = sinks.read_keyed_table(spark, f"{scratch}/state", jobs.WINDOW_ALERT_KEYS)
     rows = brute.readings(pd.read_parquet(f"{data_dir}/sensor_envelopes.parquet"))
     alerts = brute.window_alerts(brute.window_averages(rows),
                                  brute.typed_rules(pd.read_parquet(f"{data_dir}/alert_rules.parquet")))
@@ -180,13 +180,121 @@ def test_keyed_table_survives_a_write_that_stops_half_way(spark, scratch):
         return spark.createDataFrame(list(pairs), "k int, v int")
 
     def content():
-        return {r.k: r.v for r in sinks.read_keyed_table(spark, path).collect()}
+        return {r.k: r.v for r in sinks.read_keyed_table(spark, path, ["k"]).collect()}
 
-    sinks.merge_groups(rows((1, 1), (2, 1), (3, 1), (None, 1)), path, ["k"], 0, n_buckets=2)
-    # Files of batch 1 without the mark that ends a complete write.
-    rows((1, 99)).selectExpr("*", "true as _live", "0 as _bucket").write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("_bucket").parquet(f"{path}/version=1")
+    sinks.replace_groups(rows((1, 1), (2, 1), (3, 1), (None, 1)), path, ["k"], 0)
+    with pytest.raises(Exception, match="stopped half-way"):
+        stops = F.when(F.col("k") == 5, F.raise_error(F.lit("stopped half-way"))).otherwise(99).cast("int")
+        sinks.replace_groups(rows((1, 99), (5, 99)).repartition(2, "k").withColumn("v", stops), path, ["k"], 1)
     assert content() == {1: 1, 2: 1, 3: 1, None: 1}
     for _ in range(2):  # the replay, and a replay of the replay
-        sinks.merge_groups(rows((2, 2), (None, 2)), path, ["k"], 1, n_buckets=2, touched_groups=rows((2, 0), (3, 0), (None, 0)))
+        sinks.replace_groups(rows((2, 2), (None, 2)), path, ["k"], 1, touched_groups=rows((2, 0), (3, 0), (None, 0)))
         assert content() == {1: 1, 2: 2, None: 2}
+
+
+# Made-up records: two sensors that are too hot in every second minute, one of them with a wrong clock once.
+START = 1_774_300_000
+
+
+def made_up_records(spark):
+    rows = []
+    for i in range(240):
+        event = START + 5 * i + (10**8 if i == 37 else 0)
+        hot = 45 if i // 12 % 2 else 20
+        value = "not a reading" if i == 50 else f'{{"id": {i % 2}, "timestamp": {event}, "temperature": {hot}, "humidity": {10 if i % 40 == 0 else 50}}}'
+        rows += [(f'"k{i % 2}"'.encode(), value.encode(), "site1_building_sensors", 0, i, START + 5 * i, 0)] * (2 if i % 7 == 0 else 1)
+    plain = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp long, timestampType int")
+    return plain.withColumn("timestamp", F.timestamp_seconds("timestamp"))
+
+
+def made_up_rules(spark):
+    text = [("1", "-999", "-999", "30", "60", "7", "hot"), ("2", "0", "55", "-999", "-999", "8", "dry")]
+    return rule_ops.typed_rules(spark.createDataFrame(text, RULE_TEXT_SCHEMA)).checkpoint()
+
+
+def content(spark, path, columns):
+    return sorted(map(str, spark.read.parquet(path).select(*columns).collect()))
+
+
+@pytest.mark.parametrize("job", ["window_alerts", "publish", "routing", "record_dedup", "service"])
+def test_jobs_resume_after_a_stop(spark, scratch, job):
+    records, rules = made_up_records(spark), made_up_rules(spark)
+    starts = {
+        "window_alerts": lambda feed, out: [jobs.start_window_alerts(feed, rules, f"{out}/t", f"{out}/c", max_ahead=3600)],
+        "publish": lambda feed, out: [jobs.start_publish(feed, rules, f"{out}/t", f"{out}/c", max_ahead=3600)],
+        "routing": lambda feed, out: [jobs.start_threshold_routing(feed, f"{out}/t", f"{out}/c")],
+        "record_dedup": lambda feed, out: [jobs.start_record_dedup(feed, f"{out}/t", f"{out}/c")],
+        "service": lambda feed, out: jobs.start_alert_service(feed, rules, out, f"{out}/c"),
+    }
+    columns = {
+        "window_alerts": ["topic", "window_start", "t_avg", "h_avg", "code", "message"],
+        "publish": ["out_topic", "window_start", "code"],
+        "routing": ["out_topic", "offset", "key", "incident_timestamp", "temperature", "humidity"],
+        "record_dedup": ["offset", "value"],
+    }
+
+    def run(feed, out):
+        for query in starts[job](feed, out):
+            sinks.drain(query)
+
+    replay_by_arrival(records, f"{scratch}/parts", 3, lambda feed: run(feed, f"{scratch}/stopped"))
+    run(read_envelope_files(spark, f"{scratch}/parts"), f"{scratch}/stopped")
+    run(read_envelope_files(spark, f"{scratch}/parts"), f"{scratch}/once")
+    if job != "service":
+        got, expected = (content(spark, f"{scratch}/{way}/t", columns[job]) for way in ("stopped", "once"))
+        assert got == expected and len(got) > 10
+        return
+    message = ["out_topic", "window_start", "code", "incident_timestamp", "temperature", "humidity"]
+    got, expected = (sorted(map(str, streams.sent_alerts(spark, f"{scratch}/{way}").select(*message).collect()))
+                     for way in ("stopped", "once"))
+    assert got == expected
+    sent = streams.sent_alerts(spark, f"{scratch}/once")
+    # Half of the readings are hot and every fortieth is dry; the one with the wrong clock is hot too.
+    assert sent.where("code is null").groupBy("out_topic").count().sort("out_topic").collect() == [
+        ("site1_humidity_alert", 6), ("site1_temperature_alert", 120)]
+    assert sent.where("window_start > timestamp_seconds(%d)" % (START + 1200)).isEmpty() and not sent.where("code = 7").isEmpty()
+    assert [r.offset for r in spark.read.parquet(f"{scratch}/once/wrong_clocks").collect()] == [37]
+
+
+def test_incidents_are_forwarded_once_across_a_stop(spark, small_dir, scratch):
+    alerts = tables.alert_envelopes(spark, small_dir)
+    replay_by_arrival(alerts, f"{scratch}/parts", 3,
+                      lambda feed: sinks.drain(jobs.start_threshold_alert_dedup(feed, f"{scratch}/t", f"{scratch}/c")))
+    cols = ["topic", "key", "incident_at", "measure", "value"]
+    exp = [dict(zip(cols, r)) for r in rows_of(reports.threshold_alert_dedup(spark, small_dir), cols)]
+    assert_same(spark.read.parquet(f"{scratch}/t"), exp, cols)
+
+
+def test_service_command_runs_from_broker_to_broker(spark, scratch, monkeypatch):
+    """Files stand in for the broker at both ends."""
+    made_up_records(spark).write.parquet(f"{scratch}/feed")
+    made_up_rules(spark).drop("usable").coalesce(1).write.option("header", True).csv(f"{scratch}/rules")
+    seen = {}
+
+    def read(spark, options):
+        seen["source"] = options
+        return read_envelope_files(spark, f"{scratch}/feed")
+
+    def send(stream, options, checkpoint, every=None):
+        seen["sink"] = options
+        return sinks.start_file_sink(stream, f"{scratch}/broker/{checkpoint.rsplit('/', 1)[1]}", checkpoint, every=every)
+
+    monkeypatch.setattr(service.sources, "read_kafka", read)
+    monkeypatch.setattr(service.sinks, "start_kafka_sink", send)
+    monkeypatch.setenv("BROKER_PASSWORD", "made-up")
+    assert service.main(["--brokers", "b1:9092", "--topics", "site1_building_sensors", "--rules", f"{scratch}/rules", "--out", f"{scratch}/out",
+                         "--checkpoint", f"{scratch}/c", "--username", "svc", "--max-records", "500", "--watch"]) == 0
+    assert seen["source"]["subscribe"] == "site1_building_sensors" and seen["source"]["startingOffsets"] == "earliest"
+    assert seen["source"]["maxOffsetsPerTrigger"] == "500" and "made-up" in seen["sink"]["kafka.sasl.jaas.config"]
+    assert "topic" not in seen["sink"]
+    sent = spark.read.parquet(f"{scratch}/broker/window_alerts", f"{scratch}/broker/reading_alerts")
+    assert sent.columns == ["topic", "key", "value"]
+    assert {r.topic for r in sent.collect()} == {f"site1_{t}" for t in ("spark_streaming_out", "temperature_alert", "humidity_alert")}
+
+
+def test_console_prints_every_batch(spark, scratch):
+    made_up_records(spark).write.parquet(f"{scratch}/feed")
+    stream = read_envelope_files(spark, f"{scratch}/feed").select("topic", "offset")
+    query = sinks.start_console(stream, f"{scratch}/c")
+    sinks.drain(query)
+    assert "Console" in query.recentProgress[0]["sink"]["description"] and query.recentProgress[0]["numInputRows"] > 240
