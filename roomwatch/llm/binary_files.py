@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_bytes(df: DataFrame, column: str, path: str, by: list[str] | None = None, separator: str = "\n") -> None:
-    """Write a binary column, one separator after each value; ``by`` names folder columns."""
+def write_bytes(df: DataFrame, column: str, path: str, by: list[str] | None = None, separator: str = "\n",
+                **options: str | int) -> None:
+    """Write a binary column, one separator after each value; ``by`` names folder columns and ``options`` are the text writer's."""
     out = df.select(F.col(column).cast("string").alias("value"), *(by or []))
-    writer = out.write.option("lineSep", separator)
+    writer = out.write.options(lineSep=separator, **options)
     (writer.partitionBy(*by) if by else writer).text(path)
 
 

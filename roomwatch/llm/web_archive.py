@@ -8,6 +8,7 @@ record, so archives are committed task by task on any file system.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomwatch.llm.binary_files import write_bytes
+from roomwatch.operators.broadcast import checked_broadcast
 from roomwatch.session import run_dir
 from roomwatch.sources.tables import read_table
 
@@ -28,16 +30,17 @@ REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def resolve_revisits(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """``page_id, refers_to`` of every page whose payload a page with a smaller id holds.
+    """``page_id, digest, refers_to`` of every page whose payload a page with a smaller id holds.
 
-    Only headers are shuffled.  Pages without an id are never revisits.
+    Only headers are shuffled.  Pages without an id are never revisits.  Different pages that share an id are told apart
+    by their digest.
     """
     headers = (pages.select("page_id", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
                .where((F.octet_length("payload") >= least_bytes) & F.col("page_id").isNotNull())
                .select("page_id", F.sha2("payload", 256).alias("digest")))
     firsts = (headers.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
               .where("refers_to < last").drop("last"))
-    return headers.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return headers.join(firsts, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def _header(name: str, value: Column) -> Column:
@@ -53,10 +56,13 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES)
     """Write a record for each row of ``pages(page_id, url, html)``.
 
     A null page is an empty payload.  Rows that repeat an id and its page give
-    a record each, all of the same type.
+    a record each, all of the same type; different pages of one id keep their own payloads.
     """
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.join(resolve_revisits(pages, least_bytes), "page_id", "left").withColumn("size", F.octet_length("html"))
+    # While the revisits are few, pages stay where they lie.
+    revisits, _ = checked_broadcast(resolve_revisits(pages, least_bytes).checkpoint())
+    rows = (rows.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256)).join(revisits, ["page_id", "digest"], "left")
+            .withColumn("size", F.octet_length("html")))
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{BREAK}"),
                     _header("Content-Length", F.col("size").cast("string")), F.lit(BREAK))
@@ -65,17 +71,12 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES)
         F.lit(f"WARC/1.1{BREAK}"), _header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _header("WARC-Record-ID", _urn("page_id")), _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2(F.col("html").cast("binary"), 256))),
+        _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         _header("WARC-Refers-To", _urn("refers_to")), _header("WARC-Profile", F.when(revisit, REVISIT)),
         F.lit(f"Content-Type: application/http; msgtype=response{BREAK}"),
         _header("Content-Length", F.octet_length("block").cast("string")), F.lit(BREAK), F.col("block"))
-    limit = "spark.sql.files.maxRecordsPerFile"
-    before = pages.sparkSession.conf.get(limit)
-    pages.sparkSession.conf.set(limit, PAGES_PER_FILE)
-    try:
-        write_bytes(rows.withColumn("block", block).select(record.alias("record")), "record", path, separator=BREAK * 2)
-    finally:
-        pages.sparkSession.conf.set(limit, before)
+    write_bytes(rows.withColumn("block", block).select(record.alias("record")), "record", path, separator=BREAK * 2,
+                maxRecordsPerFile=PAGES_PER_FILE, compression="gzip")
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
@@ -103,7 +104,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column(0):
             rows = []
-            for headers, http, payload in parse_records(content.as_py()):
+            for headers, http, payload in parse_records(gzip.decompress(content.as_py())):
                 response = headers["WARC-Type"] == "response"
                 digest = hashlib.sha256(payload).hexdigest() if response else headers["WARC-Payload-Digest"].removeprefix("sha256:")
                 rows.append((plain(headers.get("WARC-Record-ID")), headers.get("WARC-Target-URI"), headers["WARC-Type"],
