@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 
 from roomwatch.llm.binary_files import write_bytes
 from roomwatch.llm.tokens import default_tokenizer, word_encoder
+from roomwatch.operators.broadcast import checked_broadcast
 from roomwatch.session import run_dir
 from roomwatch.sources.tables import read_table
 
 BLOCK = 4096
 # Ids after which a task closes a segment: as many blocks are coded side by side.
 SEGMENT = 1 << 22
+# Segments in a file, which so stays well under the 2 GB that Spark reads at once.
+FILE_SEGMENTS = 100
 MAGIC = b"TIDS"
 # Ids have fewer bits than this.
 CLASSES = 20
@@ -186,13 +189,28 @@ def encode_segment(doc_ids: list[int | None], texts: list[np.ndarray]) -> bytes:
     return MAGIC + np.array([len(body), len(texts), len(ids)], np.int64).tobytes() + body
 
 
+def _segment_head(data: bytes, at: int) -> tuple[int, int, int]:
+    """Bytes, documents and ids of the segment at a place of a file."""
+    if data[at:at + 4] != MAGIC:
+        raise ValueError(f"no segment at byte {at}")
+    size, docs, total = np.frombuffer(data, np.int64, 3, at + 4).tolist()
+    return size, docs, total
+
+
+def segment_ids(data: bytes) -> int:
+    """The number of ids in a file, without decoding them."""
+    at = ids = 0
+    while at < len(data):
+        size, _, total = _segment_head(data, at)
+        at, ids = at + 29 + size, ids + total
+    return ids
+
+
 def decode_segments(data: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
     """``(doc_id, ids)`` of every document in a file; raises on a damaged block."""
     at = 0
     while at < len(data):
-        if data[at:at + 4] != MAGIC:
-            raise ValueError(f"no segment at byte {at}")
-        size, docs, total = (int(x) for x in np.frombuffer(data, np.int64, 3, at + 4))
+        size, docs, total = _segment_head(data, at)
         at += 28
         body, blocks = data[at:at + size], -(-total // BLOCK)
         at += size + 1  # the separator that the writer puts after each segment
@@ -236,15 +254,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     Repeated rows are written each.  An empty table writes no segment.
     """
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    write_bytes(ordered.mapInArrow(_segments(tokenizer), "segment binary"), "segment", path)
+    write_bytes(ordered.mapInArrow(_segments(tokenizer), "segment binary"), "segment", path, maxRecordsPerFile=FILE_SEGMENTS)
+
+
+def _file_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many ids each file holds, by the heads of its segments."""
+    for batch in batches:
+        sizes = [segment_ids(content.as_py()) for content in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], ["path", "size"])
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch.column(0), batch.column(1), strict=True):
-            start, rows = 0, []
+        for before, content in zip(batch.column(0), batch.column(1), strict=True):
+            start, rows = before.as_py(), []
             for doc_id, ids in decode_segments(content.as_py()):
-                rows.append((path.as_py(), doc_id, start, len(ids), ids.astype("<u4").tobytes()))
+                rows.append((doc_id, start, len(ids), ids.astype("<u4").tobytes()))
                 start += len(ids)
                 if len(rows) == 1000:
                     yield _document_rows(rows)
@@ -253,20 +278,21 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _document_rows(rows: list[tuple]) -> pa.RecordBatch:
-    names, types = ["path", "doc_id", "start", "n_tokens", "ids"], [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    columns = list(zip(*rows, strict=True)) or [[]] * 5
+    names, types = ["doc_id", "start", "n_tokens", "ids"], [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    columns = list(zip(*rows, strict=True)) or [[]] * 4
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` of every document; ``start`` counts the ids of all before it."""
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    docs = files.mapInArrow(_documents, "path string, doc_id long, start long, n_tokens long, ids binary").checkpoint()
-    # One row for each file: a single ordered task suffices.
-    sizes = docs.groupBy("path").agg(F.sum("n_tokens").alias("size"))
-    before = F.coalesce(F.sum("size").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return (docs.join(sizes.select("path", before.alias("before")), "path")
-            .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))
+    # One row for each file: a single ordered task suffices.  Files are numbered by task, and within it.
+    order = [F.regexp_extract("path", pattern, 1).cast("long") for pattern in (r"part-(\d+)", r"-c(\d+)[^/]*$")]
+    before = F.coalesce(F.sum("size").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = files.mapInArrow(_file_sizes, "path string, size long").select("path", before.alias("before")).checkpoint()
+    placed, _ = checked_broadcast(sizes)
+    return (files.join(placed, "path").select("before", "content")
+            .mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids binary"))
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
