@@ -37,7 +37,7 @@ from roomwatch.sources.tables import read_table
 # Text per counting shard: a few million bigrams, which a worker sorts in about 200 MB.
 SHARD_BYTES = 16 << 20
 # Tokens whose bigrams a task counts before it sends them on.
-TASK_TOKENS = 4_000_000
+TASK_TOKENS = 2_000_000
 
 START = np.uint64(1)
 END = np.uint64(2)
