@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -57,12 +58,14 @@ def humidity_alerts(readings: DataFrame, low: float = HUMIDITY_LOW, high: float
 
 def route_alerts(readings: DataFrame, limit: float = TEMPERATURE_LIMIT,
                  low: float = HUMIDITY_LOW, high: float = HUMIDITY_HIGH,
-                 now: datetime | None = None, detected_at: Column | None = None) -> DataFrame:
+                 now: datetime | None = None, detected_at: Column | None = None,
+                 carry: Sequence[str] = ()) -> DataFrame:
     """Route each reading to zero, one or both alert topics in one pass.
 
     One row per (reading, route) with ``out_topic``; the measure not routed
     is null.  The readings are scanned once: each row becomes an array of its
     routes, which is exploded and filtered, so there is no union of two scans.
+    ``carry`` names further columns of the readings to keep.
     """
     routes = F.array(
         F.struct(F.coalesce(hot(limit), F.lit(False)).alias("on"),
@@ -75,14 +78,14 @@ def route_alerts(readings: DataFrame, limit: float = TEMPERATURE_LIMIT,
                  F.col("humidity").alias("humidity")))
     stamp = detected_at if detected_at is not None else run_time(now)
     return (readings.where(hot(limit) | out_of_band(low, high))
-            .select("topic", "partition", "offset", "key", "incident_seconds",
+            .select("topic", "partition", "offset", "key", "incident_seconds", *carry,
                     F.explode(routes).alias("r"))
             .where("r.on")
             .select("topic", "partition", "offset", F.col("r.out_topic").alias("out_topic"), "key",
                     F.col("incident_seconds").alias("incident_timestamp"),
                     F.col("r.temperature").alias("temperature"),
                     F.col("r.humidity").alias("humidity"),
-                    stamp.alias("detected_at")))
+                    stamp.alias("detected_at"), *carry))
 
 
 def alert_value(routed: DataFrame) -> Column:

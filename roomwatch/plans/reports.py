@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roomwatch.functions.codec import unquote
 from roomwatch.functions.timeutil import utc_date, utc_hour
-from roomwatch.operators import (alerts, approx, baselines, graph, lateness, published, quality,
+from roomwatch.operators import (alerts, approx, baselines, graph, inventory, lateness, published, quality,
                                  rules as rule_ops, sensors, windows)
 from roomwatch.operators.readings import READING_COLUMNS, decode_readings, distinct_records
 from roomwatch.plans.core import decoded, typed_rules, window_rule_alerts
@@ -321,6 +321,11 @@ def window_alerts_daily_backfill(spark: SparkSession, data_dir: str) -> DataFram
     return alerts.read_daily_alerts(spark, path)
 
 
+def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and value types of each topic's payloads, and since when they occur."""
+    return inventory.field_inventory(tables.sensor_envelopes(spark, data_dir))
+
+
 def cusum_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slow upward temperature drift per sensor (one-sided CUSUM with reset)."""
     from roomwatch.operators.cusum import cusum_alarms

@@ -197,6 +197,14 @@ def stream_threshold_alert_dedup(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(f"{base}/incidents").select("topic", "key", "incident_at", "measure", "value")
 
 
+def undelivered_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings over a limit whose alert never reached its topic, found by a stream over both feeds."""
+    base = run_dir(spark, "undelivered-alerts")
+    sent = read_envelope_files(spark, tables.table_path(data_dir, tables.ALERT_ENVELOPES))
+    sinks.drain(jobs.start_undelivered_alerts(_sensor_stream(spark, data_dir), sent, f"{base}/alerts", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/alerts")
+
+
 def rule_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule files read as a stream, one file per trigger, typed and appended."""
     base = run_dir(spark, "rule-stream")

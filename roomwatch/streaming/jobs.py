@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roomwatch.functions.codec import unquote
 from roomwatch.functions.timeutil import utc_date
 from roomwatch.operators import alerts, published, quality, thresholds, windows
 from roomwatch.operators.readings import READING_COLUMNS, RECORD_ID, decode_readings
@@ -338,6 +339,48 @@ def start_threshold_alert_dedup(alert_envelopes: DataFrame, path: str, checkpoin
     return sinks.start_batches(recs, forward, checkpoint, mode="append", every=every)
 
 
+def undelivered_alerts(envelopes: DataFrame, alert_envelopes: DataFrame, within_seconds: int = 600,
+                       delay: str = "0 seconds") -> DataFrame:
+    """Readings over a limit for which no alert reached its topic within ``within_seconds``.
+
+    Both record streams are joined on topic, key and incident time.  Spark keeps a due alert in state
+    until one arrives or its time has run out, and then drops it.  ``delay`` is how far records may land out of order.
+    """
+    # Copies share their broker time, so the watermark bounds the dedup state too.
+    readings = readings_stream(envelopes).withWatermark("broker_time", delay).dropDuplicates([*RECORD_ID, "broker_time"])
+    due = (thresholds.route_alerts(readings, detected_at=F.lit(None), carry=["broker_time"])
+           .where("incident_timestamp is not null").drop("temperature", "humidity", "detected_at")
+           .withColumn("sensor_key", unquote(F.col("key"))))
+    # A filter on generated fields stays above the watermark, which so advances with every record of the alert topics.
+    fields = F.struct(F.col("topic").alias("sent_topic"), published.alert_key().alias("sent_key"),
+                      published.incident_seconds().alias("sent_incident"))
+    sent = (alert_envelopes.withColumnRenamed("timestamp", "sent_time").withWatermark("sent_time", delay)
+            .select("sent_time", F.inline(F.array(fields))).where("sent_incident is not null"))
+    arrived = ((F.col("out_topic") == F.col("sent_topic")) & F.col("sensor_key").eqNullSafe(F.col("sent_key"))
+               & (F.abs(F.col("incident_timestamp") - F.col("sent_incident")) <= 1e-6)
+               & (F.col("sent_time") >= F.col("broker_time"))
+               & (F.col("sent_time") <= F.expr(f"broker_time + interval {int(within_seconds)} seconds")))
+    return due.join(sent, arrived, "left_outer").where("sent_topic is null").select(
+        "topic", "partition", "offset", "out_topic", "key", "incident_timestamp", "broker_time")
+
+
+def start_undelivered_alerts(envelopes: DataFrame, alert_envelopes: DataFrame, path: str, checkpoint: str,
+                             within_seconds: int = 600, every: str | None = None) -> StreamingQuery:
+    """Append undelivered alerts to a table.
+
+    Time goes by the newest record of either stream: when the alert topics fall silent, which is
+    when alerts get lost, the readings still move it on.
+    """
+    spark, policy = envelopes.sparkSession, "spark.sql.streaming.multipleWatermarkPolicy"
+    before = spark.conf.get(policy)
+    # A query keeps the settings that it was started with.
+    spark.conf.set(policy, "max")
+    try:
+        return sinks.start_file_sink(undelivered_alerts(envelopes, alert_envelopes, within_seconds), path, checkpoint, every=every)
+    finally:
+        spark.conf.set(policy, before)
+
+
 def silent_sensor_stream(envelopes: DataFrame, silence_seconds: int = 600, delay: str = WATERMARK,
                          max_ahead: int | None = MAX_AHEAD_SECONDS) -> DataFrame:
     """Alerts for sensors that stop reporting for ``silence_seconds``.

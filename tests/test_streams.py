@@ -298,3 +298,29 @@ def test_console_prints_every_batch(spark, scratch):
     query = sinks.start_console(stream, f"{scratch}/c")
     sinks.drain(query)
     assert "Console" in query.recentProgress[0]["sink"]["description"] and query.recentProgress[0]["numInputRows"] > 240
+
+
+def test_undelivered_alerts(spark, data_dir, scratch):
+    due = core.routed_alerts(spark, data_dir).where("incident_timestamp is not null")
+    times = core.readings_decode(spark, data_dir).select("topic", "partition", "offset", "broker_time")
+    newest = max(df.agg(F.max("timestamp")).first()[0] for df in (tables.sensor_envelopes(spark, data_dir), tables.alert_envelopes(spark, data_dir)))
+    sent = {}
+    for r in reports.threshold_alerts_decode(spark, data_dir).where("incident_at is not null").collect():
+        sent.setdefault((r.topic, r.key), []).append((r.incident_at, r.broker_time))
+    expected = []
+    for r in due.join(times, ["topic", "partition", "offset"]).collect():
+        key = r.key[1:-1] if r.key and len(r.key) > 1 and r.key[0] == r.key[-1] == '"' else r.key
+        arrived = any(abs(at - r.incident_timestamp) <= 1e-6 and 0 <= (t - r.broker_time).total_seconds() <= 600
+                      for at, t in sent.get((r.out_topic, key), []))
+        if not arrived and (newest - r.broker_time).total_seconds() > 600:
+            expected.append((r.topic, r.partition, r.offset, r.out_topic))
+    assert expected
+
+    def start():
+        feeds = [read_envelope_files(spark, tables.table_path(data_dir, t)) for t in (tables.SENSOR_ENVELOPES, tables.ALERT_ENVELOPES)]
+        return jobs.start_undelivered_alerts(*feeds, f"{scratch}/t", f"{scratch}/c")
+
+    for _ in range(2):  # a restart reports nothing twice
+        sinks.drain(start())
+        got = spark.read.parquet(f"{scratch}/t").select("topic", "partition", "offset", "out_topic").collect()
+        assert sorted(map(tuple, got)) == sorted(expected)
