@@ -4,7 +4,7 @@ E-mail and IP addresses, card and phone numbers are found by pattern; these are
 seeds.  The two words before a seed are its context.  A context that mostly
 precedes seeds of one kind ("call me", "mail to") is likely to announce that kind, and
 other identifiers that it precedes, such as phone numbers in an unusual form, are
-likely to be of it.  Contexts and identifiers score each other over a few rounds,
+likely to be of it.  What a context finds teaches further contexts over a few rounds,
 and identifiers in contexts of high confidence are reported with the context's kind.
 """
 
@@ -32,7 +32,7 @@ LEAST_DIGITS = 4
 
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-# Different seeds that a context must precede, and the share of what it precedes that must be of one kind.
+# Different known values that a context must precede, and the share of what it precedes that must be of one kind.
 LEAST_SEEDS = 5
 CONFIDENCE = 0.6
 ROUNDS = 2
@@ -95,25 +95,40 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "text_id", F.concat(*(_placed("text", k, p) for k, p in patterns.items())).alias("spans"))
 
 
+def _confident(contexts: DataFrame) -> DataFrame:
+    """``context, score, learned``: the contexts that mostly precede values known to be of one kind."""
+    kinds = [F.when((F.col(f"known{k}") >= LEAST_SEEDS) & (F.col(f"weight{k}") >= CONFIDENCE * F.col("total")),
+                    F.struct((F.col(f"weight{k}") / F.col("total")).alias("score"), F.lit(k).alias("learned"))) for k in range(len(KINDS))]
+    return contexts.select("context", F.array_max(F.array(*kinds)).alias("best")).where("best is not null").select("context", "best.*")
+
+
 def learned_contexts(spans: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``context, learned``: contexts of high confidence with the rank of their kind."""
+    """``context, learned``: contexts of high confidence with the rank of their kind.
+
+    At first only pattern matches are known.  In each round identifiers take the score of their best confident
+    context, and so become known to all other contexts, which may turn confident in their turn.  A context keeps
+    the score that it was accepted with, so it never gains by what it found itself.
+    """
     kinds = range(len(KINDS))
     edges = (spans.select(F.inline("spans")).where("context is not null")
              .groupBy("context", "value", "rank").agg(F.lit(1).alias("one")).drop("one").checkpoint())
-    seeds = edges.groupBy("context").agg(F.count("*").alias("total"), *(F.count_if(F.col("rank") == k).alias(f"seeds{k}") for k in kinds))
-    seeds = seeds.where(F.greatest(*(f"seeds{k}" for k in kinds)) >= LEAST_SEEDS).checkpoint()
-    unknown = edges.where(F.col("rank") == len(KINDS)).select("context", "value").join(seeds.select("context"), "context").checkpoint()
-    scores = seeds.select("*", *((F.col(f"seeds{k}") / F.col("total")).alias(f"score{k}") for k in kinds))
+    seeds = (edges.groupBy("context").agg(F.count("*").alias("total"), *(F.count_if(F.col("rank") == k).alias(f"seeds{k}") for k in kinds))
+             .where(F.col("total") >= LEAST_SEEDS).checkpoint())
+    unknown = edges.where(F.col("rank") == len(KINDS)).select("context", "value")
+    sure = _confident(seeds.select("context", "total", *(F.col(f"seeds{k}").alias(f"{name}{k}") for k in kinds for name in ("known", "weight")))).checkpoint()
     for _ in range(rounds):
-        # An identifier is of a kind unless all of its contexts are wrong about it.
-        instances = unknown.join(scores, "context").groupBy("value").agg(*(
-            (1 - F.exp(F.sum(F.log(1 - F.least(f"score{k}", F.lit(0.999)))))).alias(f"held{k}") for k in kinds))
-        gained = unknown.join(instances, "value").groupBy("context").agg(*(F.sum(f"held{k}").alias(f"gained{k}") for k in kinds))
-        scores = seeds.join(gained, "context", "left").select(*seeds.columns, *(
-            ((F.col(f"seeds{k}") + F.coalesce(f"gained{k}", F.lit(0.0))) / F.col("total")).alias(f"score{k}") for k in kinds)).checkpoint()
-    sure = [F.when((F.col(f"seeds{k}") >= LEAST_SEEDS) & (F.col(f"score{k}") >= CONFIDENCE),
-                   F.struct(F.col(f"score{k}").alias("score"), F.lit(k).alias("rank"))) for k in kinds]
-    return scores.select("context", F.array_max(F.array(*sure)).getField("rank").alias("learned")).where("learned is not null")
+        near, _ = checked_broadcast(sure)
+        found = unknown.join(near, "context").groupBy("value").agg(F.max(F.struct("score", "learned")).alias("best")).select("value", "best.*")
+        gained = unknown.join(found, "value").groupBy("context").agg(
+            *(F.count_if(F.col("learned") == k).alias(f"found{k}") for k in kinds),
+            *(F.sum(F.when(F.col("learned") == k, F.col("score")).otherwise(0.0)).alias(f"gained{k}") for k in kinds))
+        more = _confident(seeds.join(gained, "context").join(near, "context", "left_anti").select(
+            "context", "total", *((F.col(f"seeds{k}") + F.col(f"found{k}")).alias(f"known{k}") for k in kinds),
+            *((F.col(f"seeds{k}") + F.col(f"gained{k}")).alias(f"weight{k}") for k in kinds))).checkpoint()
+        if more.isEmpty():
+            break
+        sure = sure.unionByName(more)
+    return sure.select("context", "learned")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
