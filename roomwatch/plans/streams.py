@@ -108,20 +108,18 @@ def threshold_alert_routing_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 def _ingest(spark: SparkSession, data_dir: str) -> str:
     base = run_dir(spark, "ingest")
-    for q in jobs.start_ingest(_sensor_stream(spark, data_dir), f"{base}/readings", f"{base}/quarantine",
-                               f"{base}/checkpoint"):
-        sinks.drain(q)
+    sinks.drain(jobs.start_ingest(_sensor_stream(spark, data_dir), f"{base}/readings", f"{base}/quarantine", f"{base}/checkpoint"))
     return base
 
 
 def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean readings table landed by the ingest stream, partitioned by event date."""
-    return spark.read.parquet(f"{_ingest(spark, data_dir)}/readings")
+    return spark.read.parquet(f"{_ingest(spark, data_dir)}/readings").drop("batch_id")
 
 
 def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records the ingest stream set aside, with the first reason that applies."""
-    return spark.read.parquet(f"{_ingest(spark, data_dir)}/quarantine")
+    return spark.read.parquet(f"{_ingest(spark, data_dir)}/quarantine").drop("batch_id")
 
 
 def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,28 +194,32 @@ def start_alert_service(envelopes: DataFrame, rules: DataFrame, path: str, check
 
 
 def start_ingest(envelopes: DataFrame, readings_path: str, quarantine_path: str, checkpoint: str,
-                 every: str | None = None, dedup_horizon: str | None = None) -> list[StreamingQuery]:
+                 every: str | None = None, dedup_horizon: str | None = None) -> StreamingQuery:
     """Land records as a clean readings table and a quarantine table.
 
     Usable readings (an event time and at least one measure) go to the
     readings table partitioned by ``event_date``; other records go to the
-    quarantine with the first reason that applies.  Both are file sinks with
-    their own checkpoint, so a restart adds nothing twice.
+    quarantine with the first reason that applies.  Each micro-batch is decoded once
+    for both, and written to partitions of its own, so a restart adds nothing twice.
     """
     cls = quality.payload_class(F.col("value")).alias("payload_class")
     raw = quality.raw_text(F.col("value")).alias("raw")
     r = dedup_records(readings_stream(envelopes, extra=[cls, raw]), dedup_horizon)
-    usable = F.col("event_time").isNotNull() & (F.col("temperature").isNotNull() | F.col("humidity").isNotNull())
-    good = r.where(usable).select(*READING_COLUMNS, utc_date(F.col("event_time")).alias("event_date"))
+    usable = F.coalesce(F.col("event_time").isNotNull() & (F.col("temperature").isNotNull() | F.col("humidity").isNotNull()), F.lit(False))
     reason = F.coalesce(F.col("payload_class"),
                         F.when(F.col("event_time").isNull(), "no_event_time"), F.lit("no_measure"))
-    bad = r.where(~F.coalesce(usable, F.lit(False))).select(
-        "topic", "partition", "offset", "broker_time", reason.alias("reason"), "raw")
-    return [
-        sinks.start_file_sink(good, readings_path, checkpoint + "/readings", partition_by=["event_date"],
-                              every=every),
-        sinks.start_file_sink(bad, quarantine_path, checkpoint + "/quarantine", every=every),
-    ]
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            good = batch.where(usable).select(*READING_COLUMNS, utc_date(F.col("event_time")).alias("event_date"))
+            sinks.write_batch_partition(good, readings_path, batch_id, ["event_date"])
+            bad = batch.where(~usable).select("topic", "partition", "offset", "broker_time", reason.alias("reason"), "raw")
+            sinks.write_batch_partition(bad, quarantine_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    return sinks.start_batches(r, land, checkpoint, mode="append", every=every)
 
 
 def start_record_dedup(envelopes: DataFrame, path: str, checkpoint: str, every: str | None = None,

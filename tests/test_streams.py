@@ -57,9 +57,15 @@ def test_ingest_and_quarantine(spark, data_dir):
     cols = ["topic", "partition", "offset", "sensor_id", "event_time", "temperature", "humidity", "event_date"]
     assert_same(streams.readings_ingest(spark, data_dir), good, cols)
     q = streams.readings_quarantine(spark, data_dir)
-    assert q.count() == len(rows) - len(good)
-    reasons = {r[0] for r in q.select("reason").distinct().collect()}
-    assert reasons <= {"null_value", "not_json", "not_object", "no_event_time", "no_measure"}
+    payloads = {(r.topic, r.partition, r.offset): r.payload_class for r in
+                reports.classified_readings(spark, data_dir).select("topic", "partition", "offset", "payload_class").collect()}
+    kept = {(r["topic"], r["partition"], r["offset"]) for r in good}
+    expected = {}
+    for r in rows:
+        place = r["topic"], r["partition"], r["offset"]
+        if place not in kept:
+            expected[place] = payloads[place] or ("no_event_time" if r["et"] is None else "no_measure")
+    assert {(r.topic, r.partition, r.offset): r.reason for r in q.collect()} == expected and q.count() == len(expected)
 
 
 def test_ingest_resumes_without_duplicates(spark, data_dir, scratch):
@@ -68,14 +74,13 @@ def test_ingest_resumes_without_duplicates(spark, data_dir, scratch):
     early = env.where(F.col("timestamp") < env.agg(F.percentile_approx("timestamp", 0.5)).collect()[0][0])
     late = env.subtract(early)
     early.write.parquet(src)
-    for _ in range(2):
-        for q in jobs.start_ingest(read_envelope_files(spark, src), f"{scratch}/readings", f"{scratch}/quarantine",
-                                   f"{scratch}/checkpoint"):
-            sinks.drain(q)
+    def ingest():
+        sinks.drain(jobs.start_ingest(read_envelope_files(spark, src), f"{scratch}/readings", f"{scratch}/quarantine", f"{scratch}/checkpoint"))
+
+    ingest()
+    ingest()
     late.write.mode("append").parquet(src)
-    for q in jobs.start_ingest(read_envelope_files(spark, src), f"{scratch}/readings", f"{scratch}/quarantine",
-                               f"{scratch}/checkpoint"):
-        sinks.drain(q)
+    ingest()
     landed = spark.read.parquet(f"{scratch}/readings")
     batch = core.readings_decode(spark, data_dir).where(
         F.col("event_time").isNotNull() & (F.col("temperature").isNotNull() | F.col("humidity").isNotNull()))
