@@ -18,6 +18,9 @@ from roomwatch.operators.broadcast import checked_broadcast
 from roomwatch.session import run_dir
 from roomwatch.sources.tables import read_table
 
+# Words that a document must share with benchmark items to be dropped for it.
+LEAST_SHARED_WORDS = 10
+
 
 def _matched(docs: DataFrame, texts: DataFrame, how: str) -> DataFrame:
     """Semi or anti join of the documents with ``texts(doc_id, text_id)``.
@@ -43,9 +46,12 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that share a passage with a benchmark item."""
+    """Drop documents that share a passage with a benchmark item.
+
+    Items of a few words, such as a plain "yes", are no passage that tells.
+    """
     found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return _matched(docs, found.where("n_hit > 0"), "left_anti")
+    return _matched(docs, found.where(F.col("n_hit") >= LEAST_SHARED_WORDS), "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
