@@ -37,7 +37,7 @@ from roomwatch.sources.tables import read_table
 # Text per counting shard: a few million bigrams, which a worker sorts in about 200 MB.
 SHARD_BYTES = 16 << 20
 # Tokens whose bigrams a task counts before it sends them on.
-TASK_TOKENS = 2_000_000
+TASK_TOKENS = 2_500_000
 
 START = np.uint64(1)
 END = np.uint64(2)
@@ -116,13 +116,14 @@ def _task_pairs(shards: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-        for batch in batches:
-            context, word, _ = sentences(batch.column(0))
-            waiting.append((context, word))
-            size += len(word)
-            if size >= TASK_TOKENS:
-                yield packed(waiting)
-                waiting, size = [], 0
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                context, word, _ = sentences(whole.column(0).slice(at, 500))
+                waiting.append((context, word))
+                size += len(word)
+                if size >= TASK_TOKENS:
+                    yield packed(waiting)
+                    waiting, size = [], 0
         if size:
             yield packed(waiting)
 
