@@ -19,6 +19,7 @@ what the discounts D take from them, so each distribution sums to one.
 
 from __future__ import annotations
 
+import mmap
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -245,16 +246,18 @@ def train(docs: DataFrame, path: str, text: str = "text") -> LanguageModel:
     return LanguageModel(path, tokens, vocabulary, unseen, bins)
 
 
-def mapped(folder: str, bins: int) -> list[tuple[np.ndarray, np.ndarray] | None]:
-    """Each bin's keys and values, mapped from its file."""
-    found: list[tuple[np.ndarray, np.ndarray] | None] = [None] * bins
+def mapped(folder: str, bins: int) -> list[tuple[np.ndarray, np.ndarray, mmap.mmap] | None]:
+    """Each bin's keys and values, mapped from its file, and the map itself."""
+    found: list[tuple[np.ndarray, np.ndarray, mmap.mmap] | None] = [None] * bins
     for name in os.listdir(folder):
         if name.startswith("bin="):
             file = next(x for x in os.listdir(f"{folder}/{name}") if x.startswith("part-"))
-            data = np.memmap(f"{folder}/{name}/{file}", np.uint8, "r")
+            with open(f"{folder}/{name}/{file}", "rb") as opened:
+                pages = mmap.mmap(opened.fileno(), 0, access=mmap.ACCESS_READ)
+            data = np.frombuffer(pages, np.uint8)
             n = int(data[:8].view(np.int64)[0])
             body = data[8:8 + (len(data) - 8) // 8 * 8]
-            found[int(name[4:])] = body[:8 * n].view(np.uint64), body[8 * n:].view(np.float64).reshape(-1, n)
+            found[int(name[4:])] = body[:8 * n].view(np.uint64), body[8 * n:].view(np.float64).reshape(-1, n), pages
     return found
 
 
@@ -270,6 +273,8 @@ def lookup(files: list, keys: np.ndarray, missing: tuple[float, ...]) -> np.ndar
         at = np.minimum(np.searchsorted(file[0], own), len(file[0]) - 1)
         hit = file[0][at] == own
         out[:, edges[i]:edges[i + 1]][:, hit] = file[1][:, at[hit]]
+        # Lookups touch most of a file.  Without this, each worker would come to hold the whole model.
+        file[2].madvise(mmap.MADV_DONTNEED)
     return out[:, where]
 
 
