@@ -14,10 +14,16 @@ same shingles in both, so one signature per segment finds every similar pair.
   additional signatures against the chance matches, band by band.
 * Slack.  There are more segments than the argument needs, so similar sets share
   more signatures than one.  A set may therefore ignore as many matches as its
-  slack, and ignores the ones that cost most: empty segments, and signatures that
-  many unrelated texts share because of a common passage.  A shingle alone in a
-  one-deletion segment takes one of the slack: a partner without it has an empty
-  segment there, so this one difference costs two.
+  slack, and ignores the ones that cost most: empty segments, which are never
+  signed, and signatures that many unrelated texts share because of a common
+  passage.  A shingle alone in a one-deletion segment takes one of the slack: a
+  partner without it has an empty segment there, so this one difference costs two.
+* Thin sets.  Sets with more empty segments than slack, mostly those of short
+  texts, may share nothing but empty segments with each other.  They also sign
+  a segment that is never empty: their shingles of lowest hash.  The lowest two
+  that similar sets share are among the lowest 2 + d of either, d being the
+  number of its shingles that a partner may lack.  So a thin set signs every two
+  of these; a large one, for which those would be many, signs each alone.
 
 A sketch of 512 bits, each the parity of the shingles that fall on it, rules out most
 chance matches.  Two sketches never differ in more bits than the sets do in
@@ -32,6 +38,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +59,10 @@ CHANCE_COST = 20.0
 # 64-bit words of the parity sketch that rules pairs out before their sets are compared.
 SKETCH = [f"parity{i}" for i in range(8)]
 
+# Shingles in a signature of a thin set, and the most missing shingles for which so many are combined.
+LOWEST = 2
+MOST_MISSING = 10
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -87,6 +98,10 @@ def band_of(size: np.ndarray) -> np.ndarray:
     return np.floor(np.log(np.maximum(size, 1)) / np.log(BAND_RATIO) + 1e-9).astype(np.int64)
 
 
+def band_top(band: int) -> int:
+    return int(np.ceil(BAND_RATIO ** (band + 1)))
+
+
 def allocate(top: int, similarity: float = SIMILARITY) -> tuple[int, int, int]:
     """``(segments, deletions, slack)`` for sets of at most ``top`` shingles.
 
@@ -107,10 +122,29 @@ def allocate(top: int, similarity: float = SIMILARITY) -> tuple[int, int, int]:
     return needed - deletions, deletions, slack
 
 
+def lowest_signatures(shingles: np.ndarray, starts: np.ndarray, size: np.ndarray, top: int,
+                      similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(sums, rows)``: combinations of the lowest shingles of sets of one band, and the set of each.
+
+    ``starts`` and ``size`` say where each set lies in ``shingles``.  Any two different sets that are similar
+    share a combination.
+    """
+    together = 1
+    if top * (1 - similarity) <= MOST_MISSING:
+        # Different sets that are similar share at least this many.
+        together = max(1, min(LOWEST, int(np.ceil(similarity / (1 - similarity) - 1e-9)))) if similarity < 1 else LOWEST
+    width = np.minimum(size, together + np.floor(size * (1 - similarity) + 1e-9).astype(np.int64))
+    for w in np.unique(width[width >= together]).tolist():
+        rows = np.flatnonzero(width == w)
+        chosen = np.array(list(combinations(range(w), together)))
+        low = mix(shingles[starts[rows][:, None] + np.arange(w)] ^ _GOLDEN)
+        yield low[:, chosen].sum(axis=2, dtype=np.uint64).ravel(), np.repeat(rows, len(chosen))
+
+
 def _signatures(shingles: np.ndarray, bounds: np.ndarray, ids: np.ndarray, size: np.ndarray, band: np.ndarray,
                 similarity: float) -> Iterator[tuple[np.ndarray, ...]]:
     """``(key, set, size, band, weight, slack)`` columns of the given sets in the given bands."""
-    plans = {b: allocate(int(np.ceil(BAND_RATIO ** (b + 1))), similarity) for b in np.unique(band).tolist()}
+    plans = {b: allocate(band_top(b), similarity) for b in np.unique(band).tolist()}
     segments, deletions, slack = (np.array([plans[b][i] for b in band.tolist()], np.int64) for i in range(3))
     owner = np.repeat(np.arange(len(ids)), size)
     segment = ((shingles >> np.uint64(32)) * segments[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
@@ -130,25 +164,28 @@ def _signatures(shingles: np.ndarray, bounds: np.ndarray, ids: np.ndarray, size:
         return key, ids[own], size[own], band[own], np.where(seg < deletions[own], 2, 1), np.clip(left[own], -1, 99)
 
     yield rows(sums, own, seg)
-    near = np.repeat(seg < deletions[own], counts)
+    near = np.repeat((seg < deletions[own]) & (counts > 1), counts)
     yield rows((np.repeat(sums, counts) - parts)[near], owner[near], segment[near])
-    for i in np.flatnonzero(left < 0).tolist():  # no slack for the empty segments: sign them as well
-        empty = np.setdiff1d(np.arange(segments[i]), seg[own == i])
-        yield rows(np.zeros(len(empty), np.uint64), np.full(len(empty), i), empty)
+    thin, first = left < 0, np.cumsum(size) - size
+    for b in np.unique(band[thin]).tolist():
+        at = np.flatnonzero(thin & (band == b))
+        for sums, rows_of in lowest_signatures(shingles, first[at], size[at], band_top(b), similarity):
+            # Numbered after all segments.
+            yield rows(sums, at[rows_of], np.full(len(sums), 1_000_000))
 
 
 def _signed(words: int, similarity: float):
     """Signatures of every set, each set once for a task however often it repeats."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
+        seen: set[int] = set()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 shingles, bounds = shingle_sets(whole.column(0).slice(at, 500), words)
                 ids, size = set_ids(shingles, bounds), np.diff(bounds)
                 new = np.zeros(len(ids), bool)
                 new[np.unique(ids, return_index=True)[1]] = True
-                new &= (size > 0) & ~np.isin(ids, seen)
-                seen = np.concatenate([seen, ids[new]])
+                new &= (size > 0) & np.array([i not in seen for i in ids.tolist()], bool)
+                seen.update(ids[new].tolist())
                 band = band_of(size)
                 for higher in (0, 1):
                     take = new if not higher else new & (band_of(np.floor(size / similarity + 1e-9)) > band)

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -283,6 +284,28 @@ def test_isolated_borderline_pairs_are_linked(spark):
     assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
 
 
+def test_short_near_copies_are_linked(spark):
+    # Five to fourteen words; the second text of each pair lacks as many shingles as it may, or has another last word.
+    texts = []
+    for pair in range(600):
+        parts = [f"s{pair}w{i}" for i in range(5 + pair % 10)]
+        shingles = len(parts) - 4
+        other = parts[:len(parts) - shingles // 5] if shingles > 4 else parts
+        if shingles >= 9 and pair % 20 < 10:
+            other = [*parts[:-1], "other"]
+        texts += [" ".join(parts), " ".join(other)]
+    found = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
+@pytest.mark.parametrize("words", [10, 14, 24, 40])
+def test_unrelated_short_texts_share_no_large_key(words):
+    texts = pa.array([" ".join(f"u{text}w{i}" for i in range(words)) for text in range(8000)])
+    signed = near_duplicates._signed(near_duplicates.WORDS, near_duplicates.SIMILARITY)
+    keys = np.concatenate([b.column(0).to_numpy() for b in signed(iter([pa.record_batch([texts], ["text"])]))])
+    assert np.unique(keys, return_counts=True)[1].max() < 20
+
+
 def test_near_copies_of_unnamed_and_equally_named_texts(spark):
     near = [" ".join([*text.split()[:-3], "other", "last", "words"]) for text in PLAIN]
     rows = [(None, PLAIN[0]), (7, near[0]), (5, PLAIN[1]), (5, PLAIN[2]), (3, near[1]), (4, near[2]), (None, PLAIN[3]), (None, near[3])]
