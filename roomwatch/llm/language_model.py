@@ -35,8 +35,8 @@ from roomwatch.llm.hashing import mix, word_hashes
 from roomwatch.session import run_dir
 from roomwatch.sources.tables import read_table
 
-# Text per counting shard: a few million bigrams, which a worker sorts in about 200 MB.
-SHARD_BYTES = 16 << 20
+# Text per counting shard and per file: a million or two of bigrams, which a worker sorts or packs in about 100 MB.
+SHARD_BYTES = 8 << 20
 # Tokens whose bigrams a task counts before it sends them on.
 TASK_TOKENS = 2_500_000
 
@@ -246,41 +246,47 @@ def train(docs: DataFrame, path: str, text: str = "text") -> LanguageModel:
     return LanguageModel(path, tokens, vocabulary, unseen, bins)
 
 
-def mapped(folder: str, bins: int) -> list[tuple[np.ndarray, np.ndarray, mmap.mmap] | None]:
-    """Each bin's keys and values, mapped from its file, and the map itself."""
-    found: list[tuple[np.ndarray, np.ndarray, mmap.mmap] | None] = [None] * bins
+def model_files(folder: str, bins: int) -> list[str | None]:
+    """The path of each bin's file, None for bins without one."""
+    found: list[str | None] = [None] * bins
     for name in os.listdir(folder):
         if name.startswith("bin="):
             file = next(x for x in os.listdir(f"{folder}/{name}") if x.startswith("part-"))
-            with open(f"{folder}/{name}/{file}", "rb") as opened:
-                pages = mmap.mmap(opened.fileno(), 0, access=mmap.ACCESS_READ)
-            data = np.frombuffer(pages, np.uint8)
-            n = int(data[:8].view(np.int64)[0])
-            body = data[8:8 + (len(data) - 8) // 8 * 8]
-            found[int(name[4:])] = body[:8 * n].view(np.uint64), body[8 * n:].view(np.float64).reshape(-1, n), pages
+            found[int(name[4:])] = f"{folder}/{name}/{file}"
     return found
 
 
-def lookup(files: list, keys: np.ndarray, missing: tuple[float, ...]) -> np.ndarray:
-    """Value rows of every key, ``missing`` where the model has none."""
+def _found_in(path: str, wanted: np.ndarray, out: np.ndarray) -> None:
+    """Fill in the columns of ``out`` for the wanted keys that the file holds."""
+    with open(path, "rb") as opened, mmap.mmap(opened.fileno(), 0, access=mmap.ACCESS_READ) as pages:
+        n = int.from_bytes(pages[:8], "little")
+        keys = np.frombuffer(pages, np.uint64, n, 8)
+        values = np.frombuffer(pages, np.float64, n * len(out), 8 + 8 * n).reshape(-1, n)
+        at = np.minimum(np.searchsorted(keys, wanted), n - 1)
+        hit = keys[at] == wanted
+        out[:, hit] = values[:, at[hit]]
+        # The map can only close once no array refers to it.
+        del keys, values
+
+
+def lookup(files: list[str | None], keys: np.ndarray, missing: tuple[float, ...]) -> np.ndarray:
+    """Value rows of every key, ``missing`` where the model has none.
+
+    Each file is mapped only while it is searched.  So a worker has one map open however many
+    files there are, and never comes to hold the whole model.
+    """
     wanted, where = np.unique(keys, return_inverse=True)
     out = np.repeat(np.array(missing)[:, None], len(wanted), axis=1)
     edges = np.searchsorted(_bin(wanted, len(files)), np.arange(len(files) + 1))
     for i, file in enumerate(files):
-        own = wanted[edges[i]:edges[i + 1]]
-        if file is None or not len(own):
-            continue
-        at = np.minimum(np.searchsorted(file[0], own), len(file[0]) - 1)
-        hit = file[0][at] == own
-        out[:, edges[i]:edges[i + 1]][:, hit] = file[1][:, at[hit]]
-        # Lookups touch most of a file.  Without this, each worker would come to hold the whole model.
-        file[2].madvise(mmap.MADV_DONTNEED)
+        if file is not None and edges[i] < edges[i + 1]:
+            _found_in(file, wanted[edges[i]:edges[i + 1]], out[:, edges[i]:edges[i + 1]])
     return out[:, where]
 
 
 def _scored(model: LanguageModel, folder: str):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_files, pair_files = (mapped(f"{opened_folder(folder)}/{x}", model.bins) for x in ("words", "pairs"))
+        word_files, pair_files = (model_files(f"{opened_folder(folder)}/{x}", model.bins) for x in ("words", "pairs"))
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
