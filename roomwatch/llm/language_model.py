@@ -39,6 +39,8 @@ from roomwatch.sources.tables import read_table
 SHARD_BYTES = 8 << 20
 # Tokens whose bigrams a task counts before it sends them on.
 TASK_TOKENS = 2_500_000
+# Packed bigrams in a batch that a task sends.
+BATCH_BYTES = 4 << 20
 
 START = np.uint64(1)
 END = np.uint64(2)
@@ -105,15 +107,26 @@ def _unpacked(blob: bytes) -> tuple[np.ndarray, ...]:
 
 
 def _task_pairs(shards: int):
-    def packed(waiting: list) -> pa.RecordBatch:
-        context, word, counts = counted(*(np.concatenate(x) for x in zip(*waiting, strict=True)))
-        shard = (pair_hash(context, word) % np.uint64(shards)).astype(np.int64)
+    def batch_of(ids: list[int], pairs: list[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), pa.array(pairs, pa.binary())], ["shard", "pairs"])
+
+    def packed(waiting: list) -> Iterator[pa.RecordBatch]:
+        context, word = (np.concatenate(x) for x in zip(*waiting, strict=True))
+        waiting.clear()
+        shard = (pair_hash(context, word) % np.uint64(shards)).astype(np.int32)
         order = np.argsort(shard, kind="stable")
         ids, starts = np.unique(shard[order], return_index=True)
-        parts = np.split(order, starts[1:])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int32()), pa.array([_packed(context[p], word[p], counts[p]) for p in parts], pa.binary())],
-            ["shard", "pairs"])
+        # Shard by shard and in small batches, so that neither side holds a second copy of all pairs.
+        named, pairs, size = [], [], 0
+        for i, own in zip(ids.tolist(), np.split(order, starts[1:]), strict=True):
+            named.append(i)
+            pairs.append(_packed(*counted(context[own], word[own])))
+            size += len(pairs[-1])
+            if size >= BATCH_BYTES:
+                yield batch_of(named, pairs)
+                named, pairs, size = [], [], 0
+        if named:
+            yield batch_of(named, pairs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -123,10 +136,10 @@ def _task_pairs(shards: int):
                 waiting.append((context, word))
                 size += len(word)
                 if size >= TASK_TOKENS:
-                    yield packed(waiting)
-                    waiting, size = [], 0
+                    yield from packed(waiting)
+                    size = 0
         if size:
-            yield packed(waiting)
+            yield from packed(waiting)
 
     return run
 
