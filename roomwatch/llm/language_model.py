@@ -111,16 +111,17 @@ def _task_pairs(shards: int):
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), pa.array(pairs, pa.binary())], ["shard", "pairs"])
 
     def packed(waiting: list) -> Iterator[pa.RecordBatch]:
-        context, word = (np.concatenate(x) for x in zip(*waiting, strict=True))
+        word, shard = (np.concatenate(x) for x in zip(*waiting, strict=True))
         waiting.clear()
-        shard = (pair_hash(context, word) % np.uint64(shards)).astype(np.int32)
         order = np.argsort(shard, kind="stable")
         ids, starts = np.unique(shard[order], return_index=True)
         # Shard by shard and in small batches, so that neither side holds a second copy of all pairs.
         named, pairs, size = [], [], 0
         for i, own in zip(ids.tolist(), np.split(order, starts[1:]), strict=True):
             named.append(i)
-            pairs.append(_packed(*counted(context[own], word[own])))
+            # The word before, or the start of a text after the end of another; the last token is an end too.
+            before = word[own - 1]
+            pairs.append(_packed(*counted(np.where(before == END, START, before), word[own])))
             size += len(pairs[-1])
             if size >= BATCH_BYTES:
                 yield batch_of(named, pairs)
@@ -133,7 +134,7 @@ def _task_pairs(shards: int):
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 context, word, _ = sentences(whole.column(0).slice(at, 500))
-                waiting.append((context, word))
+                waiting.append((word, (pair_hash(context, word) % np.uint64(shards)).astype(np.int32)))
                 size += len(word)
                 if size >= TASK_TOKENS:
                     yield from packed(waiting)
