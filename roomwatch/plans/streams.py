@@ -18,7 +18,7 @@ from roomwatch.plans.core import ALERT_MESSAGE_SCHEMA, JSON_UTC, typed_rules
 from roomwatch.session import run_dir
 from roomwatch.sources import tables
 from roomwatch.sources.schemas import RULE_COLUMNS, RULE_TEXT_SCHEMA
-from roomwatch.streaming import jobs, sinks
+from roomwatch.streaming import compaction, jobs, sinks
 from roomwatch.streaming.sources import read_envelope_files, replay_by_arrival
 
 # Steps in which a feed is replayed.
@@ -122,6 +122,12 @@ def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_ingest(spark, data_dir)}/quarantine").drop("batch_id")
 
 
+def readings_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files of each day before and after the landed readings table is rewritten in few large files."""
+    base = _ingest(spark, data_dir)
+    return compaction.compact_days(spark, f"{base}/readings", f"{base}/compacted")
+
+
 def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker record once, however often it landed, written by a stream."""
     base = run_dir(spark, "record-dedup")
