@@ -171,6 +171,14 @@ def test_alert_counts_and_rule_stream(spark, data_dir):
     assert_same(streams.rule_stream_scan(spark, data_dir), exp, cols)
 
 
+def test_rule_stream_reads_a_folder_of_rule_files(spark, scratch):
+    text = [(str(i), "0", "55", "-999", "-999", str(200 + i), "dry") for i in range(3)]
+    for row in text:
+        spark.createDataFrame([row], RULE_TEXT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/alert_rules.parquet")
+    found = streams.rule_stream_scan(spark, scratch)
+    assert sorted((r.id, r.humidity_max, r.code) for r in found.collect()) == [(i, 55.0, 200 + i) for i in range(3)]
+
+
 def test_silent_sensor_alerts(spark, data_dir):
     got = streams.stream_silent_sensor_alerts(spark, data_dir)
     bad = got.where(F.col("silent_since") != F.col("last_event_time") + F.make_interval(mins=F.lit(10)))
