@@ -337,3 +337,22 @@ def test_undelivered_alerts(spark, data_dir, scratch):
         sinks.drain(start())
         got = spark.read.parquet(f"{scratch}/t").select("topic", "partition", "offset", "out_topic").collect()
         assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_alerts_of_a_busy_sensor_wait_apart(spark, scratch):
+    """Made-up records of one sensor that is too hot every second; one alert was sent, its time rounded to just below a full second."""
+    def feed(name, rows):
+        table = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp long, timestampType int")
+        table.withColumn("timestamp", F.timestamp_seconds("timestamp")).write.parquet(f"{scratch}/{name}")
+        return read_envelope_files(spark, f"{scratch}/{name}")
+
+    seconds = range(START, START + 1000)
+    readings = feed("readings", [(b'"k"', f'{{"id": 1, "timestamp": {t}, "temperature": 45, "humidity": 50}}'.encode(),
+                                  "site1_building_sensors", 0, t, t, 0) for t in seconds])
+    sent = feed("sent", [(b'"k"', f'{{"incident_timestamp": {START + 4}.9999995, "temperature": 45}}'.encode(), "site1_temperature_alert", 0, 0, START + 9, 0)])
+    sinks.drain(jobs.start_undelivered_alerts(readings, sent, f"{scratch}/t", f"{scratch}/c"))
+    lost = {r.offset - START for r in spark.read.parquet(f"{scratch}/t").collect()}
+    assert lost == set(range(399)) - {5}
+    join = spark.read.format("state-metadata").load(f"{scratch}/c").where("operatorName = 'symmetricHashJoin'").first().operatorId
+    waiting = spark.read.format("statestore").option("operatorId", join).option("joinSide", "left").load(f"{scratch}/c")
+    assert waiting.count() > 500 and waiting.groupBy("key").count().agg(F.max("count")).first()[0] == 1
