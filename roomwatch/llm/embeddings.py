@@ -8,9 +8,10 @@ close vectors stay within budget in at least one block.
 
 Every block is a range join of its own.  Its first two coordinates place a vector in
 a grid of cells as wide as the budget's radius, so partners lie in the same cell or in
-one beside it.  A cell's vectors are split into tiles of bounded size, and each pair
-of tiles is one unit of work, which keeps a crowded cell from landing in one task.
-Equal vectors are compared once and counted as often as they occur.
+one beside it.  A cell's vectors are split into tiles of bounded size, each packed into
+one row, and tiles are compared in pairs, which keeps a crowded cell from landing in one task.
+Tasks read the tiles where they lie: each vector is written once for every block, however many
+tiles it is compared with.  Equal vectors are compared once and counted as often as they occur.
 
 A pair counts only in the first block where it is within budget, so the union over the
 blocks needs no list of pairs: tasks return each vector's number of links and
@@ -29,8 +30,10 @@ from roomwatch.sources.tables import read_table
 
 COSINE = 0.9
 BLOCK_SIZE = 16
-# Vectors that one side of a unit of work holds, about.
-TILE = 2048
+# Vectors that a tile holds, about.
+TILE = 4096
+# Bytes of tiles that a task holds while it pairs them with others, about.
+PART_BYTES = 64_000_000
 
 
 def rotation(size: int, seed: int = 7) -> np.ndarray:
@@ -80,25 +83,36 @@ def connected_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
+def _packed(table: pa.Table) -> pa.Table:
+    """One tile's vectors as a single row."""
+    vectors = table.column("vector").combine_chunks().flatten().to_numpy()
+    place = {c: table.column(c)[:1] for c in ("size", "block", "x", "y", "tile")}
+    return pa.table(place | {"ids": [table.column("id").to_numpy().tobytes()], "copies": [table.column("copies").to_numpy().tobytes()],
+                             "vectors": [vectors.tobytes()]})
+
+
 def _linked(cosine: float):
-    """Links of one pair of tiles: each vector's number, and a star over each component."""
-    def compare(table: pa.Table) -> pa.Table:
-        ids, copies = (table.column(c).to_numpy() for c in ("id", "copies"))
-        first = table.column("first").to_numpy(zero_copy_only=False)
-        second = table.column("second").to_numpy(zero_copy_only=False)
-        number = table.column("block")[0].as_py()
-        vectors = np.array(table.column("vector").to_pylist(), np.float64)
-        units = unit_vectors(vectors)
-        size = vectors.shape[1]
+    """Links of each pair of tiles: each vector's number, and a star over each component."""
+    def run(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield compare({c: batch.column(c)[row] for c in batch.schema.names})
+
+    def compare(pair: dict) -> pa.RecordBatch:
+        size, number, alone = (pair[c].as_py() for c in ("size", "block", "alone"))
+        sides = ("",) if alone else ("", "_2")
+        ids, copies, vectors = (np.concatenate([np.frombuffer(pair[c + side].as_buffer(), kind) for side in sides])
+                                for c, kind in (("ids", np.int64), ("copies", np.int64), ("vectors", np.float64)))
+        units = unit_vectors(vectors.reshape(-1, size))
         turned, blocks = units @ rotation(size), blocks_of(size)
-        left, right = np.flatnonzero(first), np.flatnonzero(second)
+        left = np.arange(len(pair["ids"].as_buffer()) // 8)
+        right = left if alone else np.arange(len(left), len(ids))
         found = []
         for at in range(0, len(left), 512):
             i, j = np.nonzero(units[left[at:at + 512]] @ units[right].T >= cosine)
             i, j = left[at:at + 512][i], right[j]
             # Within a tile every pair shows twice.
-            own = (ids[i] < ids[j]) | ~(first[j] & second[i])
-            i, j = i[own & (i != j)], j[own & (i != j)]
+            i, j = i[i < j], j[i < j]
             for part in range(0, len(i), 50_000):
                 p, q = i[part:part + 50_000], j[part:part + 50_000]
                 apart = (turned[p] - turned[q]) ** 2
@@ -109,8 +123,9 @@ def _linked(cosine: float):
         a, b = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (left[:0], left[:0])
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         hit = np.flatnonzero(links)
-        return pa.table({"id": ids[hit], "links": links[hit].astype(np.int64), "hub": ids[connected_labels(a, b, len(ids))[hit]]})
-    return compare
+        hubs = ids[connected_labels(a, b, len(ids))[hit]]
+        return pa.RecordBatch.from_arrays([pa.array(ids[hit]), pa.array(links[hit].astype(np.int64)), pa.array(hubs)], ["id", "links", "hub"])
+    return run
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = COSINE, tile: int = TILE) -> DataFrame:
@@ -131,29 +146,23 @@ def linked_vectors(vectors: DataFrame, cosine: float = COSINE, tile: int = TILE)
              .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least"), F.any_value("vector").alias("vector")).checkpoint())
     cells = known.select("id", "vector").mapInArrow(_cells(cosine), "id long, size long, block long, x long, y long").checkpoint()
     place = ["size", "block", "x", "y"]
-    counts = cells.groupBy(*place).agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    tiled = (cells.join(counts, place).withColumn("tile", F.pmod(F.xxhash64("id", F.lit(1)), F.col("tiles"))))
+    counts = cells.groupBy(*place).agg(F.count("*").alias("n"), F.ceil(F.count("*") / tile).alias("tiles")).checkpoint()
+    tiled = (cells.join(counts, place).join(known.select("id", "copies", "vector"), "id")
+             .withColumn("tile", F.pmod(F.xxhash64("id", F.lit(1)), F.col("tiles"))))
+    parts = int((counts.agg(F.sum(F.col("n") * F.col("size") * 8)).first()[0] or 0) / PART_BYTES) + 8
+    tiles = (tiled.select(*place, "tile", "id", "copies", "vector").groupBy(*place, "tile")
+             .applyInArrow(_packed, "size long, block long, x long, y long, tile long, ids binary, copies binary, vectors binary")
+             .repartition(parts).checkpoint())
+    others = tiles.select(*(F.col(c).alias(f"{c}_2") for c in tiles.columns))
+    dx, dy = F.col("x_2") - F.col("x"), F.col("y_2") - F.col("y")
+    same = (dx == 0) & (dy == 0)
     # Half of the cells around each cell, so that two cells meet once.
-    beside = F.array(*(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                       for dx, dy in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))))
-    one = counts.select(*place, F.col("tiles").alias("tiles_a"), F.inline(beside))
-    other = counts.select("size", "block", F.col("x").alias("x2"), F.col("y").alias("y2"), F.col("tiles").alias("tiles_b"))
-    met = (one.withColumn("x2", F.col("x") + F.col("dx")).withColumn("y2", F.col("y") + F.col("dy"))
-           .join(other, ["size", "block", "x2", "y2"]))
-    same = (F.col("dx") == 0) & (F.col("dy") == 0)
-    met = (met.withColumn("a", F.explode(F.sequence(F.lit(0), F.col("tiles_a") - 1)))
-           .withColumn("b", F.explode(F.sequence(F.lit(0), F.col("tiles_b") - 1))).where(~same | (F.col("a") <= F.col("b"))))
-    sides = F.array(F.struct(F.col("x").alias("sx"), F.col("y").alias("sy"), F.col("a").alias("tile"), F.lit(True).alias("first"),
-                             (same & (F.col("a") == F.col("b"))).alias("second")),
-                    F.struct(F.col("x2").alias("sx"), F.col("y2").alias("sy"), F.col("b").alias("tile"), F.lit(False).alias("first"),
-                             F.lit(True).alias("second")))
-    units = (met.select("size", "block", F.struct("size", "block", "x", "y", "x2", "y2", "a", "b").alias("unit"), F.inline(sides),
-                        (same & (F.col("a") == F.col("b"))).alias("alone"))
-             .where("first or not alone").select("size", "block", F.col("sx").alias("x"), F.col("sy").alias("y"), "tile",
-                                                 F.xxhash64("unit").alias("unit"), "first", "second"))
-    work = tiled.drop("tiles").join(units, [*place, "tile"]).join(known.select("id", "copies", "vector"), "id")
-    found = (work.select("unit", "block", "id", "copies", "vector", "first", "second").groupBy("unit")
-             .applyInArrow(_linked(cosine), "id long, links long, hub long").checkpoint())
+    beside = ((dx == 0) & (dy == 1)) | ((dx == 1) & dy.between(-1, 1)) | (same & (F.col("tile") <= F.col("tile_2")))
+    # Each task pairs two parts of the tiles as they were written; a shuffle would copy every tile for each of its partners.
+    met = (tiles.hint("shuffle_replicate_nl").join(others, (F.col("size") == F.col("size_2")) & (F.col("block") == F.col("block_2")) & beside)
+           .select("size", "block", (same & (F.col("tile") == F.col("tile_2"))).alias("alone"), "ids", "copies", "vectors",
+                   "ids_2", "copies_2", "vectors_2"))
+    found = met.mapInArrow(_linked(cosine), "id long, links long, hub long").checkpoint()
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("src"), F.col("hub").alias("dst")))
     named = known.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
