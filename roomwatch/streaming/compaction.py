@@ -63,16 +63,19 @@ def compact_days(spark: SparkSession, source: str, target: str, rows_per_file: i
     def counts(table: DataFrame) -> dict:
         return {(r.day, r.batch_id): (r.n, r.files) for r in _by_day(table).drop("event_date").collect()}
 
-    done = counts(written())
+    done, before = counts(written()), counts(_with_files(landed))
     # An earlier run's newest batch stays apart too, where ingest has gone on since.
-    apart = {number for _, number in done} | {landed.agg(F.max("batch_id")).first()[0]}
+    apart = {number for _, number in done} | {max((number for _, number in before), default=SETTLED)}
     batch = F.when(F.col("batch_id").isin(*apart), F.col("batch_id")).otherwise(SETTLED).cast("int")
-    rows = _with_files(landed).withColumn("batch_id", batch)
-    wanted = counts(rows)
+    rows = landed.withColumn("batch_id", batch)
+    wanted = {}
+    for (day, number), (n, files) in before.items():
+        place = day, number if number in apart else SETTLED
+        wanted[place] = tuple(map(sum, zip(wanted.get(place, (0, 0)), (n, files), strict=True)))
     todo = [(*place, min(files, -(-n // rows_per_file))) for place, (n, files) in wanted.items() if done.get(place, (0, 0))[0] != n]
     for days in _jobs(todo):
         plan = spark.createDataFrame(days, "day int, batch_id int, parts int")
-        of_days = (rows.drop("file").withColumn("day", F.unix_date("event_date")).where(F.col("day").between(days[0][0], days[-1][0]))
+        of_days = (rows.withColumn("day", F.unix_date("event_date")).where(F.col("day").between(days[0][0], days[-1][0]))
                    .join(F.broadcast(plan), ["day", "batch_id"]))
         (of_days.repartition("batch_id", "event_date", F.pmod(F.xxhash64("offset"), F.col("parts"))).select(*landed.columns)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "event_date").parquet(target))
@@ -80,7 +83,9 @@ def compact_days(spark: SparkSession, source: str, target: str, rows_per_file: i
     differing = {k for k in wanted.keys() | done.keys() if wanted.get(k, (0, 0))[0] != done.get(k, (0, 0))[0]}
     if differing:
         raise RuntimeError(f"Compaction of {source} is not complete; days and batches that differ: {sorted(map(str, differing))}")
-    before = _by_day(_with_files(landed)).groupBy("event_date").agg(F.sum("files").alias("files_before"))
-    after = _by_day(written()).groupBy("event_date").agg(F.sum("n").alias("n_readings"), F.sum("files").alias("files_after"))
-    return (after.join(before, after.event_date.eqNullSafe(before.event_date))
-            .select(after.event_date, "n_readings", "files_before", "files_after"))
+    report = {}
+    for (day, number), (n, files) in done.items():
+        total = report.get(day, (0, 0, 0))
+        report[day] = total[0] + n, total[1] + wanted[day, number][1], total[2] + files
+    days = spark.createDataFrame([(day, *total) for day, total in report.items()], "day int, n_readings long, files_before long, files_after long")
+    return days.select(F.date_from_unix_date("day").alias("event_date"), "n_readings", "files_before", "files_after")
