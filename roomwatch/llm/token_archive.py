@@ -2,13 +2,13 @@
 
 Ids are range-coded in blocks of 4,096.  For each id the model has two guesses: the
 id that last followed the two ids before it, and the one that last followed the id before
-it.  Adaptive counts, kept for each degree of trust in the guesses, mix them with an
-adaptive order-0 distribution for all other ids.  Every block starts from the same
-state and has its own checksum, so a damaged block harms no other.  Numpy codes
+it.  Adaptive counts, kept for each degree of trust in the guesses, mix them with the
+order-0 distribution of the segment's ids for all others.  Every block starts from the
+same state and has its own checksum, so a damaged block harms no other.  Numpy codes
 the blocks of a segment side by side, one id of each at a time.
 
-A file is a row of segments, each with the ids and lengths of its documents, then
-its blocks.  Files follow each other in the order of document ids.
+A file is a row of segments, each with the ids and lengths of its documents, the
+order-0 distribution, then its blocks.  Files follow each other in the order of document ids.
 """
 
 from __future__ import annotations
@@ -29,57 +29,84 @@ from roomwatch.sources.tables import read_table
 
 BLOCK = 4096
 # Ids after which a task closes a segment: as many blocks are coded side by side.
-SEGMENT = 1 << 22
+SEGMENT = 1 << 23
 # Segments in a file, which so stays well under the 2 GB that Spark reads at once.
-FILE_SEGMENTS = 100
+FILE_SEGMENTS = 50
 MAGIC = b"TIDS"
-# Ids have fewer bits than this.
-CLASSES = 20
+# Ids have at most this many bits; an order-0 table divides as many parts between them.
+ID_BITS = 19
 
-_SLOTS = 4096
+_SLOT_BITS = 12
+_TRUST = 4
+_CHOICE_BITS = 13
 _WORD = np.uint64(32)
 _LEAST = np.uint64(1 << 32)
-_STEP = 24
-# Ids of each block after which the order-0 distribution takes in its new counts.
+# Ids of each block after which the choices take in their new counts.
 _SETTLE = 16
 
 
+class _Order0:
+    """How often each id comes in a segment, as parts of ``1 << ID_BITS``."""
+
+    def __init__(self, ids: np.ndarray, sizes: np.ndarray):
+        self.ids, self.sizes = ids.astype(np.uint32), sizes.astype(np.uint32)
+        self.size = np.zeros(int(ids[-1]) + 1, np.uint64)
+        self.size[ids] = sizes
+        self.start = np.cumsum(self.size) - self.size
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> _Order0:
+        counts = np.bincount(ids)
+        known = np.flatnonzero(counts)
+        return cls(known, counts[known] * ((1 << ID_BITS) - len(known)) // len(ids) + 1)
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> _Order0:
+        steps, sizes = np.frombuffer(zlib.decompress(data), "<u4").reshape(2, -1)
+        return cls(np.cumsum(steps), sizes)
+
+    def to_bytes(self) -> bytes:
+        return zlib.compress(np.concatenate([np.diff(self.ids, prepend=np.uint32(0)), self.sizes]).astype("<u4").tobytes())
+
+    def places(self) -> np.ndarray:
+        """The id at each part."""
+        return np.repeat(self.ids, self.sizes)
+
+
 class _Model:
-    """The adaptive state of ``n`` blocks."""
+    """The adaptive state of ``n`` blocks; all tables are flat, block after block."""
 
     def __init__(self, n: int):
-        self.rows = np.arange(n)
-        self.after_two = np.zeros((n, _SLOTS), np.uint32)
-        self.after_one = np.zeros((n, _SLOTS), np.uint32)
-        self.trust = np.zeros((n, _SLOTS), np.uint8)
-        self.choices = np.ones((n, 8, 3), np.uint64)
-        self.seen = np.ones((n, CLASSES), np.uint64)
-        self.classes = np.tile(np.arange(CLASSES + 1, dtype=np.uint64), (n, 1))
-        self.one = np.zeros(n, np.uint64)
-        self.two = np.zeros(n, np.uint64)
-
-    def guess(self, n: int) -> None:
-        """Set both guesses and the context of the choice for the first ``n`` blocks."""
-        self.active = self.rows[:n]
-        self.slot_one = (self.one[:n] * np.uint64(2654435761) >> np.uint64(16)) % np.uint64(_SLOTS)
-        self.slot_two = ((self.one[:n] * np.uint64(2654435761) + self.two[:n] * np.uint64(40503 * 65537)) >> np.uint64(16)) % np.uint64(_SLOTS)
-        self.guess_two = self.after_two[self.active, self.slot_two]
-        self.guess_one = self.after_one[self.active, self.slot_one]
-        self.context = self.trust[self.active, self.slot_two] * 2 + (self.guess_one == self.guess_two)
-        self.counts = self.choices[self.active, self.context]
+        self.slots = np.arange(n, dtype=np.int64) << _SLOT_BITS
+        self.contexts = np.arange(n, dtype=np.int64) * (2 * _TRUST)
+        self.after_two = np.zeros(n << _SLOT_BITS, np.uint32)  # above the bits of the id, how often in a row it was right
+        self.after_one = np.zeros(n << _SLOT_BITS, np.uint32)
+        self.counts = np.ones(n * 2 * _TRUST * 3, np.uint32)
+        self.one = self.two = np.zeros(n, np.uint32)
+
+    def settle(self) -> None:
+        """Divide ``1 << _CHOICE_BITS`` between the two guesses and all other ids, by their counts in each context."""
+        counts = self.counts.reshape(-1, 3)
+        first, second = counts[:, 0], counts[:, 0] + counts[:, 1]
+        unit = np.float64((1 << _CHOICE_BITS) - 3) / (second + counts[:, 2])
+        self.first, self.second = (first * unit).astype(np.uint64) + np.uint64(1), (second * unit).astype(np.uint64) + np.uint64(2)
+
+    def guess(self) -> None:
+        """Set both guesses of each block and where the choice between them ends."""
+        mixed = self.one * np.uint32(2654435761)
+        self.slot_one = (mixed >> np.uint32(32 - _SLOT_BITS)) + self.slots
+        self.slot_two = ((mixed + self.two * np.uint32(2246822519)) >> np.uint32(32 - _SLOT_BITS)) + self.slots
+        found, self.guess_one = self.after_two.take(self.slot_two), self.after_one.take(self.slot_one)
+        self.guess_two, self.trusted = found & np.uint32((1 << ID_BITS) - 1), found >> np.uint32(ID_BITS)
+        self.context = self.contexts + (self.trusted + self.trusted + (self.guess_one == self.guess_two))
+        self.ends = self.first.take(self.context), self.second.take(self.context)
 
     def learn(self, ids: np.ndarray, choice: np.ndarray) -> None:
-        n = len(ids)
-        trust = self.trust[self.active, self.slot_two]
-        self.trust[self.active, self.slot_two] = np.where(ids == self.guess_two, np.minimum(trust + 1, 3), 0)
-        self.after_two[self.active, self.slot_two] = ids
-        self.after_one[self.active, self.slot_one] = ids
-        self.choices[self.active, self.context, choice] += np.uint64(_STEP)
-        self.two[:n] = self.one[:n]
-        self.one[:n] = ids
-
-    def settle_classes(self) -> None:
-        np.cumsum(self.seen, axis=1, out=self.classes[:, 1:])
+        trusted = np.minimum(self.trusted + np.uint32(1), np.uint32(_TRUST - 1)) * (choice == 0)
+        self.after_two[self.slot_two] = ids | trusted << np.uint32(ID_BITS)
+        self.after_one[self.slot_one] = ids
+        self.counts[self.context * 3 + choice] += np.uint32(1)
+        self.two, self.one = self.one, ids
 
 
 class _Coder:
@@ -88,103 +115,88 @@ class _Coder:
     def __init__(self, n: int, words: np.ndarray | None = None, starts: np.ndarray | None = None):
         self.low = np.zeros(n, np.uint64)
         self.range = np.full(n, np.uint64(0xFFFFFFFFFFFFFFFF))
-        self.words, self.at = words, np.zeros(n, np.int64)
-        if words is None:
-            self.out = np.zeros((n, BLOCK * 2), np.uint32)
-        else:
+        self.words, self.out = words, []
+        if words is not None:
             self.at = starts + 2
             self.code = words[starts].astype(np.uint64) << _WORD | words[starts + 1]
 
-    def target(self, rows: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Where the coded value lies, out of ``total``."""
-        return np.minimum((self.code[rows] - self.low[rows]) // (self.range[rows] // total), total - np.uint64(1))
-
-    def narrow(self, rows: np.ndarray, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        """Code the part of ``size`` from ``start`` out of ``total``."""
-        unit = self.range[rows] // total
-        low, width = self.low[rows] + unit * start, unit * size
-        self.low[rows], self.range[rows] = low, width
-        small = width < _LEAST
-        if not small.any():
+    def target(self) -> np.ndarray:
+        """Where the coded values lie, out of ``1 << 32``."""
+        return np.minimum((self.code - self.low) // (self.range >> _WORD), _LEAST - np.uint64(1))
+
+    def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
+        """Code the parts of ``size`` from ``start`` out of ``1 << 32``."""
+        unit = self.range >> _WORD
+        self.low += unit * start
+        self.range = unit * size
+        rows = np.flatnonzero(self.range < _LEAST)
+        if not len(rows):
             return
-        rows, low, width = rows[small], low[small], width[small]
+        low, width = self.low[rows], self.range[rows]
         # An interval across a word's border is cut there, so that its first word is settled.
-        across = (low >> _WORD) != ((low + width - np.uint64(1)) >> _WORD)
-        width = np.where(across, (~low + np.uint64(1)) & np.uint64(0xFFFFFFFF), width)
+        rest = _LEAST - (low & np.uint64(0xFFFFFFFF))
+        width = np.minimum(width, rest)
         if self.words is None:
-            self.out[rows, self.at[rows]] = low >> _WORD
+            self.out.append((rows.astype(np.uint32), (low >> _WORD).astype(np.uint32)))
         else:
-            self.code[rows] = self.code[rows] << _WORD | self.words[np.minimum(self.at[rows], len(self.words) - 1)]
-        self.at[rows] += 1
+            at = self.at[rows]
+            self.code[rows] = self.code[rows] << _WORD | self.words.take(at, mode="clip")
+            self.at[rows] = at + 1
         self.low[rows], self.range[rows] = low << _WORD, width << _WORD
 
     def finished(self) -> list[np.ndarray]:
-        rows = np.arange(len(self.low))
-        self.out[rows, self.at] = self.low >> _WORD
-        self.out[rows, self.at + 1] = self.low & np.uint64(0xFFFFFFFF)
-        return [o[:n + 2] for o, n in zip(self.out, self.at, strict=True)]
-
-
-def _code(coder: _Coder, lengths: np.ndarray, ids: np.ndarray | None) -> np.ndarray:
-    """Encode ``ids``, or decode them if there are none; blocks are in order of falling length."""
-    model, steps = _Model(len(lengths)), int(lengths[0]) if len(lengths) else 0
-    out = np.zeros((len(lengths), steps), np.uint32)
+        every = np.arange(len(self.low))
+        last = [(every, self.low >> _WORD), (every, self.low & np.uint64(0xFFFFFFFF))]
+        rows, words = (np.concatenate(x).astype(np.uint32) for x in zip(*self.out, *last, strict=True))
+        return np.split(words[np.argsort(rows, kind="stable")], np.cumsum(np.bincount(rows))[:-1])
+
+
+def _code(coder: _Coder, order0: _Order0, blocks: int, steps: int, ids: np.ndarray | None) -> np.ndarray:
+    """Encode the ids of all blocks, or decode them if there are none; a row holds one id of each block."""
+    model = _Model(blocks)
+    places = order0.places() if ids is None else None
+    out = np.zeros((steps, blocks), np.uint32) if ids is None else ids
+    bits, all_choices, zero = np.uint64(ID_BITS), np.uint64(1 << _CHOICE_BITS), np.uint64(0)
     for step in range(steps):
-        n = int(np.searchsorted(-lengths, -step, side="left"))
         if step % _SETTLE == 0:
-            model.settle_classes()
-        model.guess(n)
-        rows, counts = model.active, model.counts
-        first = counts[:, 0]
-        second = first + counts[:, 1]
-        total = second + counts[:, 2]
-        if ids is not None:
-            now = ids[:n, step]
-            choice = np.where(now == model.guess_two, 0, np.where(now == model.guess_one, 1, 2))
+            model.settle()
+        model.guess()
+        first, second = model.ends
+        others = all_choices - second
+        if ids is None:
+            target = coder.target()
+            part = target >> bits
+            by_two, by_one = part < first, part < second
+            other = places.take((target - (second << bits)).astype(np.uint32) // others.astype(np.uint32), mode="clip")
+            out[step] = np.where(by_two, model.guess_two, np.where(by_one, model.guess_one, other))
+            now = out[step]
         else:
-            target = coder.target(rows, total)
-            choice = (target >= first).astype(np.int64) + (target >= second)
-            now = np.where(choice == 0, model.guess_two, model.guess_one)
-        coder.narrow(rows, np.where(choice == 0, 0, np.where(choice == 1, first, second)).astype(np.uint64),
-                     counts[rows, choice], total)
-        other = np.flatnonzero(choice == 2)
-        if len(other):
-            total = model.classes[other, CLASSES]
-            if ids is not None:
-                kind = np.frexp(now[other].astype(np.float64))[1]
-            else:
-                kind = (model.classes[other, 1:] <= coder.target(other, total)[:, None]).sum(axis=1)
-            start = model.classes[other, kind]
-            coder.narrow(other, start, model.classes[other, kind + 1] - start, total)
-            size = np.uint64(1) << np.maximum(kind - 1, 0).astype(np.uint64)
-            base = np.where(kind > 0, size, np.uint64(0))
-            rest = now[other] - base if ids is not None else coder.target(other, size)
-            coder.narrow(other, rest.astype(np.uint64), np.ones(len(other), np.uint64), size)
-            if ids is None:
-                now[other] = base + rest
-            model.seen[other, kind] += np.uint64(_STEP)
-        model.learn(now, choice)
-        out[:n, step] = now
+            now = ids[step]
+            by_two = now == model.guess_two
+            by_one = by_two | (now == model.guess_one)
+        start = np.where(by_two, zero, np.where(by_one, first << bits, (second << bits) + others * order0.start.take(now, mode="clip")))
+        size = np.where(by_two, first << bits, np.where(by_one, (second - first) << bits, others * order0.size.take(now, mode="clip")))
+        coder.narrow(start, size)
+        model.learn(now, 2 - by_one.view(np.int8) - by_two.view(np.int8))
     return out
 
 
 def encode_segment(doc_ids: list[int | None], texts: list[np.ndarray]) -> bytes:
     """A segment of whole documents."""
-    ids = np.concatenate(texts).astype(np.uint32)
-    if len(ids) and ids.max() >= 1 << (CLASSES - 1):
-        raise ValueError(f"token ids must be below {1 << (CLASSES - 1)}")
-    blocks = -(-len(ids) // BLOCK)
-    padded = np.zeros(blocks * BLOCK, np.uint32)
-    padded[:len(ids)] = ids
-    lengths = np.full(blocks, BLOCK)
-    lengths[-1] = len(ids) - (blocks - 1) * BLOCK
-    coder = _Coder(blocks)
-    _code(coder, lengths, padded.reshape(blocks, BLOCK))
-    coded = coder.finished()
-    sums = [zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK].tobytes()) for i in range(blocks)]
+    total = sum(map(len, texts))
+    blocks, steps = -(-total // BLOCK), min(total, BLOCK)
+    padded = np.zeros(blocks * steps, np.uint32)
+    ids = np.concatenate(texts, out=padded[:total], casting="unsafe")
+    if ids.max() >= 1 << ID_BITS:
+        raise ValueError(f"token ids must be below {1 << ID_BITS}")
+    order0, coder = _Order0.of(padded), _Coder(blocks)
+    _code(coder, order0, blocks, steps, np.ascontiguousarray(padded.reshape(blocks, steps).T))
+    coded, table = coder.finished(), order0.to_bytes()
+    sums = [zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK]) for i in range(blocks)]
     body = b"".join([np.array([d is not None for d in doc_ids], np.uint8).tobytes(),
                      np.array([d or 0 for d in doc_ids], np.int64).tobytes(), np.array([len(t) for t in texts], np.int64).tobytes(),
                      np.array([len(c) for c in coded], np.uint32).tobytes(), np.array(sums, np.uint32).tobytes(),
+                     np.array([len(table), zlib.crc32(table)], np.uint32).tobytes(), table,
                      *(c.astype("<u4").tobytes() for c in coded)])
     return MAGIC + np.array([len(body), len(texts), len(ids)], np.int64).tobytes() + body
 
@@ -217,13 +229,16 @@ def decode_segments(data: bytes) -> Iterator[tuple[int | None, np.ndarray]]:
         known, doc_ids = np.frombuffer(body, np.uint8, docs), np.frombuffer(body, np.int64, docs, docs)
         lengths = np.frombuffer(body, np.int64, docs, 9 * docs)
         words, sums = (np.frombuffer(body, np.uint32, blocks, 17 * docs + 4 * i * blocks) for i in (0, 1))
-        coded = np.frombuffer(body, np.uint32, -1, 17 * docs + 8 * blocks)
-        sizes = np.full(blocks, BLOCK)
-        sizes[-1] = total - (blocks - 1) * BLOCK
-        starts = np.concatenate([[0], np.cumsum(words[:-1], dtype=np.int64)])
-        ids = _code(_Coder(blocks, coded, starts), sizes, None).reshape(-1)[:total]
+        at_table = 17 * docs + 8 * blocks
+        size, crc = np.frombuffer(body, np.uint32, 2, at_table).tolist()
+        table = body[at_table + 8:at_table + 8 + size]
+        if zlib.crc32(table) != crc:
+            raise ValueError("the order-0 table of a segment is damaged")
+        coded = np.frombuffer(body[at_table + 8 + size:], np.uint32)
+        starts, steps = np.concatenate([[0], np.cumsum(words[:-1], dtype=np.int64)]), min(total, BLOCK)
+        ids = _code(_Coder(blocks, coded, starts), _Order0.from_bytes(table), blocks, steps, None).T.reshape(-1)[:total]
         for i, crc in enumerate(sums.tolist()):
-            if zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK].tobytes()) != crc:
+            if zlib.crc32(ids[i * BLOCK:(i + 1) * BLOCK]) != crc:
                 raise ValueError(f"block {i} of a segment is damaged")
         ends = np.cumsum(lengths)
         for i in range(docs):

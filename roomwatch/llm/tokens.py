@@ -12,6 +12,8 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 500
@@ -35,9 +37,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._cached_words = cached_words
-        self._ids: dict[str | None, bytes] = {}
-        self._older: dict[str | None, bytes] = {}
-        (self._space,) = self._encode([" "])
+        self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._after_space = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._after_space[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
 
@@ -59,30 +60,48 @@ class WordEncoder:
         data, edges = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
         return [data[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Each text's ids, ended by one ``END``; a null text has only the end."""
-        parts = [(_CUT.split(t) if _JOINED_SPACE.search(t) else t.split(" ")) if t else [""] for t in texts]
-        heads = self._encode([p[0] for p in parts])
-        words: set[str] = set()
-        for p in parts:
-            p[0] = ""  # the head has no space before it, and is encoded apart
-            words.update(p)
-        words.discard("")
+    def _known(self, words: list[str]) -> list[bytes]:
+        """The ids of each of these distinct words with a space before it, from the cache or new to it."""
         if len(self._ids) + len(words) > self._cached_words:
             self._older, self._ids = self._ids, {}
-        missing = words.difference(self._ids)
-        unseen = missing.difference(self._older)
-        self._ids.update((w, self._older[w]) for w in missing - unseen)
-        new = sorted(unseen, key=lambda w: " " in w)
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            some = new[at:at + WORDS_AT_ONCE]
-            self._ids.update(zip(some, self._encode_words(some), strict=True))
-        end, known = END.tobytes(), self._ids.__getitem__
-        self._ids.update({"": self._space, None: b""})
-        out = []
-        for head, p in zip(heads, parts, strict=True):
-            p[0] = None
-            out.append(np.frombuffer(head + b"".join(map(known, p)) + end, "<u4"))
+        found = list(map(self._ids.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i in missing:
+            found[i] = self._older.get(words[i])
+        unseen = sorted((i for i in missing if found[i] is None), key=lambda i: " " in words[i])
+        for at in range(0, len(unseen), WORDS_AT_ONCE):
+            some = unseen[at:at + WORDS_AT_ONCE]
+            for i, ids in zip(some, self._encode_words([words[i] for i in some]), strict=True):
+                found[i] = ids
+        self._ids.update((words[i], found[i]) for i in missing)
+        return found
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Each text's ids, ended by one ``END``; a null text has only the end."""
+        if not texts:
+            return []
+        # The head of a text has no space before it, and is encoded apart from the words after it.
+        cut = {i: _CUT.split(t) for i, t in enumerate(texts) if t and _JOINED_SPACE.search(t)}
+        order = [*(i for i in range(len(texts)) if i not in cut), *cut]
+        plain = [(texts[i] or "").partition(" ") for i in order[:len(texts) - len(cut)]]
+        heads = self._encode([*(head for head, _, _ in plain), *(parts[0] for parts in cut.values())])
+        rests = pc.split_pattern(pa.array([rest if space else None for _, space, rest in plain], pa.large_string()), " ")
+        if cut:
+            rests = pa.concat_arrays([rests, pa.array([parts[1:] for parts in cut.values()], rests.type)])
+        words = rests.flatten().dictionary_encode()
+        end = END.tobytes()
+        ids = [*self._known(words.dictionary.to_numpy(zero_copy_only=False).tolist()), *(end + head for head in heads), end]
+        data, sizes = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        # Each head goes before its words, and brings the end of the text before it.
+        before = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(rests), 0).to_numpy(zero_copy_only=False))])
+        parts = np.insert(words.indices.to_numpy().astype(np.int64), before, np.arange(len(ids) - len(before), len(ids)))
+        size = sizes[parts]
+        starts = np.cumsum(size) - size
+        joined = data[np.repeat((np.cumsum(sizes) - sizes)[parts] - starts, size) + np.arange(size.sum())][1:]
+        edges = starts[before + np.arange(len(before))].tolist()
+        out: list[np.ndarray] = [joined] * len(texts)
+        for i, a, b in zip(order, edges[:-1], edges[1:], strict=True):
+            out[i] = joined[a:b]
         return out
 
 

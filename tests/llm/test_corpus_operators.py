@@ -227,6 +227,14 @@ def test_damaged_block_is_noticed():
         list(token_archive.decode_segments(bytes(segment)))
 
 
+def test_scattered_ids_cost_what_their_counts_say():
+    ids = np.random.default_rng(3).choice(np.arange(16) * 3001 + 7, 90_000)
+    segment = token_archive.encode_segment([None, 5], [ids[:50], ids[50:]])
+    assert 8 * len(segment) < 4.5 * len(ids)
+    (none, start), (five, rest) = token_archive.decode_segments(segment + b"\n")
+    assert (none, five) == (None, 5) and np.concatenate([start, rest]).tolist() == ids.tolist()
+
+
 def test_toxicity_learns_pairs_of_terms(spark):
     # Made-up words: only "grob" together with "leute" is toxic.
     filler = [" ".join(RANDOM.choice(PLAIN[0].split(), 3)) for _ in range(800)]
